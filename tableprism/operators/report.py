@@ -30,9 +30,12 @@ SUMMARY_DIGITS = 10
 
 
 def _ordered_map(entries_col, pos: str, key: str, value: str):
-    """Fold collected ``struct(pos, key, value)`` rows into a map ordered by ``pos``."""
-    return F.map_from_entries(F.transform(
-        F.array_sort(entries_col), lambda e: F.struct(e[key].alias("key"), e[value].alias("value"))))
+    """Fold collected ``struct(pos, key, value)`` rows into a map ordered by ``pos``.
+
+    The sort compares positions only, since values may be maps, which have no order.
+    """
+    by_pos = F.array_sort(entries_col, lambda a, b: F.when(a[pos] < b[pos], -1).when(a[pos] > b[pos], 1).otherwise(0))
+    return F.map_from_entries(F.transform(by_pos, lambda e: F.struct(e[key].alias("key"), e[value].alias("value"))))
 
 
 def summary_map(describe: DataFrame, keys: Sequence[str], digits: int = SUMMARY_DIGITS) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableprism.functions.text import report_key
+from tableprism.functions.text import report_key as report_key_of
 from tableprism.operators import preview as P
 from tableprism.operators import report as R
 from tableprism.operators import stats as S
@@ -95,7 +95,7 @@ def order_file_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile report rows of every current file whose key ends in '.csv', with ``result_key``."""
     rows = current_rows(spark, tables_dir).where(F.col("file_key").endswith(".csv"))
     reps = R.profile_reports(rows, ["file_key"], "file_key", columns=ORDER_COLUMNS)
-    return reps.withColumn("result_key", report_key(F.col("file")))
+    return reps.withColumn("result_key", report_key_of(F.col("file")))
 
 
 def profile_order_files(spark: SparkSession, tables_dir: str, bucket_root: str | None = None) -> DataFrame:

@@ -61,12 +61,9 @@ def _writer(root: str, indent: int):
         import posixpath
         import uuid
 
-        import pyarrow.fs as pafs
+        from tableprism.sources.storage import resolve
 
-        if "://" in root:
-            fs, base = pafs.FileSystem.from_uri(root)
-        else:
-            fs, base = pafs.LocalFileSystem(), root
+        fs, base = resolve(root)
         for pdf in batches:
             sizes = []
             for key, text in zip(pdf["result_key"], pdf["json"]):
