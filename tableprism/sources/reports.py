@@ -26,24 +26,36 @@ REPORT_FIELDS = ("status", "file", "total_rows", "total_columns", "columns", "nu
                  "categorical_columns", "numeric_summary", "correlation", "categorical_summary")
 
 
-def _is_object(body):
-    # json_object_keys is null for an empty or malformed body and for any JSON
-    # value that is not an object
-    return F.json_object_keys(body).isNotNull()
+_CORRUPT = "_corrupt_record"
+
+
+def _typed(files: DataFrame, key: str, body: str) -> DataFrame:
+    """``key, body, _r``: each body parsed against the report schema, malformed ones flagged."""
+    parsed = F.from_json(F.col(body), REPORT_SCHEMA + f", {_CORRUPT} string",
+                         {"columnNameOfCorruptRecord": _CORRUPT})
+    return files.select(F.col(key).alias("key"), F.col(body).alias("body"), parsed.alias("_r"))
+
+
+def _readable(body, r):
+    # A readable report parses as an object without a corrupt record; the
+    # brace test also rejects text trailing after a complete object.
+    text = F.trim(body)
+    return r.isNotNull() & r[_CORRUPT].isNull() & text.startswith("{") & text.endswith("}")
 
 
 def parse_reports(files: DataFrame, key: str = "key", body: str = "body") -> DataFrame:
-    """Typed report rows (``key`` then the report fields) for readable bodies."""
-    ok = files.where(_is_object(F.col(body)))
-    parsed = ok.select(F.col(key).alias("key"), F.from_json(F.col(body), REPORT_SCHEMA).alias("_r"))
-    return parsed.select("key", *[F.col(f"_r.{f}").alias(f) for f in REPORT_FIELDS])
+    """Typed report rows (``key`` then the report fields) for the readable bodies."""
+    t = _typed(files, key, body)
+    ok = t.where(_readable(F.col("body"), F.col("_r")))
+    return ok.select("key", *[F.col(f"_r.{f}").alias(f) for f in REPORT_FIELDS])
 
 
 def rejected_reports(files: DataFrame, key: str = "key", body: str = "body") -> DataFrame:
     """The quarantined bodies: ``key, reason`` ('empty' or 'malformed')."""
-    bad = files.where(~_is_object(F.col(body)) | F.col(body).isNull())
-    reason = F.when(F.coalesce(F.length(F.trim(F.col(body))), F.lit(0)) == 0, "empty").otherwise("malformed")
-    return bad.select(F.col(key).alias("key"), reason.alias("reason"))
+    t = _typed(files, key, body)
+    bad = t.where(~F.coalesce(_readable(F.col("body"), F.col("_r")), F.lit(False)))
+    reason = F.when(F.coalesce(F.length(F.trim(F.col("body"))), F.lit(0)) == 0, "empty").otherwise("malformed")
+    return bad.select("key", reason.alias("reason"))
 
 
 def report_json(reports: DataFrame) -> DataFrame:
