@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableprism.plans.logs import PROFILER_GROUP
 from tableprism.session import scratch_path
-from tableprism.sources.tables import ACTIVITY_FEED, LOG_EVENTS, stream_table
-from tableprism.streaming import feed, log_tail
+from tableprism.sources.tables import ACTIVITY_FEED, LOG_EVENTS, ORDER_RECORDS, UPLOADS, stream_table
+from tableprism.streaming import feed, log_tail, profiles
 
 UNTIL_DONE = {"availableNow": True}
 
@@ -40,3 +40,12 @@ def log_tail_stream(spark: SparkSession, tables_dir: str, root: str | None = Non
                        trigger=UNTIL_DONE)
     q.awaitTermination()
     return log_tail.published_tail(spark, f"{base}/out")
+
+
+def incremental_profile_uploads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current order-file reports, kept by a streaming job over ``uploads`` and ``order_records``."""
+    base = _root(spark, root, "profiles")
+    q = profiles.start(stream_table(spark, tables_dir, UPLOADS), stream_table(spark, tables_dir, ORDER_RECORDS),
+                       f"{base}/state", f"{base}/bucket", f"{base}/checkpoint", trigger=UNTIL_DONE)
+    q.awaitTermination()
+    return profiles.current_reports(spark, f"{base}/state")
