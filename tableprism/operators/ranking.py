@@ -2,10 +2,10 @@
 
 ``row_number()`` over a window with no ``partitionBy`` moves every row into one
 task. ``global_row_number`` ranks a whole DataFrame with a range-partitioned
-sort instead: rows are sorted inside each range partition, materialized in the
-shared checkpoint folder (so partition contents are fixed even if tasks are
-retried), counted per partition, and each row's rank is its partition's offset
-plus its place inside the partition. Only the per-partition counts, at most
+sort instead: rows are sorted inside each range partition and stamped with
+their partition and place in it, stored once in the shared checkpoint folder
+(so the stamps are fixed even if tasks are retried), counted per partition,
+and each row's rank is its partition's offset plus its place. Only the per-partition counts, at most
 one row per partition, are broadcast.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableprism.session import reliable_checkpoint
+from tableprism.session import materialize
 
 # monotonically_increasing_id() keeps the record number inside a partition in
 # its lower 33 bits.
@@ -45,10 +45,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     spark = df.sparkSession
     nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sorted_parts = df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
-    fixed = reliable_checkpoint(sorted_parts)
-    placed = fixed.select("*", F.spark_partition_id().alias("_pid"),
-                          (F.monotonically_increasing_id()
-                           - F.shiftleft(F.spark_partition_id().cast("bigint"), _RECORD_BITS)).alias("_at"))
+    stamped = sorted_parts.select("*", F.spark_partition_id().alias("_pid"),
+                                  (F.monotonically_increasing_id()
+                                   - F.shiftleft(F.spark_partition_id().cast("bigint"), _RECORD_BITS)).alias("_at"))
+    placed = materialize(stamped, "ranks")
     counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

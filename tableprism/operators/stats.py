@@ -29,7 +29,7 @@ from tableprism.functions.numbers import (
     pearson_from_moments,
 )
 from tableprism.operators.schema import categorical_fields, numeric_fields
-from tableprism.session import reliable_checkpoint
+from tableprism.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("p25", "p50", "p75")
@@ -154,8 +154,7 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
 
     Plan: (1) count each distinct value per group, a partial aggregation;
     (2) range-partition the distinct values by (keys, value), so a hot group
-    spreads over many partitions, and checkpoint them so partition ids stay
-    fixed; (3) sum counts per (partition, group), a table no larger than
+    spreads over many partitions, and store them with their partition id; (3) sum counts per (partition, group), a table no larger than
     partitions + groups, and turn them into rank offsets with a window over
     each group's partitions; (4) join the offsets back and run a cumulative
     count inside each (partition, group) slice; (5) keep the at most two rows
@@ -167,7 +166,7 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
     distinct = cells.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
     nparts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = distinct.repartitionByRange(nparts, *keys, value).withColumn("_pid", F.spark_partition_id())
-    ranged = reliable_checkpoint(ranged)
+    ranged = materialize(ranged, "quantiles")
 
     spans = ranged.groupBy("_pid", *keys).agg(F.sum("_cnt").alias("_pc"))
     by_group = Window.partitionBy(*keys)

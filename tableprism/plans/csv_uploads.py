@@ -14,7 +14,7 @@ from tableprism.functions.text import report_key as report_key_of
 from tableprism.operators import csv_profile as C
 from tableprism.operators import report as R
 from tableprism.operators import uploads as U
-from tableprism.session import reliable_checkpoint, scratch_path
+from tableprism.session import materialize, scratch_path
 from tableprism.sources import csv_text as T
 from tableprism.sources.reports import write_reports
 from tableprism.sources.tables import CSV_BODIES, UPLOADS, read_table
@@ -140,6 +140,6 @@ def profile_csv_upload(spark: SparkSession, tables_dir: str, bucket_root: str |
     The reports are fixed in the checkpoint folder once, then written and returned.
     """
     root = bucket_root or scratch_path(spark, "bucket")
-    reps = reliable_checkpoint(csv_upload_reports(spark, tables_dir))
+    reps = materialize(csv_upload_reports(spark, tables_dir))
     write_reports(reps, root).count()
     return reps.select("upload_id", "file", "result_key", *[c for c in R.REPORT_COLUMNS if c != "file"])

@@ -21,7 +21,7 @@ from tableprism.operators import preview as P
 from tableprism.operators import report as R
 from tableprism.operators import stats as S
 from tableprism.operators import uploads as U
-from tableprism.session import reliable_checkpoint, scratch_path
+from tableprism.session import materialize, scratch_path
 from tableprism.sources import raw_zone
 from tableprism.sources.reports import write_reports
 from tableprism.sources.tables import ORDER_COLUMNS, ORDER_RECORDS, UPLOADS, read_table
@@ -105,7 +105,7 @@ def profile_order_files(spark: SparkSession, tables_dir: str, bucket_root: str |
     rows are written and returned. Keys not ending in '.csv' are skipped.
     """
     root = bucket_root or scratch_path(spark, "bucket")
-    reps = reliable_checkpoint(order_file_reports(spark, tables_dir))
+    reps = materialize(order_file_reports(spark, tables_dir))
     written = write_reports(reps, root)
     written.count()
     return reps.select("file", "result_key", *[c for c in R.REPORT_COLUMNS if c != "file"])
@@ -115,7 +115,7 @@ def report_write(spark: SparkSession, tables_dir: str, bucket_root: str | None =
     """Write the reports of all current order files; one row per report written."""
     root = bucket_root or scratch_path(spark, "bucket")
     reps = order_file_reports(spark, tables_dir)
-    written = reliable_checkpoint(write_reports(reps, root))
+    written = materialize(write_reports(reps, root))
     return written.select("result_key", "file")
 
 
@@ -126,7 +126,7 @@ def report_write(spark: SparkSession, tables_dir: str, bucket_root: str | None =
 def raw_ingest(spark: SparkSession, tables_dir: str, bucket_root: str | None = None) -> DataFrame:
     """Land each current order file under ``raw-data`` as CSV; rows written per key."""
     root = bucket_root or scratch_path(spark, "bucket")
-    rows = reliable_checkpoint(current_rows(spark, tables_dir).select("file_key", "row_no", *ORDER_COLUMNS))
+    rows = materialize(current_rows(spark, tables_dir).select("file_key", "row_no", *ORDER_COLUMNS))
     raw_zone.write_csv_files(rows, f"{root.rstrip('/')}/raw-data", ORDER_COLUMNS)
     return rows.groupBy("file_key").agg(F.count(F.lit(1)).alias("rows_written"))
 
@@ -151,7 +151,7 @@ def ingest_current_uploads(spark: SparkSession, tables_dir: str, table_root: str
     path = f"{(table_root or scratch_path(spark, 'tables')).rstrip('/')}/current_order_rows"
     uploads = read_table(spark, tables_dir, UPLOADS)
     records = read_table(spark, tables_dir, ORDER_RECORDS)
-    cur = reliable_checkpoint(U.current_uploads(uploads))
+    cur = materialize(U.current_uploads(uploads))
     raw_zone.upsert_table(spark, U.current_rows(uploads, records).select(*ROW_COLUMNS), cur, path)
     return cur
 

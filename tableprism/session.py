@@ -5,9 +5,9 @@ ones that matter for them: adaptive execution (runtime coalescing, skew-join
 splitting and broadcast conversion behind a size check), UTC as the session
 zone for rendered times, and Arrow for the few pandas steps.
 
-Intermediate results that must not be recomputed (because a later step depends
-on how rows were laid out) are cut from their lineage with ``checkpoint()`` in
-the shared folder the cluster names in ``spark.checkpoint.dir``.
+Intermediate results that must not be recomputed (because later steps must
+see exactly the same rows) are written once as Parquet tables in the shared
+folder the cluster names in ``spark.checkpoint.dir`` and read back.
 """
 
 from __future__ import annotations
@@ -62,14 +62,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "fixed") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet under the shared checkpoint folder, and read it back.
 
-    Used where later steps must see exactly the rows (and partition layout) of
-    one computation, even if executors are lost and tasks re-run.
+    This cuts the lineage: later steps see exactly these rows even if
+    executors are lost and tasks re-run, and the input is not recomputed.
+    Facts about the physical layout that later steps need (partition ids,
+    positions) must be columns of ``df``, since the stored table is read back
+    in whatever splits its files give.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,14 +1,15 @@
 """The raw zone: landed order files, replaced per key.
 
-Two layouts are written, both as Hive-style datasets partitioned by
-``file_key`` with *dynamic* partition overwrite, which replaces exactly the
-keys present in the written rows and leaves every other key alone:
+Two layouts are written, both with *dynamic* partition overwrite, which
+replaces exactly the partitions present in the written rows and leaves every
+other one alone:
 
 * ``write_csv_files``: CSV text with a header, one dataset per key, field
   text unchanged (no trimming; quotes doubled; commas, quotes and newlines
   survive by quoting; null is an empty field).
-* ``upsert_table``: the current rows as a Parquet table, rewritten only for
-  keys whose current upload changed since the table was last written.
+* ``upsert_table``: the current rows as a Parquet table bucketed by a hash of
+  the key, rebuilt only in the buckets of keys whose current upload changed
+  since the table was last written.
 
 A large file is written by many tasks at once (one part file each), so no
 task holds a whole file.
@@ -19,9 +20,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tableprism.session import reliable_checkpoint
+from tableprism.session import materialize
+
+KEY_BUCKETS = 64
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -52,6 +56,11 @@ def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str], key: str
      .options(**CSV_WRITE_OPTIONS).partitionBy(key).csv(root))
 
 
+def key_bucket(key: str = "file_key", buckets: int = KEY_BUCKETS):
+    """The bucket of a key: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def stored_versions(spark: SparkSession, path: str, key: str, version: str) -> DataFrame | None:
     """Distinct ``(key, version)`` pairs of a table written by ``upsert_table``, or None."""
     try:
@@ -61,20 +70,35 @@ def stored_versions(spark: SparkSession, path: str, key: str, version: str) -> D
 
 
 def upsert_table(spark: SparkSession, rows: DataFrame, current: DataFrame, path: str,
-                 key: str = "file_key", version: str = "upload_id") -> DataFrame:
-    """Rewrite the partitions of ``path`` whose key has a new version; returns the changed keys.
-
-    ``current`` holds one ``(key, version)`` row per key. Keys whose version
-    equals the stored one are not rewritten. The changed keys are fixed in the
-    checkpoint folder before writing, because the comparison reads the table
-    being written.
+                 key: str = "file_key", version: str = "upload_id", buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Make the table at ``path`` hold exactly ``rows`` of each key's current version; returns the changed keys.
+
+    The table is partitioned by ``bucket`` (a hash of the key), with rows
+    sorted by key and row order inside its files, so a reader of one key
+    prunes to one bucket and then to row groups. ``current`` holds one
+    ``(key, version)`` row per key. Only buckets holding a key whose version
+    changed are rebuilt: their unchanged rows and the new rows are staged
+    once in the checkpoint folder, then swapped in by dynamic partition
+    overwrite, which leaves every other bucket untouched.
     """
     stored = stored_versions(spark, path, key, version)
-    changed = current.select(key, version)
+    cur = current.select(key, version)
+    # a key changes when its current version has rows not stored yet, or when
+    # its stored rows belong to a version that is no longer current
+    changed = cur.join(rows.select(version).distinct(), version, "left_semi")
     if stored is not None:
         changed = changed.join(stored, [key, version], "left_anti")
-    changed = reliable_checkpoint(changed)
-    out = rows.join(changed.select(version), version, "left_semi")
+        stale = stored.join(cur, [key, version], "left_anti").select(key).join(cur, key)
+        changed = changed.unionByName(stale).dropDuplicates([key])
+    changed = materialize(changed.withColumn("bucket", key_bucket(key, buckets)), "changed")
+    fresh = rows.join(changed.select(version), version, "left_semi").withColumn("bucket", key_bucket(key, buckets))
+    if stored is not None:
+        touched = changed.select("bucket").distinct()
+        kept = (spark.read.parquet(path).join(touched, "bucket", "left_semi")
+                .join(changed.select(key), key, "left_anti"))
+        fresh = materialize(fresh.unionByName(kept.select(*fresh.columns)), "buckets")
+    order = ["bucket", key, "row_no"] if "row_no" in rows.columns else ["bucket", key]
+    out = fresh.repartitionByRange(*order).sortWithinPartitions(*order)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+     .partitionBy("bucket").parquet(path))
     return changed

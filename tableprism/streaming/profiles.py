@@ -29,7 +29,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from tableprism.functions.text import report_key
 from tableprism.operators import report as R
 from tableprism.operators import uploads as U
-from tableprism.session import reliable_checkpoint
+from tableprism.session import materialize
 from tableprism.sources.reports import write_reports
 from tableprism.sources.storage import resolve
 from tableprism.sources.tables import ORDER_COLUMNS
@@ -101,7 +101,7 @@ def refresh(batch: DataFrame, batch_id: int, root: str, bucket_root: str) -> Non
         all_recs = _landed(spark, f"{root}/landed/records", recs.drop("key_bucket").schema, buckets)
         rows = U.current_rows(all_ups.join(keys, "file_key", "left_semi"),
                               all_recs.join(keys, "file_key", "left_semi"))
-        out = reliable_checkpoint(_reports(rows, keys))
+        out = materialize(_reports(rows, keys))
         (out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/reports"))
