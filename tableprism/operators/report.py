@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tableprism.operators import stats as S
 from tableprism.operators.schema import categorical_fields, numeric_fields
+from tableprism.session import materialize
 
 STAT_KEYS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 REPORT_COLUMNS = ("file", "status", "total_rows", "total_columns", "columns", "numeric_columns",
@@ -105,32 +106,47 @@ def profile_reports(df: DataFrame, group_by: Sequence[str], file_col: str, colum
     """One report per group of a wide DataFrame; ``file_col`` names the report's ``file``.
 
     ``columns`` are the dataset's columns (default: every column that is not a
-    grouping key); roles come from their types.
+    grouping key); roles come from their types. The input is read three
+    times: one aggregate gives the shape, the moments of every numeric column
+    and the co-moments of every pair (one row per dataset, stored once and
+    shared by the sections); one unpivot feeds the exact quartiles; one feeds
+    the value counts.
     """
     group_by = list(group_by)
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in group_by]
     sub = df.select(*group_by, *[F.col(f"`{c}`") for c in cols if c not in group_by])
-    names_num = [f.name for f in numeric_fields(sub.select(*[F.col(f"`{c}`") for c in cols]))]
-    names_cat = [f.name for f in categorical_fields(sub.select(*[F.col(f"`{c}`") for c in cols]))]
+    projected = sub.select(*[F.col(f"`{c}`") for c in cols])
+    names_num = [f.name for f in numeric_fields(projected)]
+    names_cat = [f.name for f in categorical_fields(projected)]
     keys = group_by
     if file_col not in keys or file_col == "file":
         raise ValueError("file_col must be one of the grouping keys and not be called 'file'")
-    shape = sub.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_rows")).select(
-        *keys, F.col(file_col).alias("file"),
-        "total_rows", F.lit(len(cols)).cast("bigint").alias("total_columns"),
+    aggs = [F.count(F.lit(1)).alias("total_rows"), *S.moment_aggs(sub, names_num)]
+    if len(names_num) >= 2:
+        aggs += S.pair_aggs(sub, names_num)
+    wide = materialize(sub.groupBy(*keys).agg(*aggs), "profile")
+    shape = wide.select(
+        *keys, F.col(file_col).alias("file"), "total_rows", F.lit(len(cols)).cast("bigint").alias("total_columns"),
         F.array(*[F.lit(c) for c in cols]).cast("array<string>").alias("columns"),
         F.array(*[F.lit(c) for c in names_num]).cast("array<string>").alias("numeric_columns"),
         F.array(*[F.lit(c) for c in names_cat]).cast("array<string>").alias("categorical_columns"))
+    spark = sub.sparkSession
     if names_num:
-        describe = S.numeric_describe(sub, keys, names_num)
+        stat_keys = [*keys, "position", "column_name"]
+        q = S.exact_quantiles(S.numeric_cells(sub, keys, names_num), stat_keys)
+        describe = wide.select(*keys, S.moment_rows(names_num)).join(q, stat_keys, "left").select(
+            *stat_keys, "count", "mean", "std", "min", *S.QUARTILE_NAMES, "max")
     else:
-        describe = sub.sparkSession.createDataFrame([], _describe_schema(sub, keys))
+        describe = spark.createDataFrame([], _describe_schema(sub, keys))
     if len(names_num) >= 2:
-        corr = S.correlation_matrix(sub, keys, names_num)
+        corr = wide.select(*keys, S.pair_rows(names_num))
+    else:
+        corr = spark.createDataFrame([], _corr_schema(sub, keys))
+    if names_cat:
+        cat_columns = wide.select(*keys, F.inline(F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(n).alias("column_name")) for i, n in enumerate(names_cat)])))
     else:
-        corr = sub.sparkSession.createDataFrame([], _corr_schema(sub, keys))
-    cat_columns = S._column_frame(sub, keys, names_cat) if names_cat else sub.sparkSession.createDataFrame(
-        [], _keys_schema(sub, keys) + ", position int, column_name string")
+        cat_columns = spark.createDataFrame([], _keys_schema(sub, keys) + ", position int, column_name string")
     top = S.top_values(sub, keys, names_cat, k)
     return assemble_reports(shape, describe, corr, cat_columns, top, keys)
 

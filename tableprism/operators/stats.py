@@ -49,29 +49,40 @@ def _numeric_value(df: DataFrame, name: str) -> Column:
 # wide inputs
 # ---------------------------------------------------------------------------
 
-def numeric_stats(df: DataFrame, group_by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min and max of each numeric column.
-
-    NaN is missing; infinities are values. A statistic that comes out NaN or
-    infinite is null; ``std`` is null below two values. Output is long:
-    ``group_by..., position, column_name, count, mean, std, min, max`` with
-    ``position`` the 0-based place among the profiled columns.
-    """
-    names = list(columns) if columns is not None else [f.name for f in numeric_fields(df)]
+def moment_aggs(df: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Aggregates of count, mean, sample deviation, min and max for each of ``names``."""
     aggs = []
     for i, n in enumerate(names):
         x = _numeric_value(df, n)
         aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}"),
                  F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
-    grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    entries = F.array(*[
+    return aggs
+
+
+def moment_rows(names: Sequence[str]) -> Column:
+    """``position, column_name, count, mean, std, min, max`` rows from ``moment_aggs`` output."""
+    return F.inline(F.array(*[
         F.struct(F.lit(i).alias("position"), F.lit(n).alias("column_name"),
                  F.col(f"_n{i}").alias("count"), null_if_not_finite(F.col(f"_m{i}")).alias("mean"),
                  null_if_not_finite(F.col(f"_s{i}")).alias("std"), null_if_not_finite(F.col(f"_lo{i}")).alias("min"),
                  null_if_not_finite(F.col(f"_hi{i}")).alias("max"))
         for i, n in enumerate(names)
-    ])
-    return grouped.select(*group_by, F.inline(entries))
+    ]))
+
+
+def numeric_stats(df: DataFrame, group_by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min and max of each numeric column.
+
+    NaN is missing; infinities are values. A statistic that comes out NaN or
+    infinite is null; ``std`` is null below two values. Output is long:
+    ``group_by..., position, column_name, count, mean, std, min, max`` with
+    ``position`` the 0-based place among the profiled columns. All columns
+    are aggregated in one pass.
+    """
+    names = list(columns) if columns is not None else [f.name for f in numeric_fields(df)]
+    aggs = moment_aggs(df, names)
+    grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
+    return grouped.select(*group_by, moment_rows(names))
 
 
 def numeric_cells(df: DataFrame, group_by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
@@ -208,6 +219,23 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
 # correlations
 # ---------------------------------------------------------------------------
 
+def pair_aggs(df: DataFrame, names: Sequence[str]) -> list[Column]:
+    """One Pearson aggregate per unordered pair of ``names`` (diagonal included), over finite pairs."""
+    fin = [finite_or_null(_q(n).cast("double")) for n in names]
+    return [pearson(fin[i], fin[j]).alias(f"_r{i}_{j}") for i in range(len(names)) for j in range(i, len(names))]
+
+
+def pair_rows(names: Sequence[str]) -> Column:
+    """``pos_a, pos_b, column_a, column_b, corr`` rows (every ordered pair) from ``pair_aggs`` output."""
+    entries = []
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            lo, hi = min(i, j), max(i, j)
+            entries.append(F.struct(F.lit(i).alias("pos_a"), F.lit(j).alias("pos_b"), F.lit(a).alias("column_a"),
+                                    F.lit(b).alias("column_b"), F.col(f"_r{lo}_{hi}").alias("corr")))
+    return F.inline(F.array(*entries))
+
+
 def correlation_matrix(df: DataFrame, group_by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, diagonal included.
 
@@ -220,19 +248,9 @@ def correlation_matrix(df: DataFrame, group_by: Sequence[str] = (), columns: Seq
     names = list(columns) if columns is not None else [f.name for f in numeric_fields(df)]
     if not names:
         raise ValueError("correlation needs at least one numeric column")
-    fin = [finite_or_null(_q(n).cast("double")) for n in names]
-    aggs = []
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            aggs.append(pearson(fin[i], fin[j]).alias(f"_r{i}_{j}"))
+    aggs = pair_aggs(df, names)
     grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(F.struct(F.lit(i).alias("pos_a"), F.lit(j).alias("pos_b"), F.lit(a).alias("column_a"),
-                                    F.lit(b).alias("column_b"), F.col(f"_r{lo}_{hi}").alias("corr")))
-    return grouped.select(*group_by, F.inline(F.array(*entries)))
+    return grouped.select(*group_by, pair_rows(names))
 
 
 def correlation_pairs(pairs: DataFrame, keys: Sequence[str], a: str = "xa", b: str = "xb") -> DataFrame:
