@@ -4,9 +4,9 @@ An event is identified by ``seq``; events delivered twice count once. Log
 messages are shown stripped of leading and trailing Unicode white space, blank
 ones dropped, cut to 300 characters, with the time of day in UTC.
 
-Per-stream tails use ``row_number`` filters, which Catalyst executes as a
-partial top-n before the shuffle (``WindowGroupLimit``): the one long-lived
-stream holding a large share of events sends at most n rows per task.
+Per-stream tails use rank filters, which Catalyst executes as a partial top-n
+before the shuffle (``WindowGroupLimit``): the one long-lived stream holding
+a large share of events sends at most n distinct events per task.
 """
 
 from __future__ import annotations
@@ -51,16 +51,23 @@ def recent_streams(logs: DataFrame, group: str, k: int = 3) -> DataFrame:
 
 def latest_per_stream(events: DataFrame, n: int) -> DataFrame:
     """Each stream's ``n`` events latest by ``ts`` (ties: greater ``seq``), with
-    ``position`` 1..m in ascending ``(ts, seq)`` order."""
+    ``position`` 1..m in ascending ``(ts, seq)`` order.
+
+    ``events`` may hold repeated deliveries. Copies share ``(ts, seq)``, so a
+    dense rank keeps the ``n`` latest distinct events of each stream (Spark runs
+    the filter as a partial limit in every task before the shuffle) and copies
+    are dropped among the kept rows only, with no shuffle of all events.
+    """
     newest = Window.partitionBy("stream").orderBy(F.col("ts").desc(), F.col("seq").desc())
-    kept = events.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= n)
+    kept = events.withColumn("_r", F.dense_rank().over(newest)).where(F.col("_r") <= n)
+    kept = kept.dropDuplicates(["stream", "seq"]).drop("_r")
     oldest_first = Window.partitionBy("stream").orderBy(F.col("ts").asc(), F.col("seq").asc())
-    return kept.withColumn("position", F.row_number().over(oldest_first)).drop("_r")
+    return kept.withColumn("position", F.row_number().over(oldest_first))
 
 
 def stream_tail(logs: DataFrame, n: int = 15) -> DataFrame:
     """``stream, position, seq, ts, message`` of every stream's latest ``n`` events, raw text."""
-    tail = latest_per_stream(distinct_events(logs).select("stream", "seq", "ts", "message"), n)
+    tail = latest_per_stream(logs.select("stream", "seq", "ts", "message"), n)
     return tail.select("stream", "position", "seq", "ts", "message")
 
 
@@ -70,12 +77,13 @@ def log_tail(logs: DataFrame, group: str, streams: int = 3, per_stream: int = 15
 
     Blank messages are dropped *after* the per-stream cut, as the viewer
     fetches a fixed number of events and then hides blank lines. The stream
-    list has at most ``streams`` rows, so it is broadcast.
+    list has at most ``streams`` rows (a top-k), so broadcasting it is safe at
+    any scale; it is joined before anything else, so only the leading streams'
+    events reach the shuffle.
     """
     top = recent_streams(logs, group, streams).select(F.col("rank").alias("stream_rank"), "stream")
-    events = distinct_events(logs.where(F.col("log_group") == group))
-    events = events.join(F.broadcast(top), "stream").select("stream_rank", "stream", "seq", "ts", "message")
-    tail = latest_per_stream(events, per_stream)
+    events = logs.where(F.col("log_group") == group).join(F.broadcast(top), "stream")
+    tail = latest_per_stream(events.select("stream_rank", "stream", "seq", "ts", "message"), per_stream)
     cleaned = tail.select("stream_rank", "stream", "seq", "ts", utc_hms(F.col("ts")).alias("time"),
                           clean_message(F.col("message"), width).alias("message")).where(F.length("message") > 0)
     ordered = top_rows(cleaned, [F.col("stream_rank").asc(), F.col("ts").asc(), F.col("seq").asc()], limit)

@@ -75,3 +75,26 @@ def test_report_sections_follow_numeric_thresholds(spark, n_numeric):
     if n_numeric:
         s = rep.numeric_summary["n0"]
         assert s["count"] == 2.0 and s["std"] == 0.0 and math.isclose(s["50%"], 0.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quartiles_meet_the_rank_bound(spark, sf001, odd, folder):
+    import duckdb
+
+    from tableprism.plans import order_table
+
+    d = sf001 if folder == "sf0.01" else odd
+    got = {r.column_name: r for r in order_table.numeric_quartiles_approx(spark, d).collect()}
+    for col in ("upload_id", "row_no", "order_id", "quantity", "price"):
+        vals = sorted(v for (v,) in duckdb.sql(f"SELECT CAST({col} AS DOUBLE) FROM '{d}/order_records.parquet'")
+                      .fetchall() if v is not None and not math.isnan(v))
+        n = len(vals)
+        for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            v = got[col][name]
+            if v is None:
+                continue
+            lo = sum(x < v for x in vals) + 1
+            hi = sum(x <= v for x in vals)
+            assert hi >= lo, (col, name, v)
+            slack = 0.001 * n + 1
+            assert lo - slack <= p * n <= hi + slack, (col, name, v, lo, hi, p * n)
