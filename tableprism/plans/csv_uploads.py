@@ -16,6 +16,7 @@ from tableprism.operators import report as R
 from tableprism.operators import uploads as U
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import csv_text as T
+from tableprism.sources.csv_files import read_csv_texts
 from tableprism.sources.reports import write_reports
 from tableprism.sources.tables import CSV_BODIES, UPLOADS, read_table
 
@@ -143,3 +144,17 @@ def profile_csv_upload(spark: SparkSession, tables_dir: str, bucket_root: str |
     reps = materialize(csv_upload_reports(spark, tables_dir))
     write_reports(reps, root).count()
     return reps.select("upload_id", "file", "result_key", *[c for c in R.REPORT_COLUMNS if c != "file"])
+
+
+def profile_csv_files(spark: SparkSession, root: str, bucket_root: str, glob: str = "*.csv") -> DataFrame:
+    """Read every CSV file under ``root``, profile each, and save its report under ``bucket_root``.
+
+    Each file is one dataset: parsed with the reader's rules, typed, profiled
+    and written as one JSON object at ``reports/<key with .csv replaced>``.
+    Returns the report rows with ``result_key``; files the reader rejects are
+    left out (see ``csv_text.quarantine``).
+    """
+    reps = body_reports(T.parse_bodies(read_csv_texts(spark, root, glob)))
+    reps = materialize(reps.withColumn("result_key", report_key_of(F.col("file"))), "file-reports")
+    write_reports(reps, bucket_root).count()
+    return reps.select("file", "result_key", *[c for c in R.REPORT_COLUMNS if c != "file"])

@@ -93,3 +93,21 @@ def test_against_plain_python(spark, sf001, odd, folder):
             df = df.select("upload_id")
         diffs = diff_rows(df.collect(), rows)
         assert not diffs, name + "\n" + "\n".join(diffs)
+
+
+def test_profile_stored_csv_files(spark, scratch):
+    import json
+    import os
+
+    root, bucket = f"{scratch}/csv-objects", f"{scratch}/csv-bucket"
+    for _, key, body in BODIES:
+        os.makedirs(f"{root}/raw-data", exist_ok=True)
+        with open(f"{root}/raw-data/{key}", "w", encoding="utf-8", newline="") as out:
+            out.write(body)
+    reps = {r.file: r for r in Q.profile_csv_files(spark, root, bucket).collect()}
+    assert "raw-data/empty.csv" not in reps and "raw-data/long.csv" not in reps
+    t = reps["raw-data/types.csv"]
+    assert t.result_key == "reports/types_results.json"
+    assert t.numeric_columns == ["i", "f", "n", "allnull"] and "bt" not in t.categorical_columns
+    saved = json.load(open(f"{bucket}/{t.result_key}", encoding="utf-8"))
+    assert saved["total_rows"] == 3 and saved["numeric_summary"]["i"]["50%"] == 1.0
