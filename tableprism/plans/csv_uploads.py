@@ -28,11 +28,25 @@ def parsed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.parse_bodies(read_table(spark, tables_dir, CSV_BODIES))
 
 
+def stored_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed bodies computed once and stored, for jobs that read them several times.
+
+    Tokenizing is the costly step; storing its arrays (about the size of the
+    text) lets types, statistics and top values read them without parsing
+    every body again for each use.
+    """
+    return materialize(parsed_bodies(spark, tables_dir), "parsed-bodies")
+
+
 def _typed(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(records, null-token cells, types)`` of the accepted bodies."""
+    """``(records, null-token cells, types)`` of the accepted bodies.
+
+    The types (one row per body column) are stored once, since every
+    statistic joins them.
+    """
     recs = T.records(parsed)
     cells = C.with_null_tokens(T.fields(recs))
-    types = C.infer_types(cells, T.columns(parsed))
+    types = materialize(C.infer_types(cells, T.columns(parsed)), "csv-types")
     return recs, cells, types
 
 
@@ -58,32 +72,32 @@ def csv_body_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred dtype and profiling role of every column of every accepted body."""
-    _, _, types = _typed(parsed_bodies(spark, tables_dir))
+    _, _, types = _typed(stored_bodies(spark, tables_dir))
     return types.select("upload_id", "column_pos", "column_name", "dtype", "role")
 
 
 def csv_preview_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns, missing cells and distinct inferred types of every accepted body."""
-    parsed = parsed_bodies(spark, tables_dir)
+    parsed = stored_bodies(spark, tables_dir)
     _, cells, types = _typed(parsed)
     return C.quality(T.shapes(parsed), cells, types)
 
 
 def csv_numeric_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Describe statistics of every int64 and float64 column of every accepted body."""
-    _, cells, types = _typed(parsed_bodies(spark, tables_dir))
+    _, cells, types = _typed(stored_bodies(spark, tables_dir))
     return C.numeric_stats(cells, types)
 
 
 def csv_top_values(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The five most frequent values of every object column of every accepted body."""
-    _, cells, types = _typed(parsed_bodies(spark, tables_dir))
+    _, cells, types = _typed(stored_bodies(spark, tables_dir))
     return C.top_values(cells, types, k)
 
 
 def csv_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrices of the bodies with two or more numeric columns."""
-    recs, _, types = _typed(parsed_bodies(spark, tables_dir))
+    recs, _, types = _typed(stored_bodies(spark, tables_dir))
     return C.correlations(recs, types)
 
 
@@ -131,7 +145,7 @@ def csv_upload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = U.current_uploads(read_table(spark, tables_dir, UPLOADS)).select("upload_id")
     bodies = read_table(spark, tables_dir, CSV_BODIES).join(current, "upload_id", "left_semi")
     bodies = bodies.where(F.col("file_key").endswith(".csv"))
-    reps = body_reports(T.parse_bodies(bodies))
+    reps = body_reports(materialize(T.parse_bodies(bodies), "parsed-bodies"))
     return reps.withColumn("result_key", report_key_of(F.col("file")))
 
 
@@ -154,7 +168,7 @@ def profile_csv_files(spark: SparkSession, root: str, bucket_root: str, glob: st
     Returns the report rows with ``result_key``; files the reader rejects are
     left out (see ``csv_text.quarantine``).
     """
-    reps = body_reports(T.parse_bodies(read_csv_texts(spark, root, glob)))
+    reps = body_reports(materialize(T.parse_bodies(read_csv_texts(spark, root, glob)), "parsed-files"))
     reps = materialize(reps.withColumn("result_key", report_key_of(F.col("file"))), "file-reports")
     write_reports(reps, bucket_root).count()
     return reps.select("file", "result_key", *[c for c in R.REPORT_COLUMNS if c != "file"])

@@ -67,9 +67,15 @@ def report_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # per-file profiles
 # ---------------------------------------------------------------------------
 
+def stored_current_rows(spark: SparkSession, tables_dir: str, columns=ROW_COLUMNS) -> DataFrame:
+    """The current rows computed once (one deduplicating shuffle) and stored, for jobs that read them
+    several times."""
+    return materialize(current_rows(spark, tables_dir).select(*columns), "current-rows")
+
+
 def per_file_numeric_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Describe statistics of order_id, quantity and price for every current file."""
-    rows = current_rows(spark, tables_dir)
+    rows = stored_current_rows(spark, tables_dir, ("file_key", *NUMERIC))
     return S.numeric_describe(rows, ["file_key"], NUMERIC).drop("position")
 
 
@@ -94,6 +100,7 @@ def per_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_file_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile report rows of every current file whose key ends in '.csv', with ``result_key``."""
     rows = current_rows(spark, tables_dir).where(F.col("file_key").endswith(".csv"))
+    rows = materialize(rows.select("file_key", *ORDER_COLUMNS), "current-rows")
     reps = R.profile_reports(rows, ["file_key"], "file_key", columns=ORDER_COLUMNS)
     return reps.withColumn("result_key", report_key_of(F.col("file")))
 
