@@ -21,6 +21,7 @@ from tableprism.operators import preview as P
 from tableprism.operators import report as R
 from tableprism.operators import stats as S
 from tableprism.operators import uploads as U
+from tableprism.plans.order_table import profile_sql
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import raw_zone
 from tableprism.sources.reports import write_reports
@@ -335,3 +336,12 @@ FROM ({CURRENT_ROWS_SQL}) WHERE file_key = '{PREVIEW_FILE}'
 PREVIEW_PAGE_SQL = f"""
 SELECT * FROM ({PREVIEW_SORT_SQL}) WHERE rank BETWEEN 41 AND 60
 """
+
+PROFILE_ORDER_FILES_SQL = profile_sql(
+    f"(SELECT * FROM ({CURRENT_ROWS_SQL}) WHERE ends_with(file_key, '.csv'))", "file_key", "file_key",
+    list(ORDER_COLUMNS),
+    [("order_id", "CAST(order_id AS DOUBLE)"), ("quantity", "CAST(quantity AS DOUBLE)"),
+     ("price", "CASE WHEN NOT isnan(price) THEN price END")],
+    ["product", "category", "city", "order_date", "note"],
+    extra=("'reports/' || replace(CASE WHEN starts_with(file_key, 'raw-data/') THEN file_key[10:] ELSE file_key END, "
+           "'.csv', '_results.json') AS result_key, "))

@@ -196,3 +196,67 @@ SELECT t.total_rows, 11::BIGINT AS total_columns, sum(null_count)::BIGINT AS nul
 FROM ({COLUMN_NULL_COUNTS_SQL}), (SELECT count(*)::BIGINT AS total_rows FROM order_records) t
 GROUP BY t.total_rows
 """
+
+
+def profile_sql(source: str, file_expr: str, group: str, cols: list[str], num: list[tuple[str, str]],
+                cat: list[str], extra: str = "") -> str:
+    """The profile report of each group of ``source`` as SQL (DuckDB dialect).
+
+    ``group`` is '' for the whole table; ``num`` pairs each numeric column with
+    its value as a double (NaN as null); ``extra`` adds output columns after ``file``.
+    """
+    g = f"{group}, " if group else ""
+    join = (lambda t: f"JOIN {t} USING ({group})") if group else (lambda t: f"CROSS JOIN {t}")
+    vals = " UNION ALL ".join(f"SELECT {g}{i} AS pos, '{n}' AS c, {e} AS x FROM {source}" for i, (n, e) in enumerate(num))
+    texts = " UNION ALL ".join(f"SELECT {g}{i} AS pos, '{n}' AS c, {n} AS v FROM {source}" for i, n in enumerate(cat))
+    fin = ", ".join(f"CASE WHEN isfinite({e}) THEN {e} END AS {n}" for n, e in num)
+    pairs = " UNION ALL ".join(
+        f"SELECT {g}{i} AS pa, '{a}' AS ca, {j} AS pb, '{b}' AS cb, {a} AS xa, {b} AS xb FROM f"
+        for i, (a, _) in enumerate(num) for j, (b, _) in enumerate(num))
+    stat = ("MAP {'count': n::DOUBLE, 'mean': round(m, 10), 'std': round(s, 10), 'min': round(lo, 10), "
+            "'25%': round(q[1], 10), '50%': round(q[2], 10), '75%': round(q[3], 10), 'max': round(hi, 10)}")
+    arr = lambda xs: "[" + ", ".join(f"'{x}'" for x in xs) + "]"
+    return f"""
+WITH v AS ({vals}),
+d AS (SELECT {g}pos, c, count(x) AS n,
+             CASE WHEN isfinite(avg(x)) THEN avg(x) END AS m,
+             CASE WHEN count(x) > 1 AND count(x) = count(CASE WHEN isfinite(x) THEN 1 END) THEN stddev_samp(x) END AS s,
+             CASE WHEN isfinite(min(x)) THEN min(x) END AS lo, CASE WHEN isfinite(max(x)) THEN max(x) END AS hi,
+             list_transform(quantile_cont(x, [0.25, 0.5, 0.75]) FILTER (WHERE x IS NOT NULL),
+                            lambda q: CASE WHEN isfinite(q) THEN q END) AS q
+      FROM v GROUP BY ALL),
+ns AS (SELECT {g}map_from_entries(list({{'key': c, 'value': {stat}}} ORDER BY pos)) AS numeric_summary
+       FROM d GROUP BY ALL),
+f AS (SELECT {g}{fin} FROM {source}),
+p AS ({pairs}),
+r AS (SELECT {g}pa, ca, pb, cb, greatest(-1.0, least(1.0, coalesce(CASE WHEN count(*) FILTER (WHERE xa IS NOT NULL AND xb IS NOT NULL) > 1
+             AND var_pop(xa) FILTER (WHERE xb IS NOT NULL) > 0 AND var_pop(xb) FILTER (WHERE xa IS NOT NULL) > 0
+             THEN corr(xa, xb) END, 0.0))) AS r
+      FROM p GROUP BY ALL),
+cr AS (SELECT {g}map_from_entries(list({{'key': ca, 'value': row}} ORDER BY pa)) AS correlation
+       FROM (SELECT {g}pa, ca, map_from_entries(list({{'key': cb, 'value': r}} ORDER BY pb)) AS row FROM r GROUP BY ALL)
+       GROUP BY ALL),
+tv AS (SELECT {g}pos, c, v, count(*)::BIGINT AS n FROM ({texts}) WHERE v IS NOT NULL GROUP BY ALL),
+tk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {g}pos ORDER BY n DESC, v) AS k FROM tv) WHERE k <= 5),
+cc AS (SELECT DISTINCT {g}pos, c FROM ({texts})),
+cv AS (SELECT {g}pos, c, coalesce(map_from_entries(list({{'key': v, 'value': n}} ORDER BY k) FILTER (WHERE v IS NOT NULL)),
+                                  MAP {{}}::MAP(VARCHAR, BIGINT)) AS vals
+       FROM cc LEFT JOIN tk USING ({g}pos, c) GROUP BY ALL),
+cs AS (SELECT {g}map_from_entries(list({{'key': c, 'value': vals}} ORDER BY pos)) AS categorical_summary
+       FROM cv GROUP BY ALL),
+sh AS (SELECT {g}count(*)::BIGINT AS total_rows FROM {source} GROUP BY ALL)
+SELECT {file_expr} AS file, {extra}'success' AS status, total_rows, {len(cols)}::BIGINT AS total_columns,
+       {arr(cols)} AS columns, {arr([n for n, _ in num])} AS numeric_columns, {arr(cat)} AS categorical_columns,
+       numeric_summary, correlation, categorical_summary
+FROM sh {join("ns")} {join("cr")} {join("cs")}
+"""
+
+
+PROFILE_REPORT_SQL = profile_sql(
+    "order_records", "'order_records'", "",
+    ["upload_id", "file_key", "row_no", "order_id", "product", "category", "quantity", "price", "city", "order_date",
+     "note"],
+    [("upload_id", "CAST(upload_id AS DOUBLE)"), ("row_no", "CAST(row_no AS DOUBLE)"),
+     ("order_id", "CAST(order_id AS DOUBLE)"), ("quantity", "CAST(quantity AS DOUBLE)"),
+     ("price", "CASE WHEN NOT isnan(price) THEN price END")],
+    ["file_key", "product", "category", "city", "order_date", "note"])

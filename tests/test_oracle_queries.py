@@ -14,6 +14,8 @@ CASES = {
     "value_counts": (order_table.value_counts, order_table.VALUE_COUNTS_SQL),
     "top_values": (order_table.top_values, order_table.TOP_VALUES_SQL),
     "quality_summary": (order_table.quality_summary, order_table.QUALITY_SUMMARY_SQL),
+    "profile_report": (order_table.profile_report, order_table.PROFILE_REPORT_SQL),
+    "profile_order_files": (order_files.profile_order_files, order_files.PROFILE_ORDER_FILES_SQL),
     "ingest_current_uploads": (order_files.ingest_current_uploads, order_files.INGEST_STATE_SQL),
     "current_order_rows": (order_files.current_order_rows, order_files.CURRENT_ROWS_SQL),
     "report_key": (order_files.report_key, order_files.REPORT_KEY_SQL),
