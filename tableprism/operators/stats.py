@@ -11,10 +11,12 @@ Two shapes of input are supported:
   file.
 
 Exact quartiles cannot be a plain aggregate at scale: Spark's ``percentile``
-keeps every distinct value of a group in one task. ``exact_quantiles`` instead
-counts distinct values, sorts them globally with a range partitioning (which
-splits a hot group across many tasks), turns per-partition counts into rank
-offsets and picks the values around each requested rank.
+keeps every distinct value of a group in one task. ``exact_quantiles`` counts
+distinct values first; groups with a bounded number of them use
+``percentile`` weighted by the counts, and larger groups are sorted globally
+with a range partitioning (which splits a hot group across many tasks),
+whose per-partition counts become rank offsets for picking the values around
+each requested rank.
 """
 
 from __future__ import annotations
@@ -154,8 +156,12 @@ def describe_cells(cells: DataFrame, keys: Sequence[str], value: str = "x") -> D
         null_if_not_finite(F.max(x)).alias("max"))
 
 
+SMALL_GROUP = 200_000
+
+
 def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
-                    probs: Sequence[float] = QUARTILES, names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
+                    probs: Sequence[float] = QUARTILES, names: Sequence[str] = QUARTILE_NAMES,
+                    small_group: int = SMALL_GROUP) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per ``keys``.
 
     With the n non-null values of a group sorted and indexed from 0, the
@@ -163,18 +169,41 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
     with ``h = (n-1)p``. Non-finite results are null. Groups without values
     produce no row. ``keys`` must be non-null.
 
-    Plan: (1) count each distinct value per group, a partial aggregation;
-    (2) range-partition the distinct values by (keys, value), so a hot group
-    spreads over many partitions, and store them with their partition id; (3) sum counts per (partition, group), a table no larger than
-    partitions + groups, and turn them into rank offsets with a window over
-    each group's partitions; (4) join the offsets back and run a cumulative
-    count inside each (partition, group) slice; (5) keep the at most two rows
-    per quantile whose rank span holds the target ranks.
+    Each distinct value is counted once per group (partial aggregation) and
+    the counts are stored. A group with at most ``small_group`` distinct
+    values is answered by Spark's exact ``percentile`` weighted by the counts,
+    whose per-group state is bounded by that number. Larger groups, which
+    would not fit one task, go through ``_ranked_quantiles``; that path only
+    runs when such groups exist (the driver receives one count).
     """
-    spark = cells.sparkSession
     keys = list(keys)
     v = F.col(value)
-    distinct = cells.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    distinct = materialize(cells.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")),
+                           "distinct-values")
+    big = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nd")).where(F.col("_nd") > small_group).select(*keys)
+    n_big = big.count()
+    small = distinct.join(big, keys, "left_anti") if n_big else distinct
+    q = small.groupBy(*keys).agg(F.percentile(v, list(probs), F.col("_cnt")).alias("_q"))
+    out = q.select(*keys, *[null_if_not_finite(F.col("_q")[i]).alias(n) for i, n in enumerate(names)])
+    if n_big:
+        out = out.unionByName(_ranked_quantiles(distinct.join(big, keys, "left_semi"), keys, value, probs, names))
+    return out
+
+
+def _ranked_quantiles(distinct: DataFrame, keys: list[str], value: str, probs: Sequence[float],
+                      names: Sequence[str]) -> DataFrame:
+    """Exact quantiles of groups too large for one task, from ``keys, value, _cnt`` rows.
+
+    Plan: (1) range-partition the distinct values by (keys, value), so a hot
+    group spreads over many partitions, and store them with their partition
+    id; (2) sum counts per (partition, group), a table no larger than
+    partitions x groups, and turn them into rank offsets with a window over
+    each group's partitions; (3) join the offsets back and run a cumulative
+    count inside each (partition, group) slice; (4) keep the at most two rows
+    per quantile whose rank span holds the target ranks.
+    """
+    spark = distinct.sparkSession
+    v = F.col(value)
     nparts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = distinct.repartitionByRange(nparts, *keys, value).withColumn("_pid", F.spark_partition_id())
     ranged = materialize(ranged, "quantiles")

@@ -19,17 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings a running session may change; the profile's wide aggregates keep
+# about ten buffer fields per column pair, past the default whole-stage codegen
+# limit of 100 fields, so the limit is raised (Spark falls back to interpreted
+# code by itself if a generated method grows too large).
+SQL_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.maxFields": "1000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     """Settings the jobs are tuned for; size shuffle partitions to the data."""
-    return {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.ui.enabled": "false",
-    }
+    return {"spark.sql.shuffle.partitions": str(shuffle_partitions), **SQL_CONF, "spark.ui.enabled": "false"}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``SQL_CONF`` to a running session."""
+    for k, v in SQL_CONF.items():
+        spark.conf.set(k, v)
+    return spark
 
 
 def build_session(master: str = "local[*]", app_name: str = "tableprism",

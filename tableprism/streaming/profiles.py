@@ -57,8 +57,11 @@ def tagged(uploads: DataFrame, records: DataFrame) -> DataFrame:
     return widen(uploads, "upload").unionByName(widen(records, "record"))
 
 
-def _land(df: DataFrame, path: str, batch_id: int) -> None:
+def _land(df: DataFrame, path: str, batch_id: int, order: tuple[str, ...]) -> None:
+    # range partitioning on (bucket, row order) gives each bucket few files, and
+    # spreads a bucket holding a hot key over several writers
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .repartitionByRange("key_bucket", *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket", "batch_id").parquet(path))
 
@@ -74,12 +77,15 @@ def _landed(spark: SparkSession, path: str, schema: StructType, buckets: list[in
 
 
 def _reports(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Reports of the touched '.csv' keys, and tombstones for those whose current upload has no rows."""
-    rows = rows.where(F.col("file_key").endswith(".csv"))
+    """Reports of the touched '.csv' keys, and tombstones for those whose current upload has no rows.
+
+    ``rows`` are the touched keys' current rows, stored once: the profile reads
+    them three times and the tombstones once more.
+    """
     reps = R.profile_reports(rows, ["file_key"], "file_key", columns=ORDER_COLUMNS)
     reps = reps.withColumn("result_key", report_key(F.col("file"))).select(*REPORT_OUTPUT)
     csv_keys = keys.where(F.col("file_key").endswith(".csv"))
-    gone = csv_keys.join(reps.select(F.col("file").alias("file_key")), "file_key", "left_anti")
+    gone = csv_keys.join(rows.select("file_key").distinct(), "file_key", "left_anti")
     tomb = gone.select(*[(F.col("file_key") if c == "file" else F.lit(None).cast(reps.schema[c].dataType)).alias(c)
                          for c in REPORT_OUTPUT])
     return reps.withColumn("live", F.lit(True)).unionByName(tomb.withColumn("live", F.lit(False)))
@@ -91,8 +97,8 @@ def refresh(batch: DataFrame, batch_id: int, root: str, bucket_root: str) -> Non
     batch = batch.persist()
     ups = batch.where(F.col("kind") == "upload").select(*UPLOAD_COLUMNS, _bucket())
     recs = batch.where(F.col("kind") == "record").select(*RECORD_COLUMNS, _bucket())
-    _land(ups, f"{root}/landed/uploads", batch_id)
-    _land(recs, f"{root}/landed/records", batch_id)
+    _land(ups, f"{root}/landed/uploads", batch_id, ("upload_id",))
+    _land(recs, f"{root}/landed/records", batch_id, ("upload_id", "row_no"))
     # at most BUCKETS small integers reach the driver; they prune the landed tables' partitions
     buckets = sorted(r[0] for r in batch.select(_bucket()).distinct().collect())
     keys = batch.select("file_key").distinct()
@@ -101,7 +107,9 @@ def refresh(batch: DataFrame, batch_id: int, root: str, bucket_root: str) -> Non
         all_recs = _landed(spark, f"{root}/landed/records", recs.drop("key_bucket").schema, buckets)
         rows = U.current_rows(all_ups.join(keys, "file_key", "left_semi"),
                               all_recs.join(keys, "file_key", "left_semi"))
-        out = materialize(_reports(rows, keys))
+        rows = materialize(rows.where(F.col("file_key").endswith(".csv")).select("file_key", *ORDER_COLUMNS),
+                           "touched-rows")
+        out = materialize(_reports(rows, keys), "touched-reports")
         (out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/reports"))

@@ -98,3 +98,15 @@ def test_approximate_quartiles_meet_the_rank_bound(spark, sf001, odd, folder):
             assert hi >= lo, (col, name, v)
             slack = 0.001 * n + 1
             assert lo - slack <= p * n <= hi + slack, (col, name, v, lo, hi, p * n)
+
+
+def test_large_group_path_gives_the_same_quartiles(spark):
+    rows = [(g, float((i * 7919) % 1009) if i % 13 else float("inf") if g == "a" else None)
+            for g in ("a", "b", "c") for i in range(3000 if g == "a" else 50)]
+    cells = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    small = {r.g: r for r in S.exact_quantiles(cells, ["g"]).collect()}
+    big = {r.g: r for r in S.exact_quantiles(cells, ["g"], small_group=10).collect()}
+    assert small.keys() == big.keys() == {"a", "b", "c"}
+    for g in small:
+        for q in S.QUARTILE_NAMES:
+            assert small[g][q] == pytest.approx(big[g][q])
