@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprism.functions.numbers import null_if_not_finite
 from tableprism.operators import stats as S
 from tableprism.operators.schema import categorical_fields, numeric_fields
 from tableprism.session import materialize
@@ -124,44 +125,78 @@ def profile_reports(df: DataFrame, group_by: Sequence[str], file_col: str, colum
     aggs = [F.count(F.lit(1)).alias("total_rows"), *S.moment_aggs(sub, names_num)]
     if len(names_num) >= 2:
         aggs += S.pair_aggs(sub, names_num)
-    wide = materialize(sub.groupBy(*keys).agg(*aggs), "profile")
-    shape = wide.select(
-        *keys, F.col(file_col).alias("file"), "total_rows", F.lit(len(cols)).cast("bigint").alias("total_columns"),
-        F.array(*[F.lit(c) for c in cols]).cast("array<string>").alias("columns"),
-        F.array(*[F.lit(c) for c in names_num]).cast("array<string>").alias("numeric_columns"),
-        F.array(*[F.lit(c) for c in names_cat]).cast("array<string>").alias("categorical_columns"))
-    spark = sub.sparkSession
+    wide = materialize(sub.groupBy(*keys).agg(*aggs), "profile").select(
+        "*", F.col(file_col).alias("_file"), F.lit(len(cols)).cast("bigint").alias("_total_columns"),
+        F.array(*[F.lit(c) for c in cols]).cast("array<string>").alias("_columns"),
+        F.array(*[F.lit(c) for c in names_num]).cast("array<string>").alias("_numeric_columns"),
+        F.array(*[F.lit(c) for c in names_cat]).cast("array<string>").alias("_categorical_columns"))
+    return _fold_wide(sub, wide, keys, names_num, names_cat, k)
+
+
+def _fold_wide(sub: DataFrame, wide: DataFrame, keys: list[str], names_num: list[str], names_cat: list[str],
+               k: int) -> DataFrame:
+    """Finish reports whose columns are the same for every dataset.
+
+    Every section's values end up in one row per dataset: quartiles are
+    pivoted into columns by position, top values collected per dataset (at
+    most ``k`` per column), and the nested maps are built in one projection.
+    """
+    out = wide
     if names_num:
         stat_keys = [*keys, "position", "column_name"]
         q = S.exact_quantiles(S.numeric_cells(sub, keys, names_num), stat_keys)
-        describe = wide.select(*keys, S.moment_rows(names_num)).join(q, stat_keys, "left").select(
-            *stat_keys, "count", "mean", "std", "min", *S.QUARTILE_NAMES, "max")
-    else:
-        describe = spark.createDataFrame([], _describe_schema(sub, keys))
-    if len(names_num) >= 2:
-        corr = wide.select(*keys, S.pair_rows(names_num))
-    else:
-        corr = spark.createDataFrame([], _corr_schema(sub, keys))
+        pivot = q.groupBy(*keys).agg(*[
+            F.max(F.when(F.col("position") == i, F.col(name))).alias(f"_{name}_{i}")
+            for i in range(len(names_num)) for name in S.QUARTILE_NAMES])
+        out = out.join(pivot, keys, "left")
     if names_cat:
-        cat_columns = wide.select(*keys, F.inline(F.array(*[
-            F.struct(F.lit(i).alias("position"), F.lit(n).alias("column_name")) for i, n in enumerate(names_cat)])))
-    else:
-        cat_columns = spark.createDataFrame([], _keys_schema(sub, keys) + ", position int, column_name string")
-    top = S.top_values(sub, keys, names_cat, k)
-    return assemble_reports(shape, describe, corr, cat_columns, top, keys)
+        top = S.top_values(sub, keys, names_cat, k).groupBy(*keys).agg(
+            F.collect_list(F.struct("position", "rank", "value", "n")).alias("_top"))
+        out = out.join(top, keys, "left")
 
+    def fin(c: str) -> Column:
+        return F.round(null_if_not_finite(F.col(c)), SUMMARY_DIGITS)
 
-def _keys_schema(df: DataFrame, keys: Sequence[str]) -> str:
-    return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+    def stat_map(i: int) -> Column:
+        vals = [F.col(f"_n{i}").cast("double"), fin(f"_m{i}"), fin(f"_s{i}"), fin(f"_lo{i}"),
+                *[fin(f"_{q}_{i}") for q in S.QUARTILE_NAMES], fin(f"_hi{i}")]
+        pairs = []
+        for key, v in zip(STAT_KEYS, vals):
+            pairs += [F.lit(key), v]
+        return F.create_map(*pairs)
 
+    def names(xs: list[str]) -> Column:
+        return F.array(*[F.lit(x) for x in xs]).cast("array<string>")
 
-def _describe_schema(df: DataFrame, keys: Sequence[str]) -> str:
-    return (_keys_schema(df, keys) + ", position int, column_name string, count bigint, mean double, std double, "
-            "min double, p25 double, p50 double, p75 double, max double")
+    if names_num:
+        summary = F.map_from_arrays(names(names_num), F.array(*[stat_map(i) for i in range(len(names_num))]))
+    else:
+        summary = F.lit(None).cast("map<string,map<string,double>>")
+    if len(names_num) >= 2:
+        rows = [F.map_from_arrays(names(names_num), F.array(*[F.col(f"_r{min(i, j)}_{max(i, j)}")
+                                                               for j in range(len(names_num))]))
+                for i in range(len(names_num))]
+        corr = F.map_from_arrays(names(names_num), F.array(*rows))
+    else:
+        corr = F.lit(None).cast("map<string,map<string,double>>")
 
+    def values_of(i: int) -> Column:
+        mine = F.filter(F.coalesce(F.col("_top"), F.array()), lambda e: e["position"] == i)
+        ranked = F.array_sort(mine, lambda a, b: F.when(a["rank"] < b["rank"], -1).when(a["rank"] > b["rank"], 1)
+                              .otherwise(0))
+        return F.map_from_entries(F.transform(ranked, lambda e: F.struct(e["value"].alias("key"),
+                                                                         e["n"].alias("value"))))
 
-def _corr_schema(df: DataFrame, keys: Sequence[str]) -> str:
-    return _keys_schema(df, keys) + ", pos_a int, pos_b int, column_a string, column_b string, corr double"
+    if names_cat:
+        cats = F.map_from_arrays(names(names_cat), F.array(*[values_of(i) for i in range(len(names_cat))]))
+    else:
+        cats = F.create_map().cast("map<string,map<string,bigint>>")
+    return out.select(*[c for c in keys if c != "file"], F.col("_file").alias("file"), F.lit("success").alias("status"),
+                      "total_rows", F.col("_total_columns").alias("total_columns"), F.col("_columns").alias("columns"),
+                      F.col("_numeric_columns").alias("numeric_columns"),
+                      F.col("_categorical_columns").alias("categorical_columns"),
+                      summary.alias("numeric_summary"), corr.alias("correlation"),
+                      cats.alias("categorical_summary"))
 
 
 def profile_report(df: DataFrame, file: str, k: int = 5) -> DataFrame:
