@@ -206,7 +206,10 @@ def profile_sql(source: str, file_expr: str, group: str, cols: list[str], num: l
     its value as a double (NaN as null); ``extra`` adds output columns after ``file``.
     """
     g = f"{group}, " if group else ""
-    join = (lambda t: f"JOIN {t} USING ({group})") if group else (lambda t: f"CROSS JOIN {t}")
+
+    def join(t: str) -> str:
+        return f"JOIN {t} USING ({group})" if group else f"CROSS JOIN {t}"
+
     vals = " UNION ALL ".join(f"SELECT {g}{i} AS pos, '{n}' AS c, {e} AS x FROM {source}" for i, (n, e) in enumerate(num))
     texts = " UNION ALL ".join(f"SELECT {g}{i} AS pos, '{n}' AS c, {n} AS v FROM {source}" for i, n in enumerate(cat))
     fin = ", ".join(f"CASE WHEN isfinite({e}) THEN {e} END AS {n}" for n, e in num)
@@ -215,7 +218,10 @@ def profile_sql(source: str, file_expr: str, group: str, cols: list[str], num: l
         for i, (a, _) in enumerate(num) for j, (b, _) in enumerate(num))
     stat = ("MAP {'count': n::DOUBLE, 'mean': round(m, 10), 'std': round(s, 10), 'min': round(lo, 10), "
             "'25%': round(q[1], 10), '50%': round(q[2], 10), '75%': round(q[3], 10), 'max': round(hi, 10)}")
-    arr = lambda xs: "[" + ", ".join(f"'{x}'" for x in xs) + "]"
+
+    def arr(xs) -> str:
+        return "[" + ", ".join(f"'{x}'" for x in xs) + "]"
+
     return f"""
 WITH v AS ({vals}),
 d AS (SELECT {g}pos, c, count(x) AS n,
