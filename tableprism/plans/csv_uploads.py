@@ -95,6 +95,23 @@ def csv_top_values(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     return C.top_values(cells, types, k)
 
 
+def csv_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct value with its count for each object column of every accepted body."""
+    _, cells, types = _typed(stored_bodies(spark, tables_dir))
+    return C.categorical_values(cells, types).groupBy(*C.KEYS, "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def csv_column_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing fields per column of every accepted body with data records.
+
+    Null tokens and padded fields of short records count as missing; any other text does not.
+    """
+    cells = C.with_null_tokens(T.fields(T.records(parsed_bodies(spark, tables_dir))))
+    counted = cells.groupBy(*C.KEYS).agg(F.count_if(F.col("value").isNull()).alias("null_count"),
+                                         F.count("value").alias("non_null_count"))
+    return counted.select(*C.KEYS, "null_count", "non_null_count")
+
+
 def csv_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrices of the bodies with two or more numeric columns."""
     recs, _, types = _typed(stored_bodies(spark, tables_dir))

@@ -106,7 +106,8 @@ def profile(bodies):
     """Expected rows of each CSV query for ``(upload_id, file_key, body)`` triples."""
     out = {k: [] for k in ("csv_scan", "csv_null_tokens", "csv_infer_types", "csv_body_shapes",
                            "csv_preview_quality", "csv_numeric_stats", "csv_top_values", "csv_correlations",
-                           "csv_preview_head", "csv_rejected_bodies")}
+                           "csv_preview_head", "csv_rejected_bodies", "csv_value_counts",
+                           "csv_column_null_counts")}
     for uid, key, body in bodies:
         parsed = parse(body)
         if parsed is None:
@@ -126,6 +127,10 @@ def profile(bodies):
                 if rec <= 50:
                     out["csv_preview_head"].append((uid, rec, pos, name, nv))
         types = [dtype(c, n) for c in cols]
+        for pos, c in enumerate(cols):
+            if n:
+                nulls_here = sum(v is None for v in c)
+                out["csv_column_null_counts"].append((uid, pos, names[pos], nulls_here, n - nulls_here))
         for pos, (name, t) in enumerate(zip(names, types)):
             out["csv_infer_types"].append((uid, pos, name, t, role(t)))
         nulls = sum(v is None for c in cols for v in c)
@@ -141,6 +146,8 @@ def profile(bodies):
             vals = [v for v in cols[pos] if v is not None]
             if vals and all(v in BOOLS for v in vals):
                 vals = ["True" if v in ("True", "TRUE", "true") else "False" for v in vals]
+            for v, c in Counter(vals).items():
+                out["csv_value_counts"].append((uid, pos, names[pos], v, c))
             ranked = sorted(Counter(vals).items(), key=lambda kv: (-kv[1], kv[0]))[:5]
             for rank, (v, c) in enumerate(ranked, start=1):
                 out["csv_top_values"].append((uid, pos, names[pos], rank, v, c))
