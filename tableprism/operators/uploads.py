@@ -62,3 +62,15 @@ def report_key_collisions(uploads: DataFrame) -> DataFrame:
     grouped = keys.groupBy("flat_report_key").agg(
         F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("file_key")).alias("file_keys"))
     return grouped.where(F.col("n_files") > 1)
+
+
+def daily_activity(uploads: DataFrame) -> DataFrame:
+    """``day, compute_mode, uploads, bytes, distinct_keys`` per UTC day and compute mode (nulls kept).
+
+    The day comes from the instant itself, so it is the UTC day whatever the
+    session time zone is.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("uploaded_at") / 86400).cast("int"))
+    return uploads.groupBy(day.alias("day"), "compute_mode").agg(
+        F.count(F.lit(1)).alias("uploads"), F.sum("size_bytes").cast("bigint").alias("bytes"),
+        F.count_distinct("file_key").alias("distinct_keys"))

@@ -54,6 +54,11 @@ def ingest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.current_uploads(read_table(spark, tables_dir, UPLOADS))
 
 
+def upload_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads, bytes and distinct keys per UTC day and compute mode."""
+    return U.daily_activity(read_table(spark, tables_dir, UPLOADS))
+
+
 def report_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct file key's report key, with and without its directories."""
     return U.report_keys(read_table(spark, tables_dir, UPLOADS))
@@ -227,6 +232,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY uploaded_at DE
       FROM uploads) WHERE k = 1
 """
 
+UPLOAD_ACTIVITY_DAILY_SQL = """
+SELECT (uploaded_at AT TIME ZONE 'UTC')::DATE AS day, compute_mode, count(*)::BIGINT AS uploads,
+       sum(size_bytes)::BIGINT AS bytes, count(DISTINCT file_key)::BIGINT AS distinct_keys
+FROM uploads GROUP BY ALL
+"""
+
 REPORT_KEY_SQL = """
 SELECT file_key,
        'reports/' || replace(CASE WHEN starts_with(file_key, 'raw-data/') THEN file_key[10:] ELSE file_key END,
