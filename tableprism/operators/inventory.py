@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprism.functions.text import replace_all
+from tableprism.functions.text import replace_all, report_key
 from tableprism.functions.timefmt import utc_minute
 
 RAW_ZONE = "raw-data"
@@ -74,3 +74,27 @@ def bucket_scan_summary(listing: DataFrame) -> DataFrame:
     objs = distinct_objects(listing).select("key", "size")
     t = _tiles(objs)
     return objs.agg(t["objects"], t["total_kb"], t["raw_files"], t["reports"])
+
+
+REPORT_OBJECT = r"^(reports/.*?\.json)(/.*)?$"
+
+
+def report_freshness(current: DataFrame, listing: DataFrame) -> DataFrame:
+    """Whether each current upload's saved report exists and is newer than the upload.
+
+    ``current`` holds one row per key (``file_key, upload_id, uploaded_at``),
+    keys ending in '.csv' only. Listing entries inside a report's output
+    folder (``..._results.json/part-0.json``) count for the folder's key, so
+    the match is an equi-join on the report key. Output: ``file_key,
+    upload_id, uploaded_at, result_key, report_modified, status`` with status
+    'missing', 'stale' (report older than the upload) or 'fresh'.
+    """
+    objects = (listing.where(F.col("key").rlike(REPORT_OBJECT))
+               .groupBy(F.regexp_extract("key", REPORT_OBJECT, 1).alias("result_key"))
+               .agg(F.max("modified").alias("report_modified")))
+    files = current.where(F.col("file_key").endswith(".csv")).select(
+        "file_key", "upload_id", "uploaded_at", report_key(F.col("file_key")).alias("result_key"))
+    joined = files.join(objects, "result_key", "left")
+    status = (F.when(F.col("report_modified").isNull(), F.lit("missing"))
+              .when(F.col("report_modified") < F.col("uploaded_at"), F.lit("stale")).otherwise(F.lit("fresh")))
+    return joined.select("file_key", "upload_id", "uploaded_at", "result_key", "report_modified", status.alias("status"))

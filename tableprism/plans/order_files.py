@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprism.functions.text import report_key as report_key_of
+from tableprism.operators import inventory as I
 from tableprism.operators import preview as P
 from tableprism.operators import report as R
 from tableprism.operators import stats as S
@@ -25,7 +26,7 @@ from tableprism.plans.order_table import profile_sql
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import raw_zone
 from tableprism.sources.reports import write_reports
-from tableprism.sources.tables import ORDER_COLUMNS, ORDER_RECORDS, UPLOADS, read_table
+from tableprism.sources.tables import OBJECT_LISTING, ORDER_COLUMNS, ORDER_RECORDS, UPLOADS, read_table
 
 PREVIEW_FILE = "raw-data/orders_master.csv"
 NUMERIC = ("order_id", "quantity", "price")
@@ -59,6 +60,12 @@ def upload_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.daily_activity(read_table(spark, tables_dir, UPLOADS))
 
 
+def report_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each '.csv' key's current upload with its saved report's time: missing, stale or fresh."""
+    current = U.current_uploads(read_table(spark, tables_dir, UPLOADS))
+    return I.report_freshness(current, read_table(spark, tables_dir, OBJECT_LISTING))
+
+
 def report_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct file key's report key, with and without its directories."""
     return U.report_keys(read_table(spark, tables_dir, UPLOADS))
@@ -232,6 +239,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY uploaded_at DE
       FROM uploads) WHERE k = 1
 """
 
+REPORT_FRESHNESS_SQL = f"""
+WITH k AS (SELECT file_key, upload_id, uploaded_at,
+                  'reports/' || replace(CASE WHEN starts_with(file_key, 'raw-data/') THEN file_key[10:] ELSE file_key END,
+                                        '.csv', '_results.json') AS result_key
+           FROM ({INGEST_STATE_SQL}) WHERE ends_with(file_key, '.csv')),
+o AS (SELECT regexp_extract(key, '^(reports/.*?\\.json)(/.*)?$', 1) AS result_key, max(modified) AS report_modified
+      FROM object_listing WHERE regexp_matches(key, '^(reports/.*?\\.json)(/.*)?$') GROUP BY 1)
+SELECT k.file_key, k.upload_id, k.uploaded_at, k.result_key, o.report_modified,
+       CASE WHEN o.report_modified IS NULL THEN 'missing' WHEN o.report_modified < k.uploaded_at THEN 'stale'
+            ELSE 'fresh' END AS status
+FROM k LEFT JOIN o USING (result_key)
+"""
+
 UPLOAD_ACTIVITY_DAILY_SQL = """
 SELECT (uploaded_at AT TIME ZONE 'UTC')::DATE AS day, compute_mode, count(*)::BIGINT AS uploads,
        sum(size_bytes)::BIGINT AS bytes, count(DISTINCT file_key)::BIGINT AS distinct_keys

@@ -20,6 +20,7 @@ CASES = {
     "current_order_rows": (order_files.current_order_rows, order_files.CURRENT_ROWS_SQL),
     "report_key": (order_files.report_key, order_files.REPORT_KEY_SQL),
     "upload_activity_daily": (order_files.upload_activity_daily, order_files.UPLOAD_ACTIVITY_DAILY_SQL),
+    "report_freshness": (order_files.report_freshness, order_files.REPORT_FRESHNESS_SQL),
     "report_key_collisions": (order_files.report_key_collisions, order_files.REPORT_KEY_COLLISIONS_SQL),
     "per_file_numeric_stats": (order_files.per_file_numeric_stats, order_files.PER_FILE_NUMERIC_STATS_SQL),
     "per_file_top_values": (order_files.per_file_top_values, order_files.PER_FILE_TOP_VALUES_SQL),
