@@ -33,3 +33,23 @@ def test_global_ranks_do_not_depend_on_partitioning(spark):
         assert [r.row_no for r in page] == [r[0] for r in want[40:60]]
     ranked = global_row_number(df.repartition(5), [F.col("row_no").desc()]).collect()
     assert sorted((r.rank, r.row_no) for r in ranked) == [(i + 1, 199 - i) for i in range(200)]
+
+
+def test_report_freshness_statuses(spark):
+    import datetime as dt
+
+    from tableprism.operators.inventory import report_freshness
+
+    t = dt.datetime(2025, 3, 1, 12, 0, 0)
+    # made up for the test: three uploads, a fresh report folder, a stale report, none for the third
+    current = spark.createDataFrame([("raw-data/a.csv", 1, t), ("raw-data/d/b.csv", 2, t), ("raw-data/c.csv", 3, t),
+                                     ("raw-data/x.txt", 4, t)], "file_key string, upload_id bigint, uploaded_at timestamp")
+    listing = spark.createDataFrame(
+        [("reports/a_results.json/part-0.json", 10, t + dt.timedelta(minutes=5)),
+         ("reports/a_results.json/_SUCCESS", 0, t + dt.timedelta(minutes=6)),
+         ("reports/d/b_results.json", 10, t - dt.timedelta(days=1)),
+         ("reports/c_results.json.bak", 10, t + dt.timedelta(days=1))], "key string, size bigint, modified timestamp")
+    got = {r.file_key: (r.result_key, r.status) for r in report_freshness(current, listing).collect()}
+    assert got == {"raw-data/a.csv": ("reports/a_results.json", "fresh"),
+                   "raw-data/d/b.csv": ("reports/d/b_results.json", "stale"),
+                   "raw-data/c.csv": ("reports/c_results.json", "missing")}
