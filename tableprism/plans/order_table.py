@@ -212,7 +212,9 @@ def profile_sql(source: str, file_expr: str, group: str, cols: list[str], num: l
 
     vals = " UNION ALL ".join(f"SELECT {g}{i} AS pos, '{n}' AS c, {e} AS x FROM {source}" for i, (n, e) in enumerate(num))
     texts = " UNION ALL ".join(f"SELECT {g}{i} AS pos, '{n}' AS c, {n} AS v FROM {source}" for i, n in enumerate(cat))
-    fin = ", ".join(f"CASE WHEN isfinite({e}) THEN {e} END AS {n}" for n, e in num)
+    # shifting each column by its least finite value keeps corr() exact for large magnitudes
+    fin = ", ".join(f"CASE WHEN isfinite({e}) THEN {e} END - min(CASE WHEN isfinite({e}) THEN {e} END) OVER () AS {n}"
+                    for n, e in num)
     pairs = " UNION ALL ".join(
         f"SELECT {g}{i} AS pa, '{a}' AS ca, {j} AS pb, '{b}' AS cb, {a} AS xa, {b} AS xb FROM f"
         for i, (a, _) in enumerate(num) for j, (b, _) in enumerate(num))
