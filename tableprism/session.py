@@ -12,6 +12,8 @@ folder the cluster names in ``spark.checkpoint.dir`` and read back.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,20 +61,17 @@ def build_session(master: str = "local[*]", app_name: str = "tableprism",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from the SparkContext, or from ``spark.checkpoint.dir`` when the
-    context has not picked it up yet. Raises when neither is set: jobs never
-    fall back to a machine-local folder.
+    Read from the SparkContext, or from ``spark.checkpoint.dir`` when the context has not picked it
+    up yet. Where neither is set, a local session gets a temporary folder; a cluster must name a
+    folder that all its machines share.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d
-    d = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
-    if d:
-        sc.setCheckpointDir(d)
-        return sc.getCheckpointDir() or d
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    if not sc.getCheckpointDir():
+        d = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+        if not d and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(d or tempfile.mkdtemp(prefix="run-"))
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame, label: str = "fixed") -> DataFrame:
