@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +48,24 @@ def _to_smaller(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
     moved = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what ``linked`` (rows by columns) connects: at most one per row and column."""
+    out, todo = [], np.ones(len(left), bool)
+    cols = np.ones(len(right), bool)
+    while todo.any():
+        start = int(np.flatnonzero(todo)[0])
+        todo[start], wave = False, [start]
+        while wave:
+            row = wave.pop()
+            new = np.flatnonzero(linked[row] & cols)
+            cols[new] = False
+            out += [(int(left[row]), int(right[c])) for c in new]
+            if len(new):
+                more = np.flatnonzero(linked[:, new].any(axis=1) & todo)
+                todo[more] = False
+                for r in more:
+                    out.append((int(left[r]), int(right[new[np.flatnonzero(linked[r, new])[0]]])))
+                wave += more.tolist()
+    return out

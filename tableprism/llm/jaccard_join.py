@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprism.llm.components import connected_components
+from tableprism.llm.components import connected_components, spanning_links
 from tableprism.llm.shingles import mix, shingle_sets
 from tableprism.session import materialize
 
@@ -121,27 +121,6 @@ def partial_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndar
     return total
 
 
-def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what ``linked`` (rows by columns) connects: at most one per row and column."""
-    out, todo = [], np.ones(len(left), bool)
-    cols = np.ones(len(right), bool)
-    while todo.any():
-        start = int(np.flatnonzero(todo)[0])
-        todo[start], wave = False, [start]
-        while wave:
-            row = wave.pop()
-            new = np.flatnonzero(linked[row] & cols)
-            cols[new] = False
-            out += [(int(left[row]), int(right[c])) for c in new]
-            if len(new):
-                more = np.flatnonzero(linked[:, new].any(axis=1) & todo)
-                todo[more] = False
-                for r in more:
-                    out.append((int(left[r]), int(right[new[np.flatnonzero(linked[r, new])[0]]])))
-                wave += more.tolist()
-    return out
-
-
 def _links_in_blocks(percent: int):
     """Links between the sets of two blocks of one cluster (or within one)."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprism.llm import decontamination, jaccard_join, mixing, secret_scan, warc
+from tableprism.llm import decontamination, embeddings, jaccard_join, line_dedup, mixing, secret_scan, toxicity, warc
 from tableprism.sources.tables import read_table
 
 
@@ -36,3 +36,22 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies of every document in a mix whose sources weigh 5, 2 and 1 in turn, none taken more than three times."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group embeddings of equal label whose cosine is 0.93 or more."""
+    return embeddings.embedding_components(read_table(spark, tables_dir, "embeddings"), 0.93)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or place already has, exactly or nearly."""
+    return line_dedup.dedup_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels, chosen by id, is held out from training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    tagger = toxicity.fit_tagger(docs.join(read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    return toxicity.score_toxicity(docs, tagger).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")

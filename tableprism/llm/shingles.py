@@ -53,10 +53,13 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word and the number of words before each row's start (one more entry than rows)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word and the number of words before each row's start (one more entry than rows).
+
+    ``in_word`` tells for each byte value whether it belongs to words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = in_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
@@ -67,6 +70,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return words, np.searchsorted(starts, offsets)
 
 
+def sequence_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash per row of the sequence of its words; rows are cut at ``first`` as ``word_hashes`` returns it."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    if len(words):
+        np.cumsum(words * _powers(_BASE, len(words)), out=sums[1:])
+    return mix((sums[first[1:]] - sums[first[:-1]]) * _powers(_BASE_INVERSE, len(words) + 1)[first[:-1]])
+
+
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """For every row the sorted distinct hashes of its shingles."""
     for _, data, offsets in text_slices(texts):
