@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprism.llm import decontamination, embeddings, jaccard_join, line_dedup, mixing, secret_scan, toxicity, warc
+from tableprism.llm import decontamination, embeddings, jaccard_join, line_dedup, mixing, repeated_passages, secret_scan, toxicity, warc
 from tableprism.sources.tables import read_table
 
 
@@ -55,3 +55,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagger = toxicity.fit_tagger(docs.join(read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic"), "doc_id"))
     return toxicity.score_toxicity(docs, tagger).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the bytes of 50-byte strings that an earlier document has too."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"), 50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
