@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprism.llm.components import connected_components, spanning_links
+from tableprism.llm.joins import likely_partners
 from tableprism.llm.shingles import mix, shingle_sets
 from tableprism.session import materialize
 
@@ -69,20 +70,28 @@ def set_hash(grams: np.ndarray) -> int | None:
     return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0]) if len(grams) else None
 
 
-def _describe(words: int, percent: int):
-    """Rows of (id, number of n-grams, hash of the set, fragment signatures) from (id, text)."""
+def _describe(words: int):
+    """Rows of (id, number of n-grams, hash of the set) from (id, text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sets = zip(*((len(g), set_hash(g)) for g in shingle_sets(batch.column(1), words))) if len(batch) else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64())],
+                                             names=["doc_id", "n_shingles", "set_hash"])
+    return run
+
+
+def _signatures(words: int, percent: int):
+    """Rows of (hash of the set, fragment signatures) from (id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(percent, 1 << 40)
         for batch in batches:
-            sizes, sets, marks = [], [], []
+            sets, marks = [], [np.zeros(0, np.int64)]
             for grams in shingle_sets(batch.column(1), words):
-                sizes.append(len(grams))
                 sets.append(set_hash(grams))
                 marks.append(fragment_signatures(grams, percent, classes).view(np.int64))
-            ends = np.cumsum([0, *map(len, marks)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*marks, np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), lists],
-                                             names=["doc_id", "n_shingles", "set_hash", "signatures"])
+            ends = np.cumsum([len(m) for m in marks], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(marks)))],
+                                             names=["set_hash", "signatures"])
     return run
 
 
@@ -145,9 +154,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     and count as documents of their own. Other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = materialize(texts.mapInArrow(
-        _describe(words, percent), "doc_id long, n_shingles long, set_hash long, signatures array<long>"), "fragments")
-    shared = described.select("set_hash", F.explode("signatures").alias("s")).select(
+    described = materialize(texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_hash long"), "sets")
+    signed = texts.mapInArrow(_signatures(words, percent), "set_hash long, signatures array<long>")
+    shared = signed.select("set_hash", F.explode("signatures").alias("s")).select(
         "set_hash", F.expr("min(set_hash) over (partition by s)").alias("hub")).where("set_hash != hub")
     clusters = materialize(connected_components(shared, "set_hash", "hub"), "clusters")
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("set_hash", "cluster")
@@ -156,7 +165,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     chosen = materialize(chosen, "members")
     blocks = chosen.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    grams = texts.join(chosen.select("doc_id", "set_hash", "cluster"), "doc_id").select("cluster", "set_hash", "text").mapInArrow(
+    grams = likely_partners(texts, chosen, "doc_id").join(chosen.select("doc_id", "set_hash", "cluster"), "doc_id").select("cluster", "set_hash", "text").mapInArrow(
         _grams(words), "cluster long, set_hash long, grams binary")
     dealt = grams.join(blocks, "cluster").withColumn("block", F.expr("cast(pmod(xxhash64(set_hash), blocks) as int)")).withColumn(
         "other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
@@ -166,5 +175,5 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     rooted = described.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("least")).join(
         joined, "set_hash", "left").withColumn("root", F.coalesce("root", "set_hash"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_hash", "component_id")
-    return described.drop("signatures").join(named, "set_hash", "left").select(
+    return described.join(named, "set_hash", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

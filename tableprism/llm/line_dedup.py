@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprism.llm.components import connected_components
+from tableprism.llm.joins import likely_partners
 from tableprism.llm.shingles import sequence_hashes, text_slices, word_hashes
 from tableprism.session import materialize
 
@@ -85,7 +86,7 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     shared = materialize(keyed.select("*", F.expr("min(id) over (partition by key)").alias("hub"), F.expr("max(id) over (partition by key)").alias("other")).where(
         "hub != other"), "blocks")
     needed = distinct.join(shared.select("id").distinct(), "id").groupBy("at.doc", "at.h").agg(F.collect_list(F.struct("at.line", "id")).alias("wanted"))
-    texts = materialize(docs.join(needed, ["doc", "h"]).select(F.explode("wanted").alias("w"), F.split("text", "\n", -1).alias("all")).select(
+    texts = materialize(likely_partners(docs, needed, "doc").join(needed, ["doc", "h"]).select(F.explode("wanted").alias("w"), F.split("text", "\n", -1).alias("all")).select(
         "w.id", F.trim(F.regexp_replace(F.lower(F.get("all", F.col("w.line"))), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")).alias("text")), "line-texts")
     near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("s"))) <= DIFFER
     hubs = shared.join(distinct.select(F.col("id").alias("hub"), F.col("simhash").alias("s")), "hub").where((F.col("id") != F.col("hub")) & near)
