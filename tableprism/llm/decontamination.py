@@ -81,7 +81,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, i
     ``n_hit`` counts the words inside any occurrence of a window, ``items`` lists the ids (as sorted
     strings) of the items found. Null texts have no words; rows that repeat an id stay apart.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sizes = rows.select("row", "doc_id", F.size(words("text")).cast("long").alias("n_words"))
     spans = materialize(contaminated_spans(rows, items, size, item_col=item_col, item_text=item_text), "hits")
     along = Window.partitionBy("row").orderBy("start", "end")

@@ -26,8 +26,8 @@ from tableprism.llm.joins import likely_partners
 from tableprism.llm.shingles import mix, shingle_sets
 from tableprism.session import materialize
 
-BLOCK_DOCS = 512
-BLOCK_SHINGLES = 1_000_000
+BLOCK_DOCS = 2048
+BLOCK_SHINGLES = 3_000_000
 COUNTED_AT_ONCE = 4096
 
 
@@ -169,7 +169,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         _grams(words), "cluster long, set_hash long, grams binary")
     dealt = grams.join(blocks, "cluster").withColumn("block", F.expr("cast(pmod(xxhash64(set_hash), blocks) as int)")).withColumn(
         "other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_hash", "grams")
+        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_hash", "grams").repartition("cluster", "i", "j")
     links = dealt.groupBy("cluster", "i", "j").applyInPandas(_links_in_blocks(percent), "a long, b long")
     joined = connected_components(links, "a", "b").toDF("set_hash", "root")
     rooted = described.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("least")).join(
