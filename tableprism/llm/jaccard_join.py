@@ -28,29 +28,33 @@ from tableprism.session import materialize
 
 BLOCK_DOCS = 2048
 BLOCK_SHINGLES = 3_000_000
-COUNTED_AT_ONCE = 4096
+COUNTED_AT_ONCE = 4_000_000
 
 
 def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
     """``(smallest size, most differing n-grams, fragments)`` of each class of set sizes.
 
-    The bound holds for pairs whose smaller set is in the class. A few fragments more than needed
-    keep empty ones from being the only ones that agree.
+    The bound holds for pairs whose smaller set is in the class. The fragments beyond the bound let
+    each document do without its most common ones.
     """
     out, low = [], 1
     while low <= largest:
         high = max(low + 1, low * 3 // 2)
         differ = (high - 1) * (100 - percent) // percent
-        out.append((low, differ, differ + 1 + (differ + 19) // 20))
+        out.append((low, differ, differ + 1 + (differ + 7) // 8))
         low = high
     return out
 
 
-def fragment_signatures(grams: np.ndarray, percent: int, classes: list[tuple[int, int, int]]) -> np.ndarray:
-    """One hash for the content of each fragment, in every class that a partner's size may fall into."""
+def fragment_signatures(grams: np.ndarray, percent: int, classes: list[tuple[int, int, int]]) -> list[tuple[int, int, np.ndarray]]:
+    """``(class, dispensable, hashes)`` for every class that a partner's size may fall into.
+
+    The hashes stand for the contents of the fragments. A partner agrees on more than ``dispensable`` of
+    them, so that many can be left out if all documents leave out the most common ones.
+    """
     n, found = len(grams), []
     if not n:
-        return grams
+        return found
     lows = [c[0] for c in classes]
     first = np.searchsorted(lows, -(-n * percent // 100), "right") - 1
     for k in range(first, np.searchsorted(lows, n, "right")):
@@ -58,11 +62,10 @@ def fragment_signatures(grams: np.ndarray, percent: int, classes: list[tuple[int
         at = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
         begins = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
         content = mix(np.add.reduceat(mix(grams), begins) + np.uint64(k << 32) + at[begins].astype(np.uint64))
-        found.append(content)
-        if fragments - len(begins) >= fragments - differ:  # so many are empty that only these may agree
-            empty = np.setdiff1d(np.arange(fragments), at[begins])
-            found.append(mix(np.uint64(k << 32) + empty.astype(np.uint64)))
-    return np.concatenate(found)
+        if len(begins) <= differ:  # all fragments that agree may be empty ones: n-grams of the prefix, one of which partners share, tell instead
+            content = np.r_[content, mix(grams[: n - -(-n * percent // 100) + 1] + np.uint64(k + 1))]
+        found.append((k, max(0, len(begins) - differ - 1), content))
+    return found
 
 
 def set_hash(grams: np.ndarray) -> int | None:
@@ -81,17 +84,15 @@ def _describe(words: int):
 
 
 def _signatures(words: int, percent: int):
-    """Rows of (hash of the set, fragment signatures) from (id, text)."""
+    """Rows of (hash of the set, class, dispensable, fragment signatures) from (id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(percent, 1 << 40)
         for batch in batches:
-            sets, marks = [], [np.zeros(0, np.int64)]
-            for grams in shingle_sets(batch.column(1), words):
-                sets.append(set_hash(grams))
-                marks.append(fragment_signatures(grams, percent, classes).view(np.int64))
-            ends = np.cumsum([len(m) for m in marks], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(marks)))],
-                                             names=["set_hash", "signatures"])
+            rows = [(set_hash(g), *x) for g in shingle_sets(batch.column(1), words) for x in fragment_signatures(g, percent, classes)]
+            sets, kinds, spare, marks = zip(*rows) if rows else ((), (), (), ())
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, marks)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *marks]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.array(kinds, pa.int32()), pa.array(spare, pa.int32()), lists],
+                                             names=["set_hash", "class", "spare", "signatures"])
     return run
 
 
@@ -111,23 +112,21 @@ def _grams(words: int):
 
 def partial_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections between two blocks of sets, summed over fragments of the n-gram order."""
-    total = np.zeros((len(left), len(right)), np.float32)
-    sides = [np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (left, right)]
-    rows = [np.repeat(np.arange(len(x)), [len(g) for g in x]) for x in (left, right)]
-    shared = np.intersect1d(*sides)
-    at = [np.searchsorted(shared, s) for s in sides]
-    for a, s, k in zip(at, sides, (0, 1)):
-        hit = (a < len(shared)) & (shared[np.minimum(a, len(shared) - 1)] == s) if len(shared) else np.zeros(len(s), bool)
-        at[k], rows[k] = a[hit], rows[k][hit]
-    for low in range(0, len(shared), COUNTED_AT_ONCE):
-        part = []
-        for a, r, x in zip(at, rows, (left, right)):
-            inside = (a >= low) & (a < low + COUNTED_AT_ONCE)
-            seen = np.zeros((len(x), min(COUNTED_AT_ONCE, len(shared) - low)), np.float32)
-            seen[r[inside], a[inside] - low] = 1
-            part.append(seen)
-        total += part[0] @ part[1].T
-    return total
+    total = np.zeros(len(left) * len(right), np.int32)
+    grams, rows = [np.concatenate(x) for x in (left, right)], [np.repeat(np.arange(len(x)), [len(g) for g in x]) for x in (left, right)]
+    order = np.argsort(grams[1], kind="stable")
+    ordered, owner = grams[1][order], rows[1][order]
+    first, last = np.searchsorted(ordered, grams[0], "left"), np.searchsorted(ordered, grams[0], "right")
+    by_gram = np.argsort(first, kind="stable")
+    first, count, own = first[by_gram], (last - first)[by_gram], rows[0][by_gram]
+    ends, low = np.cumsum(count), 0
+    while low < len(own):  # a fragment holds about COUNTED_AT_ONCE shared occurrences
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + COUNTED_AT_ONCE, "right")))
+        n = count[low:high]
+        at = np.repeat(first[low:high] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        total += np.bincount(np.repeat(own[low:high], n) * len(right) + owner[at], minlength=len(total)).astype(np.int32)
+        low = high
+    return total.reshape(len(left), len(right))
 
 
 def _links_in_blocks(percent: int):
@@ -137,6 +136,8 @@ def _links_in_blocks(percent: int):
         sets = [np.frombuffer(g, np.uint64) for g in rows.grams]
         ids, block = rows.set_hash.to_numpy(), rows.block.to_numpy()
         a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        if not len(a) or not len(b):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         left, right = [sets[x] for x in a], [sets[x] for x in b]
         both = partial_overlaps(left, right).astype(np.int64)
         sizes = np.array([len(g) for g in left])[:, None] + np.array([len(g) for g in right])[None, :]
@@ -155,9 +156,12 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = materialize(texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_hash long"), "sets")
-    signed = texts.mapInArrow(_signatures(words, percent), "set_hash long, signatures array<long>")
-    shared = signed.select("set_hash", F.explode("signatures").alias("s")).select(
-        "set_hash", F.expr("min(set_hash) over (partition by s)").alias("hub")).where("set_hash != hub")
+    signed = texts.mapInArrow(_signatures(words, percent), "set_hash long, class int, spare int, signatures array<long>")
+    agreed = signed.select("set_hash", "class", "spare", F.explode("signatures").alias("s")).select(
+        "*", F.expr("min(set_hash) over (partition by s)").alias("low"), F.expr("max(set_hash) over (partition by s)").alias("high"),
+        F.expr("count(*) over (partition by s)").alias("common")).where("low != high").distinct()
+    rare = agreed.withColumn("rank", F.expr("row_number() over (partition by set_hash, class order by common desc, s)")).where("rank > spare")
+    shared = rare.select("set_hash", F.expr("min(set_hash) over (partition by s)").alias("hub")).where("set_hash != hub")
     clusters = materialize(connected_components(shared, "set_hash", "hub"), "clusters")
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("set_hash", "cluster")
     chosen = described.where("set_hash is not null").groupBy("set_hash").agg(
