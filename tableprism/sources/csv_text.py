@@ -14,8 +14,8 @@ Reading rules (those of the profiler's reader):
   byte-order mark is dropped.
 * The first record is the header. A blank name at 0-based position ``i``
   becomes ``Unnamed: i``; the k-th repeat of a name becomes ``name.k``.
-* Short records are padded with nulls. A body that is empty, has an
-  unbalanced quote or has a record longer than its header is rejected whole
+* Short records are padded with nulls. A body that is empty, has a
+  quoted field that never closes or has a record longer than its header is rejected whole
   and quarantined with its reason.
 """
 
@@ -24,13 +24,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A record: quoted runs (which may hold CR/LF), runs of anything but quotes and
-# line ends, or a CR not followed by LF. Possessive quantifiers keep matching
-# linear and the regex stack shallow on long records.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-# A field after its leading comma: a quoted field (doubled quotes inside), or
-# anything up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# A quote opens a quoted part only at the start of a field; what follows the part belongs to the field.
+# Possessive quantifiers keep matching linear and the regex stack shallow on long records.
+_TEXT = r'(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}{_TEXT}|"(?:[^"]++|"")*+\z|(?!"){_TEXT})'
+RECORD_PATTERN = rf'(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+'
+FIELD_PATTERN = rf',({_FIELD})'
 BOM = "﻿"
 
 EMPTY = "empty"
@@ -39,15 +39,18 @@ LONG_RECORD = "record longer than header"
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+    part = F.regexp_extract(field, f"^{_QUOTED}", 0)
+    inner = F.replace(F.substring(part, F.lit(2), F.length(part) - 2), F.lit('""'), F.lit('"'))
+    return F.when(part != "", F.concat(inner, F.substring(field, F.length(part) + 1, F.length(field)))).otherwise(field)
+
+
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def split_fields(record: Column) -> Column:
     """The unquoted field texts of one record, as an array of strings."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(_raw_fields(record), _unquote)
 
 
 def header_names(fields: Column) -> Column:
@@ -71,13 +74,16 @@ def parse_bodies(bodies: DataFrame, id_col: str = "upload_id", key_col: str = "f
     says why it was rejected.
     """
     text = F.regexp_replace(F.col(body_col), "^" + BOM, "")
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0), split_fields)
+    found = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+    tokens = F.transform(found, split_fields)
+    # Only the last field of a body can be left open.
+    last = F.element_at(_raw_fields(F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit(""))), -1)
+    open_quote = last.startswith('"') & (F.regexp_extract(last, f"^{_QUOTED}", 0) == "")
     # The tokens come out of a one-row generator: filters on columns derived
     # from them (such as accepted bodies) are then evaluated on the tokenized
     # arrays instead of being pushed below and re-tokenizing every body.
     stage = bodies.select(F.col(id_col).alias("upload_id"), F.col(key_col).alias("file_key"),
-                          F.inline(F.array(F.struct(tokens.alias("_recs"), (quotes % 2 == 1).alias("_odd")))))
+                          F.inline(F.array(F.struct(tokens.alias("_recs"), open_quote.alias("_odd")))))
     header = F.get(F.col("_recs"), 0)
     width = F.coalesce(F.size(header), F.lit(-1))
     data = F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))

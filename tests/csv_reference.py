@@ -24,9 +24,13 @@ def parse(body: str):
     """``(names, records)`` or ``None`` when the body is rejected."""
     if body.startswith("﻿"):
         body = body[1:]
-    if body.count('"') % 2:
+    try:
+        rows = [r for r in csv.reader(io.StringIO(body, newline="")) if r != []]
+        closed = [r for r in csv.reader(io.StringIO(body + "\n\x01", newline="")) if r != []]
+    except csv.Error:
+        return None
+    if closed[-1:] != [["\x01"]]:  # a last field that is still open takes in what is appended
         return None
-    rows = [r for r in csv.reader(io.StringIO(body, newline=""), strict=False) if r != []]
     if not rows:
         return None
     header, data = rows[0], rows[1:]

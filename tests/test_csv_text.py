@@ -111,3 +111,11 @@ def test_profile_stored_csv_files(spark, scratch):
     assert t.numeric_columns == ["i", "f", "n", "allnull"] and "bt" not in t.categorical_columns
     saved = json.load(open(f"{bucket}/{t.result_key}", encoding="utf-8"))
     assert saved["total_rows"] == 3 and saved["numeric_summary"]["i"]["50%"] == 1.0
+
+
+def test_quotes_inside_fields_are_text(spark):
+    from tableprism.sources.csv_text import parse_bodies
+    bodies = ['a,b\npipe,5" wide\nx,y', 'a,b\n5",1\n6",2', 'a\n"x"y', 'a,b\n"open,1\n2,3', 'a,b\n"p ""q"", r\ns",2']
+    rows = parse_bodies(spark.createDataFrame([(i, "k", b) for i, b in enumerate(bodies)], "upload_id long, file_key string, body string")).collect()
+    got = {r.upload_id: r.data if r.reason is None else r.reason for r in rows}
+    assert got == {0: [["pipe", '5" wide'], ["x", "y"]], 1: [['5"', "1"], ['6"', "2"]], 2: [["xy"]], 3: "unbalanced quote", 4: [['p "q", r\ns', "2"]]}
