@@ -152,9 +152,9 @@ def raw_ingest(spark: SparkSession, tables_dir: str, bucket_root: str | None = N
 
 
 def current_order_rows(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Materialize the current rows as a table partitioned by key and return them.
+    """Store the current rows as a table and return them.
 
-    A rerun rewrites only the keys whose current upload changed.
+    A rerun adds only the rows of uploads that are not stored yet.
     """
     path = f"{(table_root or scratch_path(spark, 'tables')).rstrip('/')}/current_order_rows"
     uploads = read_table(spark, tables_dir, UPLOADS)
@@ -163,7 +163,7 @@ def current_order_rows(spark: SparkSession, tables_dir: str, table_root: str | N
     rows = U.current_rows(uploads, records)
     rows = rows.select(*ROW_COLUMNS)
     raw_zone.upsert_table(spark, rows, cur, path)
-    return spark.read.schema(rows.schema).parquet(path).select(*ROW_COLUMNS)
+    return raw_zone.read_current(spark, path).select(*ROW_COLUMNS)
 
 
 def ingest_current_uploads(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:

@@ -1,15 +1,12 @@
 """The raw zone: landed order files, replaced per key.
 
-Two layouts are written, both with *dynamic* partition overwrite, which
-replaces exactly the partitions present in the written rows and leaves every
-other one alone:
-
 * ``write_csv_files``: CSV text with a header, one dataset per key, field
   text unchanged (no trimming; quotes doubled; commas, quotes and newlines
-  survive by quoting; null is an empty field).
-* ``upsert_table``: the current rows as a Parquet table bucketed by a hash of
-  the key, rebuilt only in the buckets of keys whose current upload changed
-  since the table was last written.
+  survive by quoting; null is an empty field). Dynamic partition overwrite
+  replaces exactly the keys present in the written rows.
+* ``upsert_table``: the rows of each key's current upload as a Parquet table.
+  Every upload's rows are stored once and never rewritten; a small list of
+  the current uploads says which of them count. ``read_current`` joins the two.
 
 A large file is written by many tasks at once (one part file each), so no
 task holds a whole file.
@@ -17,6 +14,7 @@ task holds a whole file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +23,6 @@ from pyspark.sql.utils import AnalysisException
 
 from tableprism.session import materialize
 
-KEY_BUCKETS = 64
-
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -56,49 +52,47 @@ def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str], key: str
      .options(**CSV_WRITE_OPTIONS).partitionBy(key).csv(root))
 
 
-def key_bucket(key: str = "file_key", buckets: int = KEY_BUCKETS):
-    """The bucket of a key: a stable hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _current_list(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """Number and rows (key, version, load) of the newest list of current versions; ``(-1, None)`` without one.
 
-
-def stored_versions(spark: SparkSession, path: str, key: str, version: str) -> DataFrame | None:
-    """Distinct ``(key, version)`` pairs of a table written by ``upsert_table``, or None."""
+    Every list has a row of nulls besides, so that an empty one counts as the newest too.
+    """
     try:
-        return spark.read.parquet(path).select(key, version).distinct()
+        lists = spark.read.parquet(f"{path}/current")
     except AnalysisException:
-        return None
+        return -1, None
+    newest = lists.agg(F.max("list")).first()[0]
+    return newest, lists.where(F.col("list") == newest).drop("list")
 
 
 def upsert_table(spark: SparkSession, rows: DataFrame, current: DataFrame, path: str,
-                 key: str = "file_key", version: str = "upload_id", buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Make the table at ``path`` hold exactly ``rows`` of each key's current version; returns the changed keys.
-
-    The table is partitioned by ``bucket`` (a hash of the key), with rows
-    sorted by key and row order inside its files, so a reader of one key
-    prunes to one bucket and then to row groups. ``current`` holds one
-    ``(key, version)`` row per key. Only buckets holding a key whose version
-    changed are rebuilt: their unchanged rows and the new rows are staged
-    once in the checkpoint folder, then swapped in by dynamic partition
-    overwrite, which leaves every other bucket untouched.
+                 key: str = "file_key", version: str = "upload_id") -> DataFrame:
+    """Make the table at ``path`` hold exactly ``rows`` of each key's current version; returns what was added.
+
+    ``current`` holds one ``(key, version)`` row per key. Only the rows of current versions that are
+    not stored yet are written, to a folder of their own (``rows/load=...``), sorted by key and row
+    order. Then a new list of current versions is written, which makes them visible at once: a run
+    that fails before leaves the table as it was. A key whose current version has no rows is not in the
+    list, so its earlier rows no longer count. The result has one ``(key, version, load)`` row per added version.
     """
-    stored = stored_versions(spark, path, key, version)
+    number, known = _current_list(spark, path)
     cur = current.select(key, version)
-    # a key changes when its current version has rows not stored yet, or when
-    # its stored rows belong to a version that is no longer current
-    changed = cur.join(rows.select(version).distinct(), version, "left_semi")
-    if stored is not None:
-        changed = changed.join(stored, [key, version], "left_anti")
-        stale = stored.join(cur, [key, version], "left_anti").select(key).join(cur, key)
-        changed = changed.unionByName(stale).dropDuplicates([key])
-    changed = materialize(changed.withColumn("bucket", key_bucket(key, buckets)), "changed")
-    fresh = rows.join(changed.select(version), version, "left_semi").withColumn("bucket", key_bucket(key, buckets))
-    if stored is not None:
-        touched = changed.select("bucket").distinct()
-        kept = (spark.read.parquet(path).join(touched, "bucket", "left_semi")
-                .join(changed.select(key), key, "left_anti"))
-        fresh = materialize(fresh.unionByName(kept.select(*fresh.columns)), "buckets")
-    order = ["bucket", key, "row_no"] if "row_no" in rows.columns else ["bucket", key]
-    out = fresh.repartitionByRange(*order).sortWithinPartitions(*order)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return changed
+    added = cur.join(rows.select(version).distinct(), version, "left_semi").select(key, version)
+    if known is not None:
+        added = added.join(known, [key, version], "left_anti")
+    load = f"run-{uuid.uuid4().hex}"
+    added = materialize(added.withColumn("load", F.lit(load)), "added")
+    if known is None or not added.isEmpty():
+        order = [key, "row_no"] if "row_no" in rows.columns else [key]
+        fresh = rows.join(added.select(version), version, "left_semi").select(*rows.columns)
+        fresh.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{path}/rows/load={load}")
+    listed = added if known is None else added.unionByName(known.join(cur, [key, version], "left_semi"))
+    mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in listed.schema])
+    listed.unionByName(mark).write.mode("append").parquet(f"{path}/current/list={number + 1}")
+    return added
+
+
+def read_current(spark: SparkSession, path: str, version: str = "upload_id") -> DataFrame:
+    """The rows of the current versions in a table written by ``upsert_table``."""
+    _, listed = _current_list(spark, path)
+    return spark.read.parquet(f"{path}/rows").join(listed.select(version, "load"), [version, "load"], "left_semi").drop("load")

@@ -2,7 +2,9 @@
 
 Reading: a stored report is one JSON object. ``parse_reports`` types it with
 ``from_json`` (maps keep the stored member order) and sets aside bodies that
-are empty, truncated or not an object, so one bad file never fails a run.
+are empty, truncated or not one object, so one bad file never fails a run.
+A member of an unexpected type reads as null and the report stays. A body that
+repeats a member name within an object is ambiguous and counts as malformed.
 
 Writing: each report is serialized by Spark (``to_json``) and written by the
 task that holds it as one indented JSON object at ``<root>/<result_key>``.
@@ -13,7 +15,7 @@ the earlier report whole and never leaves a partial one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_SCHEMA = (
@@ -26,36 +28,26 @@ REPORT_FIELDS = ("status", "file", "total_rows", "total_columns", "columns", "nu
                  "categorical_columns", "numeric_summary", "correlation", "categorical_summary")
 
 
-_CORRUPT = "_corrupt_record"
+def _readable(body: Column) -> Column:
+    """Whether a text is exactly one JSON object; never null.
 
-
-def _typed(files: DataFrame, key: str, body: str) -> DataFrame:
-    """``key, body, _r``: each body parsed against the report schema, malformed ones flagged."""
-    parsed = F.from_json(F.col(body), REPORT_SCHEMA + f", {_CORRUPT} string",
-                         {"columnNameOfCorruptRecord": _CORRUPT})
-    return files.select(F.col(key).alias("key"), F.col(body).alias("body"), parsed.alias("_r"))
-
-
-def _readable(body, r):
-    # A readable report parses as an object without a corrupt record; the
-    # brace test also rejects text trailing after a complete object.
-    text = F.trim(body)
-    return r.isNotNull() & r[_CORRUPT].isNull() & text.startswith("{") & text.endswith("}")
+    The parser ignores text after a complete value. Inside a list and inside an object such text
+    breaks the one or the other, so a body that parses in both is one whole value.
+    """
+    listed, member = (F.try_parse_json(F.concat(F.lit(a), body, F.lit(b))) for a, b in (("[", "]"), ('{"x":', "}")))
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & listed.isNotNull() & member.isNotNull(), F.lit(False))
 
 
 def parse_reports(files: DataFrame, key: str = "key", body: str = "body") -> DataFrame:
     """Typed report rows (``key`` then the report fields) for the readable bodies."""
-    t = _typed(files, key, body)
-    ok = t.where(_readable(F.col("body"), F.col("_r")))
-    return ok.select("key", *[F.col(f"_r.{f}").alias(f) for f in REPORT_FIELDS])
+    typed = files.where(_readable(F.col(body))).select(F.col(key).alias("key"), F.from_json(body, REPORT_SCHEMA).alias("_r"))
+    return typed.select("key", *[F.col(f"_r.{f}").alias(f) for f in REPORT_FIELDS])
 
 
 def rejected_reports(files: DataFrame, key: str = "key", body: str = "body") -> DataFrame:
     """The quarantined bodies: ``key, reason`` ('empty' or 'malformed')."""
-    t = _typed(files, key, body)
-    bad = t.where(~F.coalesce(_readable(F.col("body"), F.col("_r")), F.lit(False)))
-    reason = F.when(F.coalesce(F.length(F.trim(F.col("body"))), F.lit(0)) == 0, "empty").otherwise("malformed")
-    return bad.select("key", reason.alias("reason"))
+    blank = ~F.coalesce(F.col(body).rlike(r"[^ \t\r\n]"), F.lit(False))
+    return files.where(~_readable(F.col(body))).select(F.col(key).alias("key"), F.when(blank, "empty").otherwise("malformed").alias("reason"))
 
 
 def report_json(reports: DataFrame) -> DataFrame:

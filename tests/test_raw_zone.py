@@ -1,4 +1,4 @@
-"""The raw zone: bucketed upserts rebuild only what changed; CSV landing keeps text unchanged."""
+"""The raw zone: upserts store only what is new; CSV landing keeps text unchanged."""
 
 import glob
 import os
@@ -13,10 +13,10 @@ from tableprism.sources.tables import ORDER_COLUMNS, read_table
 
 
 def _mtimes(path):
-    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/bucket=*/*.parquet")}
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rows/load=*/*.parquet")}
 
 
-def test_upsert_rebuilds_only_changed_buckets(spark, data_dir, scratch):
+def test_upsert_stores_only_new_uploads(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.01"
     uploads, records = read_table(spark, tables, "uploads"), read_table(spark, tables, "order_records")
     cols = ("upload_id", "file_key", "row_no", *ORDER_COLUMNS)
@@ -26,16 +26,32 @@ def test_upsert_rebuilds_only_changed_buckets(spark, data_dir, scratch):
     early = uploads.where(F.col("upload_id") != newest)
     raw_zone.upsert_table(spark, U.current_rows(early, records).select(*cols), U.current_uploads(early), path)
     before = _mtimes(path)
-    changed = raw_zone.upsert_table(spark, U.current_rows(uploads, records).select(*cols),
-                                    U.current_uploads(uploads), path)
-    assert changed.count() == 1
+    added = raw_zone.upsert_table(spark, U.current_rows(uploads, records).select(*cols), U.current_uploads(uploads), path)
+    assert [r.upload_id for r in added.collect()] == [newest]
     after = _mtimes(path)
-    bucket = changed.collect()[0]["bucket"]
-    untouched = [f for f in before if f"/bucket={bucket}/" not in f]
-    assert untouched and all(after.get(f) == before[f] for f in untouched)
-    got = spark.read.parquet(path).select(*cols).collect()
+    assert before and all(after.get(f) == t for f, t in before.items())
+    new = spark.read.parquet(*(after.keys() - before.keys()))
+    assert {r.upload_id for r in new.select("upload_id").distinct().collect()} == {newest}
+    got = raw_zone.read_current(spark, path).select(*cols).collect()
     want = U.current_rows(uploads, records).select(*cols).collect()
     assert not diff_rows(got, want)
+    raw_zone.upsert_table(spark, U.current_rows(uploads, records).select(*cols), U.current_uploads(uploads), path)
+    assert _mtimes(path) == after
+
+
+def test_upload_without_rows_removes_earlier_rows(spark, scratch):
+    path = f"{scratch}/upsert/emptied"
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "upload_id long, file_key string, row_no long")
+
+    def state(current):
+        raw_zone.upsert_table(spark, rows.where(F.col("upload_id").isin([v for _, v in current])),
+                              spark.createDataFrame(current, "file_key string, upload_id long"), path)
+        return sorted(tuple(r) for r in raw_zone.read_current(spark, path).select("file_key", "upload_id").collect())
+
+    assert state([("a", 1), ("b", 2)]) == [("a", 1), ("b", 2)]
+    assert state([("a", 3), ("b", 2)]) == [("b", 2)]
+    assert state([("a", 3), ("b", 4)]) == []
+    assert state([("a", 1), ("b", 4)]) == [("a", 1)]
 
 
 def test_landed_csv_reads_back(spark, data_dir, scratch):
