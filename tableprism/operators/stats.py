@@ -11,12 +11,11 @@ Two shapes of input are supported:
   file.
 
 Exact quartiles cannot be a plain aggregate at scale: Spark's ``percentile``
-keeps every distinct value of a group in one task. ``exact_quantiles`` counts
-distinct values first; groups with a bounded number of them use
-``percentile`` weighted by the counts, and larger groups are sorted globally
-with a range partitioning (which splits a hot group across many tasks),
-whose per-partition counts become rank offsets for picking the values around
-each requested rank.
+keeps every distinct value of a group in one task. ``exact_quantiles`` brackets
+each quantile approximately first, and ranks only the values inside the
+brackets. These are sorted globally with a range partitioning (which splits a
+hot group across many tasks), whose per-partition counts become rank offsets
+for picking the values around each requested rank.
 """
 
 from __future__ import annotations
@@ -156,43 +155,51 @@ def describe_cells(cells: DataFrame, keys: Sequence[str], value: str = "x") -> D
         null_if_not_finite(F.max(x)).alias("max"))
 
 
-SMALL_GROUP = 200_000
+BRACKET_ACCURACY = 10_000
 
 
 def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
-                    probs: Sequence[float] = QUARTILES, names: Sequence[str] = QUARTILE_NAMES,
-                    small_group: int = SMALL_GROUP) -> DataFrame:
+                    probs: Sequence[float] = QUARTILES, names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per ``keys``.
 
     With the n non-null values of a group sorted and indexed from 0, the
     quantile p is ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])``
     with ``h = (n-1)p``. Non-finite results are null. Groups without values
-    produce no row. ``keys`` must be non-null.
-
-    Each distinct value is counted once per group (partial aggregation) and
-    the counts are stored. A group with at most ``small_group`` distinct
-    values is answered by Spark's exact ``percentile`` weighted by the counts,
-    whose per-group state is bounded by that number. Larger groups, which
-    would not fit one task, go through ``_ranked_quantiles``; that path only
-    runs when such groups exist (the driver receives one count).
+    produce no row. ``keys`` must be non-null and ``probs`` ascending.
+
+    A first pass brackets each quantile with ``percentile_approx``. Only the
+    distinct values inside the brackets are then ranked; those between two
+    brackets are merely counted (see ``_near_targets``).
     """
     keys = list(keys)
-    v = F.col(value)
-    distinct = materialize(cells.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")),
-                           "distinct-values")
-    big = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nd")).where(F.col("_nd") > small_group).select(*keys)
-    n_big = big.count()
-    small = distinct.join(big, keys, "left_anti") if n_big else distinct
-    q = small.groupBy(*keys).agg(F.percentile(v, list(probs), F.col("_cnt")).alias("_q"))
-    out = q.select(*keys, *[null_if_not_finite(F.col("_q")[i]).alias(n) for i, n in enumerate(names)])
-    if n_big:
-        out = out.unionByName(_ranked_quantiles(distinct.join(big, keys, "left_semi"), keys, value, probs, names))
-    return out
+    near = materialize(_near_targets(cells.where(F.col(value).isNotNull()), keys, value, probs), "near-quantiles")
+    return _ranked_quantiles(near, keys, value, probs, names)
+
+
+def _near_targets(cells: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """``keys, value, _cnt, _gap``: distinct values near the quantiles, and two rows for each gap between them.
+
+    A gap keeps its least value once and its greatest for all the others, since a target rank may be next
+    to a bracket. ``_gap`` marks the latter row where it stands for values other than its own.
+    """
+    v, margin, k = F.col(value), 3.0 / BRACKET_ACCURACY, len(probs)
+    ends = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    bounds = cells.groupBy(*keys).agg(F.percentile_approx(v, ends, BRACKET_ACCURACY).alias("_b"))
+    inside, passed = F.lit(False), F.lit(0)
+    for i in range(k):
+        inside = inside | v.between(F.col("_b")[i], F.col("_b")[k + i])
+        passed = passed + (v > F.col("_b")[k + i]).cast("int")
+    counted = cells.join(bounds, keys).select(*keys, value, passed.alias("_passed"), F.when(inside, v).alias("_own")).groupBy(
+        *keys, "_passed", "_own").agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_least"), F.max(value).alias("_most"))
+    one = F.struct(F.col("_least").alias(value), F.when(F.col("_own").isNull(), 1).otherwise(F.col("_n")).cast("bigint").alias("_cnt"),
+                   F.lit(False).alias("_gap"))
+    others = F.struct(F.col("_most").alias(value), (F.col("_n") - 1).alias("_cnt"), (F.col("_least") != F.col("_most")).alias("_gap"))
+    return counted.select(*keys, F.inline(F.when(F.col("_own").isNull() & (F.col("_n") > 1), F.array(one, others)).otherwise(F.array(one))))
 
 
 def _ranked_quantiles(distinct: DataFrame, keys: list[str], value: str, probs: Sequence[float],
                       names: Sequence[str]) -> DataFrame:
-    """Exact quantiles of groups too large for one task, from ``keys, value, _cnt`` rows.
+    """Exact quantiles from ``keys, value, _cnt, _gap`` rows, whatever the size of a group.
 
     Plan: (1) range-partition the distinct values by (keys, value), so a hot
     group spreads over many partitions, and store them with their partition
@@ -231,10 +238,14 @@ def _ranked_quantiles(distinct: DataFrame, keys: list[str], value: str, probs: S
     for i in range(len(probs)):
         for r in (f"_lo{i}", f"_hi{i}"):
             any_hit = holds(r) if any_hit is None else (any_hit | holds(r))
+    def at(rank_col: str) -> Column:
+        missed = F.col("_gap") & (F.col(rank_col) < F.col("_end") - 1)
+        return F.when(holds(rank_col) & missed, F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")).when(holds(rank_col), v)
+
     aggs = [F.first("_n").alias("_n")]
     for i in range(len(probs)):
-        aggs += [F.max(F.when(holds(f"_lo{i}"), v)).alias(f"_vlo{i}"),
-                 F.max(F.when(holds(f"_hi{i}"), v)).alias(f"_vhi{i}"),
+        aggs += [F.max(at(f"_lo{i}")).alias(f"_vlo{i}"),
+                 F.max(at(f"_hi{i}")).alias(f"_vhi{i}"),
                  F.first(f"_h{i}").alias(f"_h{i}")]
     picked = ranked.where(any_hit).groupBy(*keys).agg(*aggs)
     outs = []

@@ -100,13 +100,23 @@ def test_approximate_quartiles_meet_the_rank_bound(spark, sf001, odd, folder):
             assert lo - slack <= p * n <= hi + slack, (col, name, v, lo, hi, p * n)
 
 
-def test_large_group_path_gives_the_same_quartiles(spark):
-    rows = [(g, float((i * 7919) % 1009) if i % 13 else float("inf") if g == "a" else None)
-            for g in ("a", "b", "c") for i in range(3000 if g == "a" else 50)]
-    cells = spark.createDataFrame(rows, "g string, x double").repartition(6)
-    small = {r.g: r for r in S.exact_quantiles(cells, ["g"]).collect()}
-    big = {r.g: r for r in S.exact_quantiles(cells, ["g"], small_group=10).collect()}
-    assert small.keys() == big.keys() == {"a", "b", "c"}
-    for g in small:
-        for q in S.QUARTILE_NAMES:
-            assert small[g][q] == pytest.approx(big[g][q])
+def test_exact_quartiles_of_groups_of_every_size(spark):
+    groups = {f"n{n}": [float((i * 7919) % 101) for i in range(n)] for n in [*range(1, 14), 102, 1003]}
+    groups["ties"] = [1.0] * 500 + [2.0] * 500 + [float("-inf")] * 7
+    groups["infinite"] = [float(i) if i % 3 else float("inf") for i in range(300)]
+    cells = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in [*vs, None]], "g string, x double").repartition(6)
+    large = spark.range(300_001).select(F.lit("large").alias("g"), F.pmod(F.xxhash64("id"), F.lit(10**12)).cast("double").alias("x"))
+    groups["large"] = [r.x for r in large.collect()]
+    cells = cells.unionByName(large)
+    got = {r.g: r for r in S.exact_quantiles(cells, ["g"]).collect()}
+    assert got.keys() == groups.keys()
+    for g, vs in groups.items():
+        ordered = sorted(vs)
+        for p, name in zip(S.QUARTILES, S.QUARTILE_NAMES):
+            h = (len(vs) - 1) * p
+            lo, hi = ordered[math.floor(h)], ordered[math.ceil(h)]
+            want = lo if lo == hi else lo + (h - math.floor(h)) * (hi - lo)
+            assert got[g][name] == (pytest.approx(want, rel=1e-12) if math.isfinite(want) else None), (g, name)
+    near = S._near_targets(large, ["g"], "x", S.QUARTILES)
+    assert near.count() < 3_000 and near.agg(F.sum("_cnt")).first()[0] == 300_001
+
