@@ -121,7 +121,11 @@ def correlations(recs: DataFrame, types: DataFrame) -> DataFrame:
         "upload_id", F.col("p.a.column_pos").alias("pos_a"), F.col("p.b.column_pos").alias("pos_b"),
         F.col("p.a.column_name").alias("column_a"), F.col("p.b.column_name").alias("column_b"),
         value(F.col("p.a.column_pos")).alias("xa"), value(F.col("p.b.column_pos")).alias("xb"))
-    xa, xb = F.col("xa"), F.col("xb")
+    # co-moments of large values are exact only near zero, so each column is shifted by its least value
+    least = emitted.where("pos_a = pos_b and xa is not null").groupBy("upload_id", "pos_a").agg(F.min("xa").alias("m")).groupBy(
+        "upload_id").agg(F.map_from_entries(F.collect_list(F.struct("pos_a", "m"))).alias("_least"))
+    emitted = emitted.join(least, "upload_id", "left")
+    xa, xb = (F.col(x) - F.col("_least")[F.col(pos)] for x, pos in (("xa", "pos_a"), ("xb", "pos_b")))
     upper = emitted.groupBy("upload_id", "pos_a", "pos_b", "column_a", "column_b").agg(
         pearson_from_moments(F.regr_sxy(xa, xb), F.regr_sxx(xa, xb), F.regr_syy(xa, xb)).alias("corr"))
     lower = upper.where(F.col("pos_a") != F.col("pos_b")).select(

@@ -123,9 +123,11 @@ def profile_reports(df: DataFrame, group_by: Sequence[str], file_col: str, colum
     if file_col not in keys or file_col == "file":
         raise ValueError("file_col must be one of the grouping keys and not be called 'file'")
     aggs = [F.count(F.lit(1)).alias("total_rows"), *S.moment_aggs(sub, names_num)]
+    rows = sub
     if len(names_num) >= 2:
-        aggs += S.pair_aggs(sub, names_num, S.column_shifts(sub, names_num))
-    wide = materialize(sub.groupBy(*keys).agg(*aggs), "profile").select(
+        rows, shifts = S.with_shifts(sub, names_num, keys)
+        aggs += S.pair_aggs(names_num, shifts)
+    wide = materialize(rows.groupBy(*keys).agg(*aggs), "profile").select(
         "*", F.col(file_col).alias("_file"), F.lit(len(cols)).cast("bigint").alias("_total_columns"),
         F.array(*[F.lit(c) for c in cols]).cast("array<string>").alias("_columns"),
         F.array(*[F.lit(c) for c in names_num]).cast("array<string>").alias("_numeric_columns"),

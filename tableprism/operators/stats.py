@@ -259,26 +259,28 @@ def _ranked_quantiles(distinct: DataFrame, keys: list[str], value: str, probs: S
 # correlations
 # ---------------------------------------------------------------------------
 
-def column_shifts(df: DataFrame, names: Sequence[str]) -> list[float]:
-    """The least finite value of each column (0 when it has none), one small row read by the driver.
+def with_shifts(df: DataFrame, names: Sequence[str], group_by: Sequence[str] = ()) -> tuple[DataFrame, list[Column]]:
+    """``df`` ready for ``pair_aggs``, and the least finite value of each column in the row's own group (0 without one).
 
     Pearson's r does not change when a column is shifted by a constant, and
     co-moments of values near 1e12 with a spread of a few hundred lose about
     five digits in double arithmetic; shifting by the minimum keeps them exact.
+    Every group has shifts of its own, so its result does not depend on other groups.
     """
-    if not names:
-        return []
-    row = df.agg(*[F.min(finite_or_null(_q(n).cast("double"))).alias(f"_m{i}") for i, n in enumerate(names)]).first()
-    return [float(v) if v is not None else 0.0 for v in row]
+    least = F.array(*[F.coalesce(F.min(finite_or_null(_q(n).cast("double"))), F.lit(0.0)) for n in names]).alias("_least")
+    if not group_by:
+        return df, [F.lit(v) for v in df.agg(least).first()[0]]
+    per_group = df.groupBy(*[_q(k).alias(f"_key{i}") for i, k in enumerate(group_by)]).agg(least)
+    same = [_q(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(group_by)]
+    return df.join(per_group, same).drop(*[f"_key{i}" for i in range(len(group_by))]), [F.col("_least")[i] for i in range(len(names))]
 
 
-def pair_aggs(df: DataFrame, names: Sequence[str], shifts: Sequence[float] | None = None) -> list[Column]:
+def pair_aggs(names: Sequence[str], shifts: Sequence[Column]) -> list[Column]:
     """One Pearson aggregate per unordered pair of ``names`` (diagonal included), over finite pairs.
 
-    ``shifts`` (see ``column_shifts``) are subtracted first for accuracy; the result does not depend on them.
+    ``shifts`` (see ``with_shifts``) are subtracted first for accuracy; the result does not depend on them.
     """
-    shifts = list(shifts) if shifts is not None else [0.0] * len(names)
-    fin = [finite_or_null(_q(n).cast("double")) - F.lit(sh) for n, sh in zip(names, shifts)]
+    fin = [finite_or_null(_q(n).cast("double")) - sh for n, sh in zip(names, shifts)]
     return [pearson(fin[i], fin[j]).alias(f"_r{i}_{j}") for i in range(len(names)) for j in range(i, len(names))]
 
 
@@ -305,7 +307,8 @@ def correlation_matrix(df: DataFrame, group_by: Sequence[str] = (), columns: Seq
     names = list(columns) if columns is not None else [f.name for f in numeric_fields(df)]
     if not names:
         raise ValueError("correlation needs at least one numeric column")
-    aggs = pair_aggs(df, names, column_shifts(df, names))
+    df, shifts = with_shifts(df, names, group_by)
+    aggs = pair_aggs(names, shifts)
     grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
     return grouped.select(*group_by, pair_rows(names))
 

@@ -120,3 +120,14 @@ def test_exact_quartiles_of_groups_of_every_size(spark):
     near = S._near_targets(large, ["g"], "x", S.QUARTILES)
     assert near.count() < 3_000 and near.agg(F.sum("_cnt")).first()[0] == 300_001
 
+
+def test_correlation_of_a_file_does_not_depend_on_other_files(spark):
+    big = [("big", 1.1e12 + i, float((i * 37) % 101)) for i in range(400)]
+    small = [("small", float(i), float(i % 7)) for i in range(50)]
+    xs, ys = ([r[k] - big[0][k] for r in big] for k in (1, 2))
+    mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+    want = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / math.sqrt(sum((x - mx) ** 2 for x in xs) * sum((y - my) ** 2 for y in ys))
+    for rows in (big, big + small):
+        df = spark.createDataFrame(rows, "f string, x double, y double")
+        got = S.correlation_matrix(df, ["f"], ["x", "y"]).where("f = 'big' and column_a = 'x' and column_b = 'y'").first().corr
+        assert got == pytest.approx(want, abs=1e-12)
