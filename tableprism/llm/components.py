@@ -21,26 +21,22 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     a, b = F.col(left), F.col(right)
     edges = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
     edges = materialize(edges, "links")
-    before = _fingerprint(edges)
-    while before[0]:
+    while not _are_stars(edges):
         edges = materialize(_to_smaller(_to_larger(edges)), "links")
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Row count and an order-free hash of the edge set: two small numbers."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and none if it has a larger one."""
+    ends = edges.select("u", F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("u").agg(F.sum("smaller").alias("n"), F.max("larger").alias("larger")).where("n + larger > 1").isEmpty()
 
 
 def _to_larger(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest id around that node."""
     both = edges.union(edges.select("v", "u"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _to_smaller(edges: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     left = rooted.join(split, "key")
     right = left.select("key", F.col("id").alias("b"), F.col("simhash").alias("s"), F.col("root").alias("other"))
     rest = left.join(right, "key").where((F.col("id") < F.col("b")) & (F.col("root") != F.col("other")) & near).select(F.col("id").alias("a"), "b").distinct()
-    return connected_components(first.unionByName(_verified(rest, texts)), "a", "b")
+    return connected_components(roots.toDF("a", "b").unionByName(_verified(rest, texts)), "a", "b")
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
