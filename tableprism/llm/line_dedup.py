@@ -2,7 +2,8 @@
 
 Lines are normalised to their lower-cased words. Their 64-bit SimHashes are joined on blocks: with
 ``blocks`` of them, two hashes that differ in at most ``DIFFER`` bits agree on all but ``DIFFER`` blocks, so
-every choice of that many blocks is a join key. The edit similarity of the normalised lines decides.
+every choice of that many blocks is a join key. Many hashes that differ in a few bits more meet as well;
+up to ``NEAR`` bits, the edit similarity of the normalised lines decides.
 One occurrence of each connected group stays, the first by document id and position.
 """
 
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tableprism.llm.components import connected_components
 from tableprism.llm.joins import likely_partners
-from tableprism.llm.shingles import sequence_hashes, text_slices, word_hashes
+from tableprism.llm.shingles import mix, sequence_hashes, text_slices, word_hashes
 from tableprism.session import materialize
 
 DIFFER = 3
+NEAR = 8
 LEAST_SIMILARITY = 0.8
 LEAST_WORDS = 2  # shorter lines stay: they are equal by chance
 BITS_AT_ONCE = 200_000
@@ -30,6 +32,13 @@ LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 LINES = pa.schema([("doc", pa.int64()), ("h", pa.int64()), ("line", pa.int32()), ("id", pa.int64()), ("simhash", pa.int64())])
 
 
+def distinct_words(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's words once, so that common words don't outvote the telling ones; the same form as the arguments."""
+    line = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
+    kept = np.sort(np.unique(mix(words ^ mix(line + np.uint64(1))), return_index=True)[1])
+    return words[kept], np.searchsorted(kept, first)
+
+
 def simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Bitwise majority over the word hashes of each line that has words."""
     out, rows = np.zeros(len(first) - 1, np.uint64), np.flatnonzero(first[1:] > first[:-1])
@@ -54,7 +63,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, first = word_hashes(data, np.r_[starts, len(data)], LETTERS)
             # A text's first line is number 0; rows without text have no line.
             number = np.arange(len(starts)) - np.searchsorted(starts, offsets[owner])
-            whole, rough = sequence_hashes(words, first), simhashes(words, first)
+            whole, rough = sequence_hashes(words, first), simhashes(*distinct_words(words, first))
             told = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
             yield pa.RecordBatch.from_arrays([pa.array(docs[row + owner[told]]), pa.array(hashes[row + owner[told]]), pa.array(number[told].astype(np.int32)),
                                               pa.array(whole[told].view(np.int64)), pa.array(rough[told].view(np.int64))], schema=LINES)
@@ -76,7 +85,18 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     longest = F.greatest(F.length("x"), F.length("y"))
     most = F.floor(longest * (1 - LEAST_SIMILARITY) + 1e-9).cast("int")
-    return both.where(F.abs(F.length("x") - F.length("y")) <= most).where(F.levenshtein("x", "y") <= most).select("a", "b")
+    return both.where(F.abs(F.length("x") - F.length("y")) <= most).where(F.call_function("levenshtein", "x", "y", most) >= 0).select("a", "b")
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (id, line) from (text, line numbers, ids)."""
+    for batch in batches:
+        ids, lines = [], []
+        for text, numbers, own in zip(*batch.columns):
+            parts = text.as_py().split("\n")
+            ids += own.as_py()
+            lines += [parts[n] for n in numbers.as_py()]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lines, pa.string())], names=["id", "line"])
 
 
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -86,9 +106,9 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     shared = materialize(keyed.select("*", F.expr("min(id) over (partition by key)").alias("hub"), F.expr("max(id) over (partition by key)").alias("other")).where(
         "hub != other"), "blocks")
     needed = distinct.join(shared.select("id").distinct(), "id").groupBy("at.doc", "at.h").agg(F.collect_list(F.struct("at.line", "id")).alias("wanted"))
-    texts = materialize(likely_partners(docs, needed, "doc").join(needed, ["doc", "h"]).select(F.explode("wanted").alias("w"), F.split("text", "\n", -1).alias("all")).select(
-        "w.id", F.trim(F.regexp_replace(F.lower(F.get("all", F.col("w.line"))), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")).alias("text")), "line-texts")
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("s"))) <= DIFFER
+    texts = materialize(likely_partners(docs, needed, "doc").join(needed, ["doc", "h"]).select("text", "wanted.line", "wanted.id").mapInArrow(
+        _wanted_lines, "id long, line string").select("id", F.trim(F.regexp_replace(F.lower("line"), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")).alias("text")).distinct(), "line-texts")
+    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("s"))) <= NEAR
     hubs = shared.join(distinct.select(F.col("id").alias("hub"), F.col("simhash").alias("s")), "hub").where((F.col("id") != F.col("hub")) & near)
     first = materialize(_verified(hubs.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), texts), "links")
     # What the hubs left apart is compared pair by pair; blocks that are one component by now drop out.
