@@ -85,7 +85,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     longest = F.greatest(F.length("x"), F.length("y"))
     most = F.floor(longest * (1 - LEAST_SIMILARITY) + 1e-9).cast("int")
-    return both.where(F.abs(F.length("x") - F.length("y")) <= most).where(F.call_function("levenshtein", "x", "y", most) >= 0).select("a", "b")
+    few = (most / 8).cast("int")  # most near lines differ little, which is much quicker to tell
+    similar = F.when(F.call_function("levenshtein", "x", "y", few) >= 0, True).otherwise(F.call_function("levenshtein", "x", "y", most) >= 0)
+    return both.where(F.abs(F.length("x") - F.length("y")) <= most).where(similar).select("a", "b")
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +105,10 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``(node, component)`` of the distinct lines that are linked to a smaller one, by line hash."""
     distinct = materialize(lines.groupBy("id").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "h", "line")).alias("at")), "distinct")
     keyed = distinct.select("id", "simhash", F.explode(block_keys(F.col("simhash"), distinct.count())).alias("key"))
-    shared = materialize(keyed.select("*", F.expr("min(id) over (partition by key)").alias("hub"), F.expr("max(id) over (partition by key)").alias("other")).where(
-        "hub != other"), "blocks")
+    # Two lines alone in a block and far apart met by chance; larger blocks are compared below.
+    met = keyed.select("*", *(F.expr(f"{f} over (partition by key)").alias(c) for f, c in (
+        ("min(id)", "hub"), ("count(*)", "n"), ("min(simhash)", "low"), ("max(simhash)", "high"))))
+    shared = materialize(met.where(f"n > 2 or (n = 2 and bit_count(low ^ high) <= {NEAR})").drop("n", "low", "high"), "blocks")
     needed = distinct.join(shared.select("id").distinct(), "id").groupBy("at.doc", "at.h").agg(F.collect_list(F.struct("at.line", "id")).alias("wanted"))
     texts = materialize(likely_partners(docs, needed, "doc").join(needed, ["doc", "h"]).select("text", "wanted.line", "wanted.id").mapInArrow(
         _wanted_lines, "id long, line string").select("id", F.trim(F.regexp_replace(F.lower("line"), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")).alias("text")).distinct(), "line-texts")
