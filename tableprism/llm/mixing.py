@@ -2,20 +2,25 @@
 
 Every document has an expected number of copies. Its whole part is certain. The fraction is the
 probability ``p`` of one more copy, drawn by Pareto order sampling: documents of a source are ranked
-by ``(u / (1 - u)) / (p / (1 - p))`` for a random ``u`` of their own, and the first ones are taken
-while they fit the source's target. The first one that does not fit leaves a gap smaller than itself;
-those of the next ``CLOSING`` short enough documents that fit close it. The rank's cut is found from sums over a fixed grid of rank values, so no task ranks a whole source.
+by ``(u / (1 - u)) / (p / (1 - p))`` for a random ``u`` of their own, and each in turn is taken if it
+fits what is left of the source's target. One too long is passed over for good, as what is left only
+shrinks. Sums over a fixed grid of rank values tell how far all documents fit, so only a short stretch
+from there on is gone through one by one; this repeats until no document fits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprism.session import materialize
 
-GRID = 4096
-CLOSING = 100
+GRID = 256  # cells per unit of the rank's logarithm, so that none holds more than about a thousandth of a source
+AT_ONCE = 1000  # documents of a source gone through one by one before sums are taken again
+LEAST_P = 1e-12  # stands for 0, so that documents with a whole number of expected copies come last
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -45,12 +50,54 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
         "source", "source_size", F.least(most * F.col("source_size").cast("double"), F.col("level") * F.col("w")).alias("target"))
 
 
+def _fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (row, source, size) that fit, one after the other, what is left of their source; (row, source, size, left) come in order."""
+    current, left = object(), 0
+    for batch in batches:
+        fits = []
+        for source, size, start in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+            if source != current:
+                current, left = source, start
+            fits.append(size <= left)
+            left -= size * fits[-1]
+        yield batch.select([0, 1, 2]).filter(pa.array(fits, pa.bool_()))
+
+
+def _fill(spare: DataFrame, gaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take documents in the order of ``odds`` while they fit the ``gap`` of their source, until none fits.
+
+    ``spare`` has ``(row, source, size, odds, cell)``, ``gaps`` has ``(s, gap)``. Returns the ranges ``(s, after, cut, gap)``,
+    where all documents of at most ``gap`` words in cells between ``after`` and ``cut`` are taken, and the ``(row, source, size)`` taken one by one.
+    """
+    upward, own = Window.partitionBy("s").orderBy("cell"), Window.partitionBy("s")
+    gaps, ranges, singles = gaps.withColumn("after", F.lit(-(1 << 31)).cast("long")), None, None
+    while True:
+        cells = spare.join(gaps, F.expr("source <=> s")).where("size <= gap and cell > after").groupBy("s", "after", "gap", "cell").agg(
+            F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
+        sums = cells.withColumn("words", F.sum("words").over(upward)).withColumn("n", F.sum("n").over(upward)).withColumn("fits", F.expr("words <= gap")).withColumn(
+            "before", F.coalesce(F.max(F.when(F.col("fits"), F.col("n"))).over(own), F.lit(0)))
+        plan = materialize(sums.groupBy("s", "after", "gap").agg(
+            F.coalesce(F.min(F.when(~F.col("fits"), F.col("cell"))), F.max("cell") + 1).alias("cut"),
+            F.max(F.when(F.col("n") <= F.col("before") + AT_ONCE, F.col("cell"))).alias("last"),
+            (F.col("gap") - F.coalesce(F.max(F.when(F.col("fits"), F.col("words"))), F.lit(0))).alias("left")).withColumn("last", F.greatest("cut", "last")), "cuts")
+        ranges = plan if ranges is None else ranges.union(plan)
+        if plan.isEmpty():
+            return ranges, plan.select(F.lit(0).cast("long").alias("row"), F.col("s").alias("source"), F.col("gap").alias("size")) if singles is None else singles
+        stretch = spare.join(plan, F.expr("source <=> s")).where("cell between cut and last and size <= left").repartition("source").sortWithinPartitions(
+            "source", "odds", "row").select("row", "source", "size", "left")
+        one_by_one = materialize(stretch.mapInArrow(_fitting, spare.select("row", "source", "size").schema), "fitting")
+        singles = one_by_one if singles is None else singles.union(one_by_one)
+        used = one_by_one.groupBy("source").agg(F.sum("size").alias("used"))
+        gaps = plan.join(used, F.expr("source <=> s"), "left").select(
+            "s", (F.col("left") - F.coalesce("used", F.lit(0))).alias("gap"), F.col("last").alias("after"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 17,
                 preference: Column | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``(doc_id, size, source_size, target, copies, taken)`` per row of ``docs``; ``taken = copies * size``.
 
-    A source's taken words end up close to its target, as far as its documents allow. No document is
-    taken more than ``most`` times. ``preference`` (positive, default equal) scales a document's
+    A source's taken words end up close to its target: no document without its one more copy fits what
+    is left. No document is taken more than ``most`` times. ``preference`` (positive, default equal) scales a document's
     expected copies within its source. The draw depends on ids and ``seed`` only, so reruns agree.
     Empty and null texts have size 0 and are never taken; repeated ids are drawn together.
     """
@@ -62,31 +109,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
         totals.select(F.col("source").alias("s"), "liked_size"), F.expr("source <=> s")).drop("s"), "targets")
     expected = F.least(F.lit(float(most)), F.col("target") * F.col("liked") / F.col("liked_size"))
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    p = F.greatest(F.col("expected") - F.col("certain"), F.lit(LEAST_P))
     drawn = sized.join(targets.withColumnRenamed("source", "s"), F.expr("source <=> s")).drop("s").withColumn(
         "expected", F.when(F.col("size") > 0, expected).otherwise(0.0)).withColumn("certain", F.floor("expected")).withColumn(
-        "p", F.col("expected") - F.col("certain")).withColumn("odds", (u / (1 - u)) * (1 - F.col("p")) / F.nullif("p", F.lit(0.0))).withColumn(
-        "cell", F.floor(F.col("odds") / (1 + F.col("odds")) * GRID).cast("int")).drop("liked", "liked_size", "expected", "p")
-    cells = drawn.groupBy("source", "cell").agg(
-        F.sum(F.when(F.col("cell").isNotNull(), F.col("size")).otherwise(0)).alias("words"),
-        F.sum(F.col("certain") * F.col("size")).alias("sure"), F.first("target").alias("target"))
-    upward = Window.partitionBy("source").orderBy("cell")
-    cut = cells.withColumn("open", F.col("target") - F.sum("sure").over(Window.partitionBy("source"))).withColumn(
-        "below", F.sum("words").over(upward) - F.col("words")).where("cell is not null and below + words >= open").groupBy(
-        F.col("source").alias("s")).agg(F.min_by(F.struct("cell", (F.col("open") - F.col("below")).alias("left")), "cell").alias("cut"))
-    ranked = drawn.join(cut, F.expr("source <=> s"), "left").drop("s")
-    at_cut = ranked.where("cell = cut.cell").withColumn("more", (F.sum("size").over(
-        Window.partitionBy("source").orderBy("odds", "row").rowsBetween(Window.unboundedPreceding, 0)) <= F.col("cut.left")).cast("long"))
-    others = ranked.where("cell is null or not (cell <=> cut.cell)").withColumn(
-        "more", F.coalesce(F.col("cut").isNull() | (F.col("cell") < F.col("cut.cell")), F.lit(False)).cast("long") * F.col("cell").isNotNull().cast("long"))
-    picked = materialize(at_cut.unionByName(others).withColumn("copies", F.col("certain") + F.col("more")).select(
-        "row", "doc_id", "source", "size", "source_size", "target", "odds", "copies", F.expr("more = 0 and size > 0").alias("spare")), "picked")
-    gaps = picked.groupBy(F.col("source").alias("s")).agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
-    spare = picked.where(F.col("spare") & (F.col("copies") < most)).join(gaps, F.expr("source <=> s")).where("size <= gap").withColumn(
-        "n", F.row_number().over(Window.partitionBy("source").orderBy("odds", "row"))).where(F.col("n") <= CLOSING)
-    fitted = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("n", "row", "size"))), F.struct(F.first("gap").alias("gap"), F.expr("cast(array() as array<bigint>)").alias("rows")),
-        lambda s, d: F.when(d["size"] <= s["gap"], F.struct((s["gap"] - d["size"]).alias("gap"), F.array_append(s["rows"], d["row"]).alias("rows"))).otherwise(s))
-    last = spare.groupBy("source").agg(fitted["rows"].alias("rows")).select(F.explode("rows").alias("last"))
-    copies = F.col("copies") + F.col("last").isNotNull().cast("long")
-    return picked.join(last, F.col("row") == F.col("last"), "left").select(
+        "odds", (u / (1 - u)) * (1 - p) / p).withColumn("cell", F.floor(F.log("odds") * GRID)).drop("liked", "liked_size", "expected")
+    # Targets that are whole but for rounding count as whole.
+    gaps = drawn.groupBy(F.col("source").alias("s")).agg((F.floor(F.first("target") + 1e-3) - F.sum(F.col("certain") * F.col("size"))).alias("gap"))
+    ranges, singles = _fill(drawn.where((F.col("size") > 0) & (F.col("certain") < most)).select("row", "source", "size", "odds", "cell"), materialize(gaps, "gaps"))
+    ranges = ranges.groupBy("s").agg(F.collect_list(F.struct("after", "cut", "gap")).alias("ranges"))
+    within = F.exists("ranges", lambda r: (F.col("cell") > r["after"]) & (F.col("cell") < r["cut"]) & (F.col("size") <= r["gap"]))
+    more = (F.col("size") > 0) & (F.col("certain") < most) & (F.coalesce(within, F.lit(False)) | F.col("single").isNotNull())
+    copies = F.col("certain") + more.cast("long")
+    return drawn.join(ranges, F.expr("source <=> s"), "left").join(singles.select(F.col("row").alias("single")), F.col("row") == F.col("single"), "left").select(
         "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))

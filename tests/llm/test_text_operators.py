@@ -125,6 +125,23 @@ def test_mix_comes_near_its_targets(docs):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_sources(docs).collect()))
 
 
+def test_mix_fills_targets_beside_a_very_long_document(spark):
+    from pyspark.sql import functions as F
+    # Made-up sources, each with one document that is longer than all its others together.
+    rows = spark.range(12 * 1501).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', if(id % 1501 = 0, 50000, 30))").alias("text"),
+                                         F.format_string("s%02d", F.floor(F.col("id") / 1501)).alias("source"))
+    got = mixing.mix_sources(rows, weights=(1, 2)).collect()
+    taken, left, target = Counter(), defaultdict(list), {}
+    for r in got:
+        source = r.doc_id // 1501
+        taken[source] += r.taken
+        target[source] = r.target
+        if r.copies < r.target / r.source_size:
+            left[source].append(r.size)
+    assert len(target) == 12 and all(taken[s] <= target[s] + 1e-3 for s in target)
+    assert all(size > target[s] - taken[s] for s in target for size in left[s])
+
+
 def test_preferred_documents_are_taken_more_often(spark):
     from pyspark.sql import functions as F
     even = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), (F.col("id") % 2).cast("string").alias("source"))
