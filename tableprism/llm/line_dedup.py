@@ -1,15 +1,16 @@
 """Remove lines that repeat, exactly or nearly, across and within documents.
 
-Lines are normalised to their lower-cased words. Their 64-bit SimHashes are joined on blocks: with
-``blocks`` of them, two hashes that differ in at most ``DIFFER`` bits agree on all but ``DIFFER`` blocks, so
+Lines are normalised to their lower-cased words. Their 64-bit SimHashes are joined on blocks: of
+``BLOCKS`` blocks, two hashes that differ in at most ``DIFFER`` bits agree on all but ``DIFFER``, so
 every choice of that many blocks is a join key. Many hashes that differ in a few bits more meet as well;
-up to ``NEAR`` bits, the edit similarity of the normalised lines decides.
+up to ``NEAR`` bits, the edit similarity of the normalised lines decides. Whether two lines meet depends
+on nothing but the two. Most lines that share a block do so by chance, so hashes without a near one are
+sorted out first, packed as plain numbers.
 One occurrence of each connected group stays, the first by document id and position.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -23,11 +24,14 @@ from tableprism.llm.joins import likely_partners
 from tableprism.llm.shingles import mix, sequence_hashes, text_slices, word_hashes
 from tableprism.session import materialize
 
-DIFFER = 3
+BLOCKS = 6
+DIFFER = 4
 NEAR = 8
 LEAST_SIMILARITY = 0.8
 LEAST_WORDS = 2  # shorter lines stay: they are equal by chance
 BITS_AT_ONCE = 200_000
+HASHES_AT_ONCE = 2_000_000
+DEALT = 256  # parts that the blocks of one choice are dealt into
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 LINES = pa.schema([("doc", pa.int64()), ("h", pa.int64()), ("line", pa.int32()), ("id", pa.int64()), ("simhash", pa.int64())])
 
@@ -69,15 +73,59 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(whole[told].view(np.int64)), pa.array(rough[told].view(np.int64))], schema=LINES)
 
 
-def block_keys(simhash: Column, lines: int) -> Column:
-    """Join keys of a SimHash; more lines get more blocks, so that keys keep telling lines apart."""
-    blocks = next(m for m in range(DIFFER + 1, 10) if m == 9 or 64 * (m - DIFFER) / m >= math.log2(max(lines, 2)))
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    keys = []
-    for chosen in combinations(range(blocks), blocks - DIFFER):
-        mask = sum(((1 << (edges[i + 1] - edges[i])) - 1) << edges[i] for i in chosen)
-        keys.append(F.xxhash64(simhash.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)), F.lit(len(keys))))
-    return F.array(*keys)
+def block_masks() -> list[int]:
+    """The bits of each choice of blocks that serves as a join key."""
+    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    return [sum(((1 << (edges[i + 1] - edges[i])) - 1) << edges[i] for i in chosen) for chosen in combinations(range(BLOCKS), BLOCKS - DIFFER)]
+
+
+def block_keys(simhash: Column) -> Column:
+    """Join keys of a SimHash, the same whatever other lines there are."""
+    return F.array(*(F.xxhash64(simhash.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)), F.lit(k)) for k, mask in enumerate(block_masks())))
+
+
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (choice of blocks, part, packed SimHashes) from (SimHash); equal blocks go to one part."""
+    def pack(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for k, mask in enumerate(block_masks()):
+            part = (mix(hashes & np.uint64(mask)) % np.uint64(DEALT)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            parts, first = np.unique(part[order], return_index=True)
+            packed = [x.tobytes() for x in np.split(hashes[order], first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), k, np.int32)), pa.array(parts), pa.array(packed, pa.binary())], names=["choice", "part", "hashes"])
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+        n += len(batch)
+        if n >= HASHES_AT_ONCE:
+            yield from pack(np.concatenate(held))
+            held, n = [], 0
+    if n:
+        yield from pack(np.concatenate(held))
+
+
+def near_hashes(hashes: np.ndarray, mask: int) -> np.ndarray:
+    """Those of ``hashes`` that have another one within ``NEAR`` bits among those with the same bits under ``mask``."""
+    hashes = hashes[np.lexsort((hashes, hashes & np.uint64(mask)))]
+    key = hashes & np.uint64(mask)
+    begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    size = np.diff(np.r_[begins, len(key)])
+    begin, size = np.repeat(begins, size), np.repeat(size, size)
+    near, step, todo = np.zeros(len(key), bool), 1, np.flatnonzero(size > 1)
+    while len(todo):  # each hash that has found none yet is compared with the next one of its block, around the end
+        other = begin[todo] + (todo - begin[todo] + step) % size[todo]
+        found = np.bitwise_count(hashes[todo] ^ hashes[other]) <= NEAR
+        near[todo[found]] = near[other[found]] = True
+        step += 1
+        todo = todo[~near[todo] & (size[todo] > step)]
+    return np.unique(hashes[near])
+
+
+def _near_in_part(rows: pa.Table) -> pa.Table:
+    """SimHashes with a near one, from all rows of one part."""
+    hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in rows.column("hashes").to_pylist()])
+    return pa.table({"simhash": near_hashes(hashes, block_masks()[rows.column("choice")[0].as_py()]).view(np.int64)})
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -101,8 +149,11 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``(node, component)`` of the distinct lines that are linked to a smaller one, by line hash."""
-    distinct = materialize(lines.groupBy("id").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "h", "line")).alias("at")), "distinct")
-    keyed = distinct.select("id", "simhash", F.explode(block_keys(F.col("simhash"), distinct.count())).alias("key"))
+    every = materialize(lines.groupBy("id").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "h", "line")).alias("at")), "distinct")
+    met = materialize(every.select("simhash").mapInArrow(_dealt, "choice int, part int, hashes binary").groupBy("choice", "part").applyInArrow(
+        _near_in_part, "simhash long").distinct(), "near-hashes")
+    distinct = materialize(likely_partners(every, met, "simhash").join(met, "simhash", "left_semi"), "near-lines")
+    keyed = distinct.select("id", "simhash", F.explode(block_keys(F.col("simhash"))).alias("key"))
     shared = materialize(keyed.select("*", F.expr("min(id) over (partition by key)").alias("hub"), F.expr("max(id) over (partition by key)").alias("other")).where(
         "hub != other"), "blocks")
     needed = distinct.join(shared.select("id").distinct(), "id").groupBy("at.doc", "at.h").agg(F.collect_list(F.struct("at.line", "id")).alias("wanted"))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tableprism.llm import chat_format, decontamination, jaccard_join, line_dedup, mixing, repeated_passages, secret_scan, toxicity
@@ -112,6 +113,21 @@ def test_line_dedup(spark, docs):
         1: (f"alpha beta\n{long}", 0), 2: ("other line here", 1), 3: (None, 0), 4: ("", 1)}
 
 
+def test_lines_meet_whatever_else_there_is(spark):
+    from pyspark.sql import functions as F
+    rng = random.Random(3)
+    pairs = []
+    for bits in [4] * 60 + [8] * 60:
+        a = rng.getrandbits(64)
+        pairs.append((bits, *(x - (1 << 64) if x >> 63 else x for x in (a, a ^ sum(1 << b for b in rng.sample(range(64), bits))))))
+    keys = spark.createDataFrame(pairs, "bits int, a long, b long").select(
+        "bits", "a", "b", F.arrays_overlap(line_dedup.block_keys(F.col("a")), line_dedup.block_keys(F.col("b"))).alias("meet")).collect()
+    assert all(r.meet for r in keys if r.bits == 4)
+    hashes = np.array([x for r in keys for x in (r.a, r.b)] + [rng.getrandbits(63) for _ in range(100_000)], np.int64).view(np.uint64)
+    found = {int(x) for mask in line_dedup.block_masks() for x in line_dedup.near_hashes(hashes, mask).view(np.int64)}
+    assert found == {x for r in keys if r.meet for x in (r.a, r.b)}
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     source = {r.doc_id: r.source for r in docs.collect()}
