@@ -28,11 +28,12 @@ BLOCKS = 6
 DIFFER = 4
 NEAR = 8
 LEAST_SIMILARITY = 0.8
-LEAST_WORDS = 2  # shorter lines stay: they are equal by chance
+LEAST_WORDS, LEAST_LETTERS = 2, 8  # lines with less of both stay: they are equal by chance; many scripts write whole sentences as one word
 BITS_AT_ONCE = 200_000
 HASHES_AT_ONCE = 2_000_000
 DEALT = 256  # parts that the blocks of one choice are dealt into
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+LETTER_STARTS = LETTERS & (np.arange(256) & 0xC0 != 0x80)  # without the bytes that continue a character
 LINES = pa.schema([("doc", pa.int64()), ("h", pa.int64()), ("line", pa.int32()), ("id", pa.int64()), ("simhash", pa.int64())])
 
 
@@ -68,7 +69,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A text's first line is number 0; rows without text have no line.
             number = np.arange(len(starts)) - np.searchsorted(starts, offsets[owner])
             whole, rough = sequence_hashes(words, first), simhashes(*distinct_words(words, first))
-            told = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
+            letters = np.diff(np.r_[0, np.cumsum(LETTER_STARTS[data])][np.r_[starts, len(data)]])
+            told = np.flatnonzero((np.diff(first) >= LEAST_WORDS) | (letters >= LEAST_LETTERS))
             yield pa.RecordBatch.from_arrays([pa.array(docs[row + owner[told]]), pa.array(hashes[row + owner[told]]), pa.array(number[told].astype(np.int32)),
                                               pa.array(whole[told].view(np.int64)), pa.array(rough[told].view(np.int64))], schema=LINES)
 
@@ -176,7 +178,7 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with repeated lines taken out of the text, plus ``n_lines`` and ``n_removed``.
 
-    Lines end at a line feed. Lines of fewer than ``LEAST_WORDS`` words stay, and so do null texts. Rows
+    Lines end at a line feed. Lines of fewer than ``LEAST_WORDS`` words and ``LEAST_LETTERS`` letters stay, and so do null texts. Rows
     with equal id and text are treated alike, as one document. Other columns pass through unchanged.
     """
     told = docs.withColumn("_h", F.xxhash64(text_col))

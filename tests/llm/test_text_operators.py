@@ -113,6 +113,13 @@ def test_line_dedup(spark, docs):
         1: (f"alpha beta\n{long}", 0), 2: ("other line here", 1), 3: (None, 0), 4: ("", 1)}
 
 
+def test_repeated_lines_without_spaces_go(spark):
+    # Made-up texts; the first line is one word as far as spaces tell.
+    line = "今天天气很好我们去公园散步"
+    rows = spark.createDataFrame([(1, f"{line}\nyes"), (2, f"yes\n{line}"), (3, "公园"), (4, "公园")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(rows).collect()} == {1: f"{line}\nyes", 2: "yes", 3: "公园", 4: "公园"}
+
+
 def test_lines_meet_whatever_else_there_is(spark):
     from pyspark.sql import functions as F
     rng = random.Random(3)
