@@ -19,6 +19,11 @@ from tableprism.session import materialize
 from tableprism.sources.tables import read_table
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` of id and text, since different texts may share an id."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a tagger trained on the labelled ones scores below 0.3."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
@@ -32,15 +37,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies (five-word n-grams, similarity 0.8)."""
-    copies = jaccard_components(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-copies (five-word n-grams, similarity 0.8), once."""
+    keyed = told_apart(docs)
+    groups = jaccard_components(keyed, words=5, percent=80, id_col="_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    members = materialize(keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).join(groups, "_key"), "near-copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    copies = members.join(first, "component_id").where("_key != first._key").select("_key")
+    left, repeated = keyed.join(copies, "_key", "left_anti"), members.where("n > 1").select("_key")
+    return left.join(repeated, "_key", "left_anti").unionByName(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no ten consecutive words of a benchmark item."""
-    found = decontaminate(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = told_apart(docs)
+    found = decontaminate(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_key").where("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(found, "_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

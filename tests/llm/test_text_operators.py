@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tableprism.llm import chat_format, decontamination, jaccard_join, line_dedup, mixing, repeated_passages, secret_scan, toxicity
 
 DOCS = "doc_id long, text string, source string, line int, row int, h string"
@@ -58,6 +59,15 @@ def test_jaccard_components(docs, words, percent):
     assert got == {(i, len(s), roots[i]) for i, s in sets.items()} and len(set(roots.values())) < len(roots)
 
 
+def test_stages_tell_texts_with_one_id_apart(spark, tmp_path):
+    # Made-up texts; ids 2 and 3 repeat.
+    one, two, three = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
+    rows = spark.createDataFrame([(1, one), (2, one), (2, two), (3, three), (3, three), (4, None)], "doc_id long, text string")
+    assert Counter(map(tuple, corpus_pipeline.drop_near_copies(spark, rows, "").collect())) == Counter([(1, one), (2, two), (3, three), (4, None)])
+    spark.createDataFrame([(1, one)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert Counter(map(tuple, corpus_pipeline.drop_contaminated(spark, rows, str(tmp_path)).collect())) == Counter([(2, two), (3, three), (3, three), (4, None)])
+
+
 def test_blocks_of_one_cluster_find_the_same_links(docs, monkeypatch):
     want = {tuple(r) for r in jaccard_join.jaccard_components(docs).collect()}
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", 3)
