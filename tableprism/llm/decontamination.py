@@ -41,7 +41,7 @@ def _anchors(items: DataFrame, counts: DataFrame, size: int) -> DataFrame:
             F.slice("ranks", s + 1, F.col("n")), lambda r: F.struct(r["documents"], r["word"], r["at"]))).alias("rare")))).alias("x"))
     return windows.groupBy("item_id", "w", "n", F.col("x.rare.word").alias("word"), F.col("x.rare.at").alias("place")).agg(
         F.min("x.start").alias("low"), F.max("x.start").alias("high")).select(
-        F.row_number().over(Window.orderBy("word", "item_id", "place")).alias("k"), "item_id", "word", "n",
+        F.xxhash64("word", "item_id", "place").alias("k"), "item_id", "word", "n",
         (F.col("place") - F.col("low")).alias("at"), F.expr("slice(w, low + 1, high - low + n)").alias("part"))
 
 
@@ -50,17 +50,17 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, size: int = WINDOW_WOR
     """``(row, item_id, start, end)``: stretches of document words that windows of an item cover, ``end`` exclusive.
 
     A window has ``size`` words, or all words of a shorter item; items without words have none.
-    Items are joined in blocks of a fixed number of rows, so their table may have any size.
+    Items are joined in blocks of about a fixed number of rows, so their table may have any size.
     """
     listed = items.select(F.col(item_col).cast("string").alias("item_id"), words(item_text).alias("w")).where("size(w) > 0").distinct()
     vocabulary = listed.select(F.explode("w").alias("word")).distinct()
     doc_words = docs.select(row, words(text_col).alias("w"))
     counts = doc_words.select(F.explode("w").alias("word")).join(vocabulary, "word").groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     anchors = materialize(_anchors(listed, counts, size), "anchors")
-    last = anchors.agg(F.max("k")).first()[0] or 0
+    blocks = anchors.count() // ANCHORS_AT_ONCE + 1
     found = None
-    for low in range(0, max(last, 1), ANCHORS_AT_ONCE):
-        block = F.broadcast(anchors.where(f"k > {low} and k <= {low + ANCHORS_AT_ONCE}"))
+    for k in range(blocks):
+        block = F.broadcast(anchors.where(F.pmod("k", F.lit(blocks)) == k))
         # A word next to the rare one belongs to every window of two words or more on at least one side.
         near = doc_words.select(row, "w", F.posexplode("w").alias("pos", "word")).join(block, "word").where(
             "n = 1 or get(w, pos + 1) = get(part, at + 1) or (pos > 0 and at > 0 and get(w, pos - 1) = get(part, at - 1))").select(

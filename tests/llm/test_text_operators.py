@@ -112,6 +112,16 @@ def test_decontamination(spark, docs):
     assert all(r.n_hit == 0 for r in decontamination.decontaminate(docs, bench.limit(0)).collect())
 
 
+def test_benchmark_is_not_gathered_in_one_task(spark, docs, monkeypatch):
+    texts = docs.where("doc_id < 40").select(docs.doc_id.alias("item_id"), "text")
+    listed = texts.select("item_id", decontamination.words("text").alias("w"))
+    counts = spark.createDataFrame([("a", 1)], "word string, documents long")
+    assert "SinglePartition" not in decontamination._anchors(listed, counts, 10)._jdf.queryExecution().toString()
+    want = sorted(map(tuple, decontamination.decontaminate(docs, texts).collect()))
+    monkeypatch.setattr(decontamination, "ANCHORS_AT_ONCE", 150)
+    assert sorted(map(tuple, decontamination.decontaminate(docs, texts).collect())) == want
+
+
 def test_line_dedup(spark, docs):
     rows = line_dedup.dedup_lines(docs).collect()
     seen = Counter(n for r in rows for line in (r.text or "").split("\n") if len(n := tuple(re.findall(r"[^\W_]+", lower(line)))) > 1)
