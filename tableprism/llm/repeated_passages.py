@@ -1,13 +1,12 @@
-"""Remove byte passages that already occur in an earlier document, by a depth-limited radix sort of suffixes.
+"""Remove byte passages that already occur in an earlier document, by filing windows under sampled strings.
 
-Suffixes are compared through ``depth`` bytes only, most significant digit first, and a group that holds
-one document drops out after each pass. Sorting every suffix would move many times the input, so the
-first digit is sampled: each window of ``depth`` bytes is filed under its least 16-byte string, which equal
-windows share. Neighbouring windows under one string form a run.
+Each window of ``depth`` bytes is filed under its least 16-byte string, which equal windows share. Equal
+windows are then found by sorting 64-bit hashes of their bytes; no suffix is put in byte order, as every
+suffix of the input would have to be moved for that. Neighbouring windows under one string form a run.
 
-1. Runs are sorted by that string, then by all their bytes. A run whose bytes also lie in an earlier
+1. Runs are sorted by the hash of that string, then of all their bytes. A run whose bytes also lie in an earlier
    document is a repeat; one whose string no earlier document has is not.
-2. The rest (near the ends of repeats) is sorted by whole windows. Equal windows are exactly the repeats.
+2. The rest (near the ends of repeats) is sorted by hashes of whole windows. Equal windows are exactly the repeats.
 
 Within a task's batch, equal runs are settled on the spot, so much-copied passages are few rows.
 """
