@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprism.llm import decontamination, embeddings, jaccard_join, line_dedup, mixing, repeated_passages, secret_scan, toxicity, warc
+from tableprism.llm import (centroid_clustering, decontamination, embeddings, jaccard_join, line_dedup, mixing, personal_data, repeated_passages,
+                            secret_scan, source_divergence, toxicity, warc)
 from tableprism.sources.tables import read_table
 
 
@@ -61,3 +62,25 @@ def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the bytes of 50-byte strings that an earlier document has too."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"), 50)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words stray from the other sources of its language, and the terms it overuses."""
+    return source_divergence.divergence_report(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every embedding of 64 components to one of 40 centroids."""
+    return centroid_clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_privacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the terms that would give it away."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    base = F.filter("found", lambda s: s["kind"].isin(*personal_data.KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
