@@ -77,10 +77,12 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_privacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, and the terms that would give it away."""
     found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
-    base = F.filter("found", lambda s: s["kind"].isin(*personal_data.KINDS))
+
+    def of(*kinds):
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return found.select("doc_id", *[F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
-                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+                        F.sha2(listed(of(*personal_data.KINDS)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
