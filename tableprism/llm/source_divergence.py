@@ -96,10 +96,9 @@ def divergence_report(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     shares = used.join(sources.select(*GROUP, "total", "lang_total", "none"), GROUP).select(
         *GROUP, "term", "sources", "none", _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q"))
     more = shares.where("p > q").select(*GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), _gap("p", "q").alias("value"))
-    both = more.unionByName(_distances(sources, shares).withColumn("part", F.lit("pair")))
-    order = Window.partitionBy(*GROUP, "part").orderBy(F.desc("value"), "item")
-    return both.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top)).select(
-        *GROUP, "part", "item", "value", "rank")
+    others = _distances(sources, shares).select(*GROUP, F.lit("pair").alias("part"), "item", "value")
+    place = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
+    return others.withColumn("rank", place).unionByName(more.withColumn("rank", place).where(F.col("rank") <= top))
 
 
 def _distances(sources: DataFrame, shares: DataFrame) -> DataFrame:
