@@ -98,3 +98,21 @@ def report_freshness(current: DataFrame, listing: DataFrame) -> DataFrame:
     status = (F.when(F.col("report_modified").isNull(), F.lit("missing"))
               .when(F.col("report_modified") < F.col("uploaded_at"), F.lit("stale")).otherwise(F.lit("fresh")))
     return joined.select("file_key", "upload_id", "uploaded_at", "result_key", "report_modified", status.alias("status"))
+
+
+def folder_usage(listing: DataFrame) -> DataFrame:
+    """``prefix, depth, objects, total_bytes, direct_objects, last_modified`` of the bucket and every folder in it.
+
+    A folder is any leading part of a key that ends in '/'; '' is the whole bucket. Objects are first added
+    up in the folder that holds them, so only one row per folder is passed on to the folders above it.
+    """
+    key = F.col("key")
+    holder = F.substring(key, F.lit(1), F.length(key) - F.length(F.substring_index(key, "/", -1)))
+    direct = distinct_objects(listing).groupBy(holder.alias("folder")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"), F.max("modified").alias("modified"))
+    deep = F.length("folder") - F.length(F.replace("folder", F.lit("/"), F.lit("")))
+    above = direct.select("*", deep.alias("own"), F.explode(F.sequence(F.lit(0), deep)).alias("depth"))
+    prefix = F.when(F.col("depth") == 0, F.lit("")).otherwise(F.concat(F.expr("substring_index(folder, '/', depth)"), F.lit("/")))
+    return above.groupBy(prefix.alias("prefix"), "depth").agg(
+        F.sum("n").alias("objects"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+        F.sum(F.when(F.col("depth") == F.col("own"), F.col("n")).otherwise(0)).alias("direct_objects"), F.max("modified").alias("last_modified"))

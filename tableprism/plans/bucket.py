@@ -37,6 +37,11 @@ def bucket_scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.bucket_scan_summary(_listing(spark, tables_dir))
 
 
+def folder_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects, bytes and latest change under every folder of the bucket, at every depth."""
+    return I.folder_usage(_listing(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # the same results in SQL (DuckDB dialect; session time zone UTC)
 # ---------------------------------------------------------------------------
@@ -73,3 +78,14 @@ SELECT count(*)::BIGINT AS objects, CAST(round_even(CAST(sum(size) AS DECIMAL(38
        count(*) FILTER (WHERE contains(key, 'reports'))::BIGINT AS reports
 FROM {_OBJECTS}
 """
+
+FOLDER_USAGE_SQL = f"""
+WITH o AS (SELECT * FROM {_OBJECTS}),
+p AS (SELECT '' AS prefix UNION
+      SELECT array_to_string(string_split(key, '/')[1:i], '/') || '/' FROM (
+        SELECT key, unnest(range(1, len(string_split(key, '/')))) AS i FROM o))
+SELECT prefix, (length(prefix) - length(replace(prefix, '/', '')))::INTEGER AS depth, count(*)::BIGINT AS objects,
+       sum(size)::BIGINT AS total_bytes, (count(*) FILTER (WHERE NOT contains(key[length(prefix) + 1:], '/')))::BIGINT AS direct_objects,
+       max(modified) AS last_modified
+FROM p JOIN o ON starts_with(key, prefix) GROUP BY prefix
+"""

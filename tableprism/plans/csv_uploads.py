@@ -14,6 +14,7 @@ from tableprism.functions.text import report_key as report_key_of
 from tableprism.operators import csv_profile as C
 from tableprism.operators import report as R
 from tableprism.operators import uploads as U
+from tableprism.operators.csv_grid import grid_pages
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import csv_text as T
 from tableprism.sources.csv_files import read_csv_texts
@@ -128,6 +129,16 @@ def csv_preview_head(spark: SparkSession, tables_dir: str, n: int = PREVIEW_ROWS
     return cells.select("upload_id", "record_no", "column_pos", "column_name", "value")
 
 
+def csv_grid_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted body as the preview grid pages through it.
+
+    Shows the records whose first numeric column is at least 10 and whose first categorical column contains
+    '1', by the last numeric column, greatest first.
+    """
+    recs, _, types = _typed(stored_bodies(spark, tables_dir))
+    return grid_pages(recs, types, [("numeric", 0, ">=", 10.0), ("categorical", 0, "contains", "1")], ("numeric", -1))
+
+
 # ---------------------------------------------------------------------------
 # reports
 # ---------------------------------------------------------------------------
@@ -139,7 +150,11 @@ def _role_list(types: DataFrame, role: str, name: str) -> DataFrame:
 
 
 def body_reports(parsed: DataFrame, k: int = 5) -> DataFrame:
-    """One profile report per accepted body, keyed by ``upload_id`` with ``file`` = its key."""
+    """One profile report per accepted body, keyed by ``upload_id`` with ``file`` = its key.
+
+    A report names each column once, so header names that are still equal after numbering are numbered on.
+    """
+    parsed = parsed.withColumn("names", T.unique_names(F.col("names")))
     recs, cells, types = _typed(parsed)
     empty = F.array().cast("array<string>")
     shape = (T.shapes(parsed)

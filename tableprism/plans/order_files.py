@@ -16,15 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableprism.functions.text import null_tokens_to_null
 from tableprism.functions.text import report_key as report_key_of
 from tableprism.operators import inventory as I
 from tableprism.operators import preview as P
 from tableprism.operators import report as R
 from tableprism.operators import stats as S
 from tableprism.operators import uploads as U
+from tableprism.operators import versions as V
 from tableprism.plans.order_table import profile_sql
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import raw_zone
+from tableprism.sources.csv_blocks import read_csv_columns
 from tableprism.sources.reports import write_reports
 from tableprism.sources.tables import OBJECT_LISTING, ORDER_COLUMNS, ORDER_RECORDS, UPLOADS, read_table
 
@@ -144,13 +147,24 @@ def report_write(spark: SparkSession, tables_dir: str, bucket_root: str | None =
 # ---------------------------------------------------------------------------
 
 def raw_ingest(spark: SparkSession, tables_dir: str, bucket_root: str | None = None) -> DataFrame:
-    """Land each current order file under ``raw-data`` as CSV; rows written per key."""
+    """Land each current order file as CSV in the folder named as its key; rows written per key."""
     root = bucket_root or scratch_path(spark, "bucket")
     rows = materialize(current_rows(spark, tables_dir).select("file_key", "row_no", *ORDER_COLUMNS))
-    raw_zone.write_csv_files(rows, f"{root.rstrip('/')}/raw-data", ORDER_COLUMNS)
+    raw_zone.write_csv_files(rows, root, ORDER_COLUMNS)
     return rows.groupBy("file_key").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
+def stored_csv_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The typed rows of all order files stored under ``root``; a file of any size is read by many tasks.
+
+    Null tokens and empty fields become null, other text stays as it is.
+    """
+    found = read_csv_columns(spark, root, ORDER_COLUMNS)
+    types = {"order_id": "bigint", "quantity": "bigint", "price": "double"}
+    cells = [null_tokens_to_null(F.col(c)) for c in ORDER_COLUMNS]
+    return found.select("file_key", "record_no", *[(v.try_cast(types[c]) if c in types else v).alias(c) for c, v in zip(ORDER_COLUMNS, cells)])
+
+
 def current_order_rows(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Store the current rows as a table and return them.
 
@@ -176,6 +190,11 @@ def ingest_current_uploads(spark: SparkSession, tables_dir: str, table_root: str
     return cur
 
 
+def upload_row_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that each re-uploaded file added, removed or changed against the version it replaced."""
+    return V.row_changes(read_table(spark, tables_dir, UPLOADS), read_table(spark, tables_dir, ORDER_RECORDS), "order_id", ORDER_COLUMNS[1:])
+
+
 # ---------------------------------------------------------------------------
 # previews
 # ---------------------------------------------------------------------------
@@ -239,6 +258,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY uploaded_at DE
       FROM uploads) WHERE k = 1
 """
 
+UPLOAD_ROW_CHANGES_SQL = """
+WITH rows AS (SELECT *, CASE WHEN order_id IS NULL THEN -row_no ELSE row_number() OVER (PARTITION BY upload_id, order_id ORDER BY row_no) END AS k
+              FROM (SELECT DISTINCT ON (upload_id, row_no) * FROM order_records)),
+pairs AS (SELECT * FROM (SELECT upload_id, file_key, lag(upload_id) OVER (PARTITION BY file_key ORDER BY uploaded_at, upload_id) AS previous_upload_id
+                         FROM uploads WHERE upload_id IN (SELECT upload_id FROM order_records)) WHERE previous_upload_id IS NOT NULL),
+n AS (SELECT p.upload_id AS pair, r.* FROM pairs p JOIN rows r USING (upload_id)),
+o AS (SELECT p.upload_id AS pair, r.* FROM pairs p JOIN rows r ON r.upload_id = p.previous_upload_id),
+d AS (SELECT coalesce(n.pair, o.pair) AS upload_id,
+             CASE WHEN o.pair IS NULL THEN 'added' WHEN n.pair IS NULL THEN 'removed' ELSE 'changed' END AS change,
+             coalesce(n.row_no, o.row_no) AS row_no, coalesce(n.order_id, o.order_id) AS order_id,
+             CASE WHEN o.pair IS NOT NULL AND n.pair IS NOT NULL THEN list_filter([
+               CASE WHEN n.product IS DISTINCT FROM o.product THEN 'product' END, CASE WHEN n.category IS DISTINCT FROM o.category THEN 'category' END,
+               CASE WHEN n.quantity IS DISTINCT FROM o.quantity THEN 'quantity' END, CASE WHEN n.price IS DISTINCT FROM o.price THEN 'price' END,
+               CASE WHEN n.city IS DISTINCT FROM o.city THEN 'city' END, CASE WHEN n.order_date IS DISTINCT FROM o.order_date THEN 'order_date' END,
+               CASE WHEN n.note IS DISTINCT FROM o.note THEN 'note' END], lambda c: c IS NOT NULL) END AS changed_columns
+      FROM n FULL JOIN o ON n.pair = o.pair AND n.order_id = o.order_id AND n.k = o.k)
+SELECT upload_id, previous_upload_id, file_key, change, row_no, order_id, changed_columns FROM d JOIN pairs USING (upload_id)
+WHERE changed_columns IS NULL OR len(changed_columns) > 0
+"""
+
 REPORT_FRESHNESS_SQL = f"""
 WITH k AS (SELECT file_key, upload_id, uploaded_at,
                   'reports/' || replace(CASE WHEN starts_with(file_key, 'raw-data/') THEN file_key[10:] ELSE file_key END,

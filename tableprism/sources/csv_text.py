@@ -65,6 +65,17 @@ def header_names(fields: Column) -> Column:
     return F.transform(named, numbered)
 
 
+def unique_names(names: Column) -> Column:
+    """``names`` with a number behind each one that an earlier column has, counted on until it is free."""
+    def free(taken: Column, name: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(taken))
+        options = F.transform(numbers, lambda i: F.concat(name, F.lit("."), i.cast("string")))
+        return F.when(~F.array_contains(taken, name), name).otherwise(F.get(F.array_except(options, taken), 0))
+
+    none = F.array().cast("array<string>")
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(F.aggregate(names, none, lambda taken, x: F.array_append(taken, free(taken, x))))
+
+
 def parse_bodies(bodies: DataFrame, id_col: str = "upload_id", key_col: str = "file_key",
                  body_col: str = "body") -> DataFrame:
     """One row per body: ``upload_id, file_key, names, data, reason``.

@@ -1,9 +1,8 @@
 """The raw zone: landed order files, replaced per key.
 
-* ``write_csv_files``: CSV text with a header, one dataset per key, field
-  text unchanged (no trimming; quotes doubled; commas, quotes and newlines
-  survive by quoting; null is an empty field). Dynamic partition overwrite
-  replaces exactly the keys present in the written rows.
+* ``write_csv_files``: CSV text with a header, one dataset per key in a folder named exactly as the
+  key, field text unchanged (no trimming; quotes doubled; commas, quotes and newlines survive by
+  quoting; null is an empty field). A key's earlier dataset is replaced whole.
 * ``upsert_table``: the rows of each key's current upload as a Parquet table.
   Every upload's rows are stored once and never rewritten; a small list of
   the current uploads says which of them count. ``read_current`` joins the two.
@@ -14,14 +13,18 @@ task holds a whole file.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tableprism.session import materialize
+from tableprism.sources.listing import spread
+from tableprism.sources.storage import resolve
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -37,19 +40,48 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def _move_datasets(root: str, staged: str, replaced: str):
+    """Move each staged dataset to its key, and what lies there aside. A repeated task finds its work done and goes on."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow.fs import FileType
+
+        fs, base = resolve(root)
+
+        def move(source: str, target: str) -> None:
+            if fs.get_file_info(source).type != FileType.NotFound:
+                fs.create_dir(posixpath.dirname(target), recursive=True)
+                fs.move(source, target)
+
+        for batch in batches:
+            for key, slot in zip(*(c.to_pylist() for c in batch.columns)):
+                source, target = f"{base}/{staged}/slot={slot}", f"{base}/{key}"
+                if fs.get_file_info(source).type != FileType.NotFound:
+                    move(target, f"{base}/{replaced}/{key}")
+                    move(source, target)
+            yield batch
+    return run
+
+
 def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str], key: str = "file_key") -> None:
-    """Write ``columns`` of ``rows`` as CSV under ``root``, one dataset per ``key``.
+    """Write ``columns`` of ``rows`` as CSV, one dataset per ``key`` in the folder ``root``/<key>.
 
     When ``row_no`` is present, rows are range-partitioned on ``(key, row_no)``
     so part files follow row order and a large file spreads over many tasks.
-    Existing datasets of the written keys are replaced.
+    All parts are written to a hidden folder first and then moved to their keys, so a reader never sees a
+    mixture of old and new parts. Earlier datasets are not deleted but moved to ``root``/_replaced-<run>. The
+    storage must be able to move folders. No key may lie below another one.
     """
+    spark, run = rows.sparkSession, uuid.uuid4().hex[:12]
+    staged = f"_staged-{run}"
     order = ["row_no"] if "row_no" in rows.columns else []
-    data = rows.select(key, *columns, *order)
+    data = rows.select(F.sha1(F.col(key).cast("binary")).alias("slot"), *columns, *order)
     if order:
-        data = data.repartitionByRange(key, *order).sortWithinPartitions(key, *order).drop(*order)
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**CSV_WRITE_OPTIONS).partitionBy(key).csv(root))
+        data = data.repartitionByRange("slot", *order).sortWithinPartitions("slot", *order).drop(*order)
+    data.write.options(**CSV_WRITE_OPTIONS).partitionBy("slot").csv(f"{root.rstrip('/')}/{staged}")
+    keys = materialize(rows.select(key, F.sha1(F.col(key).cast("binary")).alias("slot")).distinct(), "keys")
+    spread(keys).mapInArrow(_move_datasets(root, staged, f"_replaced-{run}"), keys.schema).count()
+    fs, base = resolve(root)
+    fs.delete_dir(f"{base}/{staged}")
 
 
 def _current_list(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:

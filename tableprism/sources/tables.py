@@ -12,6 +12,7 @@ UPLOADS = "uploads"
 ORDER_RECORDS = "order_records"
 CSV_BODIES = "csv_bodies"
 LOG_EVENTS = "log_events"
+RUN_LOG = "run_log"
 ACTIVITY_FEED = "activity_feed"
 OBJECT_LISTING = "object_listing"
 REPORT_FILES = "report_files"

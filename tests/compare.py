@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("uploads", "order_records", "csv_bodies", "log_events", "activity_feed", "object_listing",
+TABLES = ("uploads", "order_records", "csv_bodies", "log_events", "run_log", "activity_feed", "object_listing",
           "report_files", "lineitem", "orders", "part", "events", "documents")
 
 

@@ -6,6 +6,7 @@ import pytest
 import csv_reference as ref
 from compare import diff_rows
 from tableprism.operators import csv_profile as C
+from tableprism.operators.csv_grid import grid_pages
 from tableprism.plans import csv_uploads as Q
 from tableprism.sources import csv_text as T
 
@@ -119,3 +120,35 @@ def test_quotes_inside_fields_are_text(spark):
     rows = parse_bodies(spark.createDataFrame([(i, "k", b) for i, b in enumerate(bodies)], "upload_id long, file_key string, body string")).collect()
     got = {r.upload_id: r.data if r.reason is None else r.reason for r in rows}
     assert got == {0: [["pipe", '5" wide'], ["x", "y"]], 1: [['5"', "1"], ['6"', "2"]], 2: [["xy"]], 3: "unbalanced quote", 4: [['p "q", r\ns', "2"]]}
+
+
+def test_one_file_with_clashing_names_does_not_stop_the_others(spark):
+    """Numbering the header a,a,a.1 gives a.1 twice; both made-up bodies must get their report."""
+    bodies = spark.createDataFrame([(1, "clash.csv", "a,a,a.1\n1,2,x\n3,4,y\n"), (2, "plain.csv", "b,c\n1,z\n")], "upload_id bigint, file_key string, body string")
+    got = {r.file: r for r in Q.body_reports(T.parse_bodies(bodies)).collect()}
+    assert got["clash.csv"].columns == ["a", "a.1", "a.1.1"] and got["clash.csv"].numeric_summary["a.1"]["max"] == 4
+    assert got["clash.csv"].categorical_summary == {"a.1.1": {"x": 1, "y": 1}} and got["plain.csv"].total_rows == 1
+
+
+def test_grid_pages_match_plain_python(spark, sf001):
+    want = []
+    for r in spark.read.parquet(f"{sf001}/csv_bodies.parquet").collect():
+        names, rows = ref.parse(r.body) or ((), ())
+        rows = [[ref.nulled(v) for v in row] for row in rows]
+        roles = [ref.role(ref.dtype([row[i] for row in rows], len(rows))) for i in range(len(names))]
+        numeric, text = ([i for i, t in enumerate(roles) if t == role] for role in ("numeric", "categorical"))
+        if numeric and text:
+            shown = [(no, row) for no, row in enumerate(rows, 1) if row[numeric[0]] and float(row[numeric[0]]) >= 10 and "1" in (row[text[0]] or "")]
+            shown.sort(key=lambda x: (x[1][numeric[-1]] is None, -float(x[1][numeric[-1]] or 0), x[0]))
+            want += [(r.upload_id, at // 20, at + 1, no, row) for at, (no, row) in enumerate(shown)]
+    assert want and not diff_rows(Q.csv_grid_pages(spark, sf001).collect(), want)
+
+
+def test_grid_orders_large_whole_numbers(spark):
+    """Both made-up numbers are the same double."""
+    body = "id,name\n9007199254740992,x1\n9007199254740993,y1\n,z1\n5,w1\n"
+    parsed = T.parse_bodies(spark.createDataFrame([(1, "f.csv", body), (2, "g.csv", body.replace("\n,z1", ""))], "upload_id bigint, file_key string, body string"))
+    cells = C.with_null_tokens(T.fields(T.records(parsed)))
+    rows = grid_pages(T.records(parsed), C.infer_types(cells, T.columns(parsed)), [("categorical", 0, "contains", "1")], ("numeric", 0), size=2).collect()
+    assert [(r.position, r.page, r.record_no) for r in sorted(rows) if r.upload_id == 2] == [(1, 0, 2), (2, 0, 1), (3, 1, 3)]
+    assert [r.record_no for r in sorted(rows, key=lambda r: r.position) if r.upload_id == 1][-2:] == [4, 3]

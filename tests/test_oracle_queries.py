@@ -47,6 +47,11 @@ CASES = {
     "stream_tail": (logs.stream_tail, logs.STREAM_TAIL_SQL),
     "log_tail": (logs.log_tail, logs.LOG_TAIL_SQL),
     "log_stream_catalog": (logs.log_stream_catalog, logs.LOG_STREAM_CATALOG_SQL),
+    "profiling_runs": (logs.profiling_runs, logs.PROFILING_RUNS_SQL),
+    "log_invocations": (logs.log_invocations, logs.LOG_INVOCATIONS_SQL),
+    "upload_turnaround": (logs.upload_turnaround, logs.UPLOAD_TURNAROUND_SQL),
+    "upload_row_changes": (order_files.upload_row_changes, order_files.UPLOAD_ROW_CHANGES_SQL),
+    "folder_usage": (bucket.folder_usage, bucket.FOLDER_USAGE_SQL),
     "latest_events": (logs.latest_events, logs.LATEST_EVENTS_SQL),
 }
 

@@ -54,16 +54,35 @@ def test_upload_without_rows_removes_earlier_rows(spark, scratch):
     assert state([("a", 1), ("b", 4)]) == [("a", 1)]
 
 
+READ = "order_id bigint, product string, category string, quantity bigint, price double, city string, order_date string, note string"
+
+
+def _landed(spark, folder):
+    return spark.read.options(header="true", multiLine="true", escape='"').schema(READ).csv(folder)
+
+
 def test_landed_csv_reads_back(spark, data_dir, scratch):
     tables, root = f"{data_dir}/sf0.001", f"{scratch}/land"
     written = {r.file_key: r.rows_written for r in order_files.raw_ingest(spark, tables, root).collect()}
     assert written and sum(written.values()) == order_files.current_rows(spark, tables).count()
-    back = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-            .schema("order_id bigint, product string, category string, quantity bigint, price double, city string, "
-                    "order_date string, note string, file_key string")
-            .csv(f"{root}/raw-data"))
-    got = back.select(*ORDER_COLUMNS).collect()
+    assert all(os.path.isdir(f"{root}/{key}") for key in written)
+    got = _landed(spark, [f"{root}/{key}" for key in written]).select(*ORDER_COLUMNS).collect()
     want = order_files.current_rows(spark, tables).select(
         *[F.when(F.col(c) != "", F.col(c)) if c in ("product", "category", "city", "order_date", "note")
           else F.col(c) for c in ORDER_COLUMNS]).collect()
     assert not diff_rows(got, want)
+
+
+def test_landing_replaces_a_dataset_whole(spark, scratch):
+    root = f"{scratch}/replace"
+
+    def land(rows):
+        raw_zone.write_csv_files(spark.createDataFrame(rows, "file_key string, row_no long, note string").repartition(3), root, ["note"])
+
+    def notes(key):
+        return [r.note for r in spark.read.csv(f"{root}/{key}", header=True).collect()]
+
+    land([("raw-data/a b.csv", i, f"old {i}") for i in range(50)] + [("raw-data/x/é.csv", 1, "kept")])
+    land([("raw-data/a b.csv", 1, "new")])
+    assert notes("raw-data/a b.csv") == ["new"] and notes("raw-data/x/é.csv") == ["kept"]
+    assert sorted(f.name for f in os.scandir(root) if not f.name.startswith("_replaced-")) == ["raw-data"]
