@@ -6,6 +6,10 @@ every choice of that many blocks is a join key. Many hashes that differ in a few
 up to ``NEAR`` bits, the edit similarity of the normalised lines decides. Whether two lines meet depends
 on nothing but the two. Most lines that share a block do so by chance, so hashes without a near one are
 sorted out first, packed as plain numbers.
+
+One changed word moves many bits of a short line's SimHash. So each line is also cut into ``GAPS`` parts of its
+words, and hashed without each part that holds at most a fifth of its letters. Lines that agree in such a hash
+differ in that part only, which keeps them similar enough whatever stands there: they are linked unseen.
 One occurrence of each connected group stays, the first by document id and position.
 """
 
@@ -21,11 +25,12 @@ from pyspark.sql import functions as F
 
 from tableprism.llm.components import connected_components
 from tableprism.llm.joins import likely_partners
-from tableprism.llm.shingles import mix, sequence_hashes, text_slices, word_hashes
+from tableprism.llm.shingles import gapped_hashes, mix, sequence_hashes, text_slices, word_hashes
 from tableprism.session import materialize
 
 BLOCKS = 6
 DIFFER = 4
+GAPS = 8
 NEAR = 8
 LEAST_SIMILARITY = 0.8
 LEAST_WORDS, LEAST_LETTERS = 2, 8  # lines with less of both stay: they are equal by chance; many scripts write whole sentences as one word
@@ -34,7 +39,8 @@ HASHES_AT_ONCE = 2_000_000
 DEALT = 256  # parts that the blocks of one choice are dealt into
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 LETTER_STARTS = LETTERS & (np.arange(256) & 0xC0 != 0x80)  # without the bytes that continue a character
-LINES = pa.schema([("doc", pa.int64()), ("h", pa.int64()), ("line", pa.int32()), ("id", pa.int64()), ("simhash", pa.int64())])
+LINES = pa.schema([("doc", pa.int64()), ("h", pa.int64()), ("line", pa.int32()), ("id", pa.int64()), ("simhash", pa.int64()), ("gapped", pa.list_(pa.int64()))])
+LINES_TYPE = "doc long, h long, line int, id long, simhash long, gapped array<long>"
 
 
 def distinct_words(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +63,22 @@ def simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def gapped_keys(words: np.ndarray, first: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line without one part, for parts short enough, and which of the parts these are.
+
+    ``letters`` counts the letters before each word, and those of all words at its end. Parts count with the spaces between their words.
+    """
+    size = np.diff(first)
+    edges = first[:-1, None] + size[:, None] * np.arange(GAPS + 1) // GAPS
+    held = np.diff(edges)
+    part = np.diff(letters[edges]) + held - 1
+    line = letters[first[1:]] - letters[first[:-1]] + size - 1
+    short = (held > 0) & (part <= line[:, None] * (1 - LEAST_SIMILARITY) + 1e-9)
+    return gapped_hashes(words, first, edges[:, :-1], edges[:, 1:]), short
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (doc, h, line number, hash of the normalised line, SimHash) from (doc, h, text)."""
+    """Rows of (doc, h, line number, hash of the normalised line, SimHash, hashes without one part) from (doc, h, text)."""
     for batch in batches:
         docs, hashes = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
         for row, data, offsets in text_slices(batch.column(2)):
@@ -69,10 +89,17 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A text's first line is number 0; rows without text have no line.
             number = np.arange(len(starts)) - np.searchsorted(starts, offsets[owner])
             whole, rough = sequence_hashes(words, first), simhashes(*distinct_words(words, first))
-            letters = np.diff(np.r_[0, np.cumsum(LETTER_STARTS[data])][np.r_[starts, len(data)]])
+            before = np.r_[0, np.cumsum(LETTER_STARTS[data])]
+            inside = LETTERS[data]
+            begins = inside & np.r_[True, ~inside[:-1]] if len(data) else inside
+            begins[starts] = inside[starts]
+            keys, short = gapped_keys(words, first, before[np.r_[np.flatnonzero(begins), len(data)]])
+            letters = np.diff(before[np.r_[starts, len(data)]])
             told = np.flatnonzero((np.diff(first) >= LEAST_WORDS) | (letters >= LEAST_LETTERS))
+            ends = np.r_[0, np.cumsum(short[told].sum(1))].astype(np.int32)
+            gapped = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[told][short[told]].view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(docs[row + owner[told]]), pa.array(hashes[row + owner[told]]), pa.array(number[told].astype(np.int32)),
-                                              pa.array(whole[told].view(np.int64)), pa.array(rough[told].view(np.int64))], schema=LINES)
+                                              pa.array(whole[told].view(np.int64)), pa.array(rough[told].view(np.int64)), gapped], schema=LINES)
 
 
 def block_masks() -> list[int]:
@@ -149,23 +176,36 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lines, pa.string())], names=["id", "line"])
 
 
+def _one_part_apart(every: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` from each line to the first one that agrees with it but for one short part."""
+    keys = every.select("id", F.explode("gapped").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
+    return keys.join(hubs, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+
+
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``(node, component)`` of the distinct lines that are linked to a smaller one, by line hash."""
-    every = materialize(lines.groupBy("id").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "h", "line")).alias("at")), "distinct")
+    every = materialize(lines.groupBy("id").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "h", "line")).alias("at"), F.first("gapped").alias("gapped")), "distinct")
+    known = connected_components(_one_part_apart(every), "a", "b")
+    every = every.drop("gapped")
     met = materialize(every.select("simhash").mapInArrow(_dealt, "choice int, part int, hashes binary").groupBy("choice", "part").applyInArrow(
         _near_in_part, "simhash long").distinct(), "near-hashes")
-    distinct = materialize(likely_partners(every, met, "simhash").join(met, "simhash", "left_semi"), "near-lines")
-    keyed = distinct.select("id", "simhash", F.explode(block_keys(F.col("simhash"))).alias("key"))
-    shared = materialize(keyed.select("*", F.expr("min(id) over (partition by key)").alias("hub"), F.expr("max(id) over (partition by key)").alias("other")).where(
-        "hub != other"), "blocks")
+    near_lines = likely_partners(every, met, "simhash").join(met, "simhash", "left_semi")
+    distinct = materialize(near_lines.join(known, F.col("id") == F.col("node"), "left").select(
+        "id", "simhash", "at", F.coalesce("component", "id").alias("root")), "near-lines")
+    keyed = distinct.select("id", "simhash", "root", F.explode(block_keys(F.col("simhash"))).alias("key"))
+    # Blocks of lines that are linked already need no comparison.
+    over = "over (partition by key)"
+    shared = materialize(keyed.select("*", F.expr(f"min(id) {over}").alias("hub"), F.expr(f"min(root) {over}").alias("r"), F.expr(f"max(root) {over}").alias("t")).where(
+        "r != t").drop("r", "t"), "blocks")
     needed = distinct.join(shared.select("id").distinct(), "id").groupBy("at.doc", "at.h").agg(F.collect_list(F.struct("at.line", "id")).alias("wanted"))
     texts = materialize(likely_partners(docs, needed, "doc").join(needed, ["doc", "h"]).select("text", "wanted.line", "wanted.id").mapInArrow(
         _wanted_lines, "id long, line string").select("id", F.trim(F.regexp_replace(F.lower("line"), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")).alias("text")).distinct(), "line-texts")
     near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("s"))) <= NEAR
-    hubs = shared.join(distinct.select(F.col("id").alias("hub"), F.col("simhash").alias("s")), "hub").where((F.col("id") != F.col("hub")) & near)
+    hubs = shared.join(distinct.select(F.col("id").alias("hub"), F.col("simhash").alias("s"), F.col("root").alias("other")), "hub").where((F.col("root") != F.col("other")) & near)
     first = materialize(_verified(hubs.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), texts), "links")
     # What the hubs left apart is compared pair by pair; blocks that are one component by now drop out.
-    roots = connected_components(first, "a", "b")
+    roots = connected_components(known.toDF("a", "b").unionByName(first), "a", "b")
     rooted = shared.select("key", "id", "simhash").join(roots, F.col("id") == F.col("node"), "left").select(
         "key", "id", "simhash", F.coalesce("component", "id").alias("root"))
     split = rooted.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("t")).where("r != t").select("key")
@@ -178,21 +218,22 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with repeated lines taken out of the text, plus ``n_lines`` and ``n_removed``.
 
-    Lines end at a line feed. Lines of fewer than ``LEAST_WORDS`` words and ``LEAST_LETTERS`` letters stay, and so do null texts. Rows
-    with equal id and text are treated alike, as one document. Other columns pass through unchanged.
+    Lines end at a line feed. Lines of fewer than ``LEAST_WORDS`` words and ``LEAST_LETTERS`` letters stay, and so do null texts. Texts
+    of any length are read whole. Rows with equal id and text are treated alike, as one document. Other columns pass through unchanged,
+    but for any named as the two that are added, which these replace. No rows give no rows.
     """
-    told = docs.withColumn("_h", F.xxhash64(text_col))
-    texts = told.select(F.col(id_col).cast("long").alias("doc"), F.col("_h").alias("h"), F.col(text_col).alias("text"))
-    lines = materialize(texts.mapInArrow(_lines, "doc long, h long, line int, id long, simhash long"), "lines")
+    told = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).cast("long").alias("doc"),
+                       F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
+    texts = told.select("doc", "h", "text")
+    lines = materialize(texts.mapInArrow(_lines, LINES_TYPE), "lines")
     groups = similar_lines(lines, texts)
     grouped = lines.join(groups, F.col("id") == F.col("node"), "left").select("doc", "h", "line", F.coalesce("component", "id").alias("line_group"))
     kept = grouped.groupBy("line_group").agg(F.min(F.struct("doc", "h", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     gone = grouped.join(kept, "line_group").where(F.struct("doc", "h", "line") != F.col("first")).groupBy(
-        F.col("doc").alias("_doc"), F.col("h").alias("_hash")).agg(F.collect_set("line").alias("_gone"))
+        F.col("doc").alias("in_doc"), F.col("h").alias("in_text")).agg(F.collect_set("line").alias("gone"))
     gone = materialize(gone, "repeats")
-    all_lines = F.split(text_col, "\n", -1)
-    left = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("_gone", i)), "\n"))
-    return told.join(gone, F.col(id_col).cast("long").eqNullSafe(F.col("_doc")) & (F.col("_h") == F.col("_hash")), "left").select(
-        *(left.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-        F.when(F.col(text_col).isNull(), 0).otherwise(F.size(all_lines)).cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"))
+    all_lines = F.split("text", "\n", -1)
+    left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("gone", i)), "\n"))
+    return told.join(gone, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.col("h") == F.col("in_text")), "left").select(
+        *((left if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines)).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))

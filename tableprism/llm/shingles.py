@@ -78,6 +78,15 @@ def sequence_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix((sums[first[1:]] - sums[first[:-1]]) * _powers(_BASE_INVERSE, len(words) + 1)[first[:-1]])
 
 
+def gapped_hashes(words: np.ndarray, first: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of each row's words without those from ``begins`` to ``ends``, both shaped rows by gaps; the others keep their places."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    if len(words):
+        np.cumsum(words * _powers(_BASE, len(words)), out=sums[1:])
+    whole = (sums[first[1:]] - sums[first[:-1]])[:, None]
+    return mix((whole - (sums[ends] - sums[begins])) * _powers(_BASE_INVERSE, len(words) + 1)[first[:-1]][:, None])
+
+
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """For every row the sorted distinct hashes of its shingles."""
     for _, data, offsets in text_slices(texts):
