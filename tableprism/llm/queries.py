@@ -53,7 +53,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels, chosen by id, is held out from training."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
-    tagger = toxicity.fit_tagger(docs.join(read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    tagger = toxicity.fit_tagger(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, tagger).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
 

@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprism.llm.joins import likely_partners
 from tableprism.llm.shingles import mix, shingle_sets
 from tableprism.session import materialize
 
 TOXIC_SAMPLE, CLEAN_SAMPLE = 4_000, 12_000  # most training documents of each label
 SAMPLE_PARTS = 24
-LONGEST_TRAINING_TEXT = 50_000
+LONGEST_STRETCH = 50_000  # characters of a text that training uses
 MOST_FEATURES = 20_000
 SIGNIFICANT = 20.0  # least G statistic of evidence
 LEAST_ODDS = 3.5  # least logarithm of its odds
@@ -80,23 +81,29 @@ class Tagger:
         return out[::-1]
 
 
-def _with_fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the least hash of a text's word triples, which most near-copies of it share."""
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the least hash of its word triples, which most near-copies of it share."""
     for batch in batches:
-        least = [int(mix(g[:1]).view(np.int64)[0]) if len(g) else 0 for g in shingle_sets(batch.column(1), 3)]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], names=["toxic", "text", "h"])
+        least = [int(mix(g[:1]).view(np.int64)[0]) if len(g) else 0 for g in shingle_sets(batch.column(2), 3)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(least, pa.int64())], names=["doc", "code", "h"])
 
 
-def _sample(labelled: DataFrame) -> DataFrame:
-    """A bounded sample of each label, the same in every run.
+def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(toxic, text)`` of a bounded sample of each label, the same in every run.
 
-    Near-copies count about once: otherwise every word of a much-copied toxic text would look toxic.
+    Near-copies count about once: otherwise every word of a much-copied toxic text would look toxic. Of a very
+    long text a stretch of ``LONGEST_STRETCH`` characters is used. Texts are chosen by their fingerprints, and
+    only the chosen ones, whose number is bounded, are fetched.
     """
-    rows = labelled.where((F.length("text") > 0) & (F.length("text") <= LONGEST_TRAINING_TEXT) & F.col("toxic").isin(0, 1)).select(
-        F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(_with_fingerprint, "toxic int, text string, h long")
-    once = rows.groupBy("toxic", "h").agg(F.min("text").alias("text"))
+    marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("marked"), F.col("toxic").cast("int").alias("toxic"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("code"), "text").where(F.length("text") > 0)
+    prints = likely_partners(texts, marks, "doc", "marked").mapInArrow(_fingerprints, "doc long, code long, h long")
+    once = materialize(prints.join(marks, F.col("doc") == F.col("marked")).groupBy("toxic", "h").agg(F.min(F.struct("doc", "code")).alias("at")), "labelled")
     picked = [once.where(F.col("toxic") == y).orderBy("h").limit(n) for y, n in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
-    return picked[0].unionByName(picked[1]).repartition(SAMPLE_PARTS)
+    chosen = materialize(picked[0].unionByName(picked[1]).select("toxic", "h", F.col("at.doc").alias("doc"), F.col("at.code").alias("code")), "chosen")
+    start = F.pmod(F.col("h"), F.greatest(F.length("text") - LONGEST_STRETCH, F.lit(0)) + 1).cast("int") + 1
+    found = texts.join(F.broadcast(chosen), ["doc", "code"]).select("toxic", "h", F.substring(F.col("text"), start, F.lit(LONGEST_STRETCH)).alias("text"))
+    return found.groupBy("toxic", "h").agg(F.min("text").alias("text")).repartition(SAMPLE_PARTS)
 
 
 def _count_features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,9 +164,12 @@ def fit_chain(found: np.ndarray, toxic: np.ndarray, steps: int = 150) -> tuple[f
     return tuple(map(float, w))
 
 
-def fit_tagger(labelled: DataFrame) -> Tagger:
-    """Learn from rows of ``text`` and ``toxic`` (1 or 0; other values are ignored), on a bounded sample of them."""
-    sample = materialize(_sample(labelled), "labelled")
+def fit_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
+    """Learn from ``text`` of ``docs`` and ``toxic`` of ``labels`` (1 or 0; other values are ignored) with equal ``doc_id``.
+
+    Uses a bounded sample: at most ``TOXIC_SAMPLE`` and ``CLEAN_SAMPLE`` documents. Without both labels every text scores 0.
+    """
+    sample = materialize(_sample(docs, labels), "training")
     total = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(total) < 2:
         return Tagger({}, (-5.0, 1.0, 0.0, 0.0, 0.0))
@@ -190,7 +200,7 @@ class _Judge:
         self.tagger, self.plain, self.known = tagger, set(), {}
 
     def __call__(self, text: str | None) -> tuple[float, list[dict]]:
-        lower = (text or "").lower()
+        lower = (text or "").replace("İ", "i").lower()  # the one letter that grows when lower-cased, which would shift all places
         words = WORD.findall(lower)
         for w in set(words) - self.plain:
             if w not in self.known:
@@ -213,8 +223,8 @@ class _Judge:
 def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, score, spans)`` per row of ``docs``: the chance that any word is toxic, and the offending words.
 
-    ``spans`` holds character offsets (of the lower-cased text) and chances. Null, empty and harmless
-    texts score 0. Whole texts are read; other columns are ignored.
+    ``spans`` holds character offsets and chances. Null, empty and harmless texts score 0. Whole texts are
+    read; repeated rows stay, other columns are ignored, and no rows give no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _Judge(tagger)

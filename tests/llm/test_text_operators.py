@@ -229,9 +229,74 @@ def test_toxicity_on_held_out_documents(spark):
             w.insert(rng.randrange(len(w)), rng.choice(["Blarghead", "snorfling"]))
         return " ".join(w)
     rows = [(i, text(i % 3 == 0), int(i % 3 == 0)) for i in range(900)]
-    tagger = toxicity.fit_tagger(spark.createDataFrame([r[1:] for r in rows[:600]] + [(None, 1), ("x", None)], "text string, toxic int"))
-    tests = rows[600:] + [(-1, None, 0), (-2, "", 0)]
+    learnt = spark.createDataFrame(rows[:600] + rows[:3] + [(-3, None, 1), (-4, "x", None), (-5, "w1 " * 40_000, 0)], "doc_id long, text string, toxic int")
+    tagger = toxicity.fit_tagger(learnt.drop("toxic"), learnt.drop("text").distinct())
+    tests = rows[600:] + [(-1, None, 0), (-2, "", 0), (-6, "İİİ w1 " * 9 + "Blarghead", 1)]
     scored = toxicity.score_toxicity(spark.createDataFrame([r[:2] for r in tests], "doc_id long, text string"), tagger).collect()
     truth = {i: (t, y) for i, t, y in tests}
     assert sum((r.score >= 0.3) == truth[r.doc_id][1] for r in scored) >= 0.98 * len(tests)
     assert {truth[r.doc_id][0][s.start:s.end].lower() for r in scored for s in r.spans} == {"blarghead", "snorfling"}
+
+
+def test_marginals_match_all_taggings():
+    """The chance of a toxic token, summed over every way to tag a short text."""
+    rng = np.random.default_rng(3)
+    for _ in range(30):
+        n, weights = int(rng.integers(1, 8)), tuple(rng.normal(0, 1.5, 5))
+        places = sorted(rng.choice(n, int(rng.integers(1, n + 1)), replace=False).tolist())
+        values = rng.uniform(0.1, 4, len(places)).tolist()
+        base, slope, m01, m10, m11 = weights
+        value, total, toxic = dict(zip(places, values)), 0.0, np.zeros(n)
+        for tags in range(2**n):
+            t = [tags >> i & 1 for i in range(n)]
+            score = sum(x * (base + slope * value.get(i, 0.0)) for i, x in enumerate(t))
+            score += sum({(0, 1): m01, (1, 0): m10, (1, 1): m11}.get((a, b), 0.0) for a, b in zip([0, *t], t))
+            total += np.exp(score)
+            toxic += np.exp(score) * np.array(t)
+        assert np.allclose(toxicity.Tagger({}, weights).marginals(places, values, n), (toxic / total)[places])
+
+
+def test_lines_with_one_changed_word_are_found(spark):
+    """Made-up lines of each length against all pairs: those with an edit similarity of 0.8 are nearly all found."""
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 8))) for _ in range(900)]
+    rows = []
+    for i in range(600):
+        line = [rng.choice(words) for _ in range(rng.choice([7, 14, 30, 70]))]
+        changed = list(line)
+        changed[rng.randrange(len(line))] = rng.choice(words)
+        rows += [(i, " ".join(line), len(line)), (10_000 + i, " ".join(changed), len(line))]
+    docs = spark.createDataFrame([(i, t, n, "h") for i, t, n in rows], "doc_id long, text string, gone long, h string")
+    got = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert all(r.h == "h" for r in got.values()) and not any(got[i].n_removed for i in range(600))
+    for n in (14, 30, 70):
+        found = [got[i].n_removed for i, _, size in rows if size == n and i >= 10_000]
+        assert sum(found) >= 0.9 * len(found)
+
+
+def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
+    """All five stages on small tables; a made-up insult marks toxic texts."""
+    plain = [r.text for r in docs.collect()][:60]
+    rng = random.Random(9)
+
+    def some():
+        return " ".join("".join(rng.choices("aeioubcdfg", k=6)) for _ in range(60))
+
+    rows = [(i, some() + (" snorfling" if i % 4 == 0 else ""), "en", f"s{i % 3}", 1) for i in range(160)]
+    rows += [(1000 + i, rows[i][1] + " extra", "en", "s0", 1) for i in (1, 2, 3)] + [(2000, None, None, None, None), rows[5], rows[5]]
+    names = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, names).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    leaked = rows[7][1].split()
+    spark.createDataFrame([("b1", " ".join(leaked[5:25])), ("b2", plain[0])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = [r.doc_id for r in mixed]
+    assert len(ids) == len(set(ids)) and not any(i % 4 == 0 or i >= 1000 or i == 7 for i in ids)
+    assert len(ids) > 40 and all(r.text == rows[r.doc_id][1] and 1 <= r.copies <= 3 for r in mixed)
+
+
+def test_repeated_rows_do_not_swell_the_mix(spark):
+    rows = [(i % 50, "w " * 20, "en", "ab"[i % 2], 40) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    taken = sum(20 * r.copies for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert 0.9 * 4000 <= taken <= 4000
