@@ -26,8 +26,7 @@ def told_apart(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a tagger trained on the labelled ones scores below 0.3."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return without_toxic(docs, fit_tagger(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return without_toxic(docs, fit_tagger(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +54,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of ``copies`` of each."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id")
+    """The documents that the mix takes, with the number of ``copies`` of each; repeated rows are taken alike."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text", "source"))
+    taken = mix_sources(keyed, id_col="_key").groupBy(F.col("doc_id").alias("_key")).agg(F.min("copies").alias("copies")).where("copies > 0")
+    return keyed.join(taken, "_key").select(*docs.columns, "copies")
 
 
 STAGES = [
