@@ -157,12 +157,36 @@ def _near_in_part(rows: pa.Table) -> pa.Table:
     return pa.table({"simhash": near_hashes(hashes, block_masks()[rows.column("choice")[0].as_py()]).view(np.int64)})
 
 
+def common_start(x: str, y: str) -> int:
+    """Number of equal characters at the beginning of both, found by halving."""
+    low, high = 0, min(len(x), len(y))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if x[low:middle] == y[low:middle] else (low, middle - 1)
+    return low
+
+
+def _differing_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut off what both lines of a pair begin and end with, which leaves their edit distance unchanged."""
+    for batch in batches:
+        left, right = [], []
+        for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            start = common_start(x, y)
+            x, y = x[start:], y[start:]
+            end = common_start(x[::-1], y[::-1])
+            left.append(x[: len(x) - end])
+            right.append(y[: len(y) - end])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(left, pa.string()), pa.array(right, pa.string()), batch.column(4)],
+                                         names=["a", "b", "x", "y", "most"])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose normalised lines have the least edit similarity."""
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    longest = F.greatest(F.length("x"), F.length("y"))
-    most = F.floor(longest * (1 - LEAST_SIMILARITY) + 1e-9).cast("int")
-    return both.where(F.abs(F.length("x") - F.length("y")) <= most).where(F.call_function("levenshtein", "x", "y", most) >= 0).select("a", "b")
+    most = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - LEAST_SIMILARITY) + 1e-9).cast("int")
+    parts = both.select("a", "b", "x", "y", most.alias("most")).where(F.abs(F.length("x") - F.length("y")) <= F.col("most")).mapInArrow(
+        _differing_parts, "a long, b long, x string, y string, most int")
+    return parts.where(F.call_function("levenshtein", "x", "y", "most") >= 0).select("a", "b")
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
