@@ -34,7 +34,7 @@ GAPS = 8
 NEAR = 8
 LEAST_SIMILARITY = 0.8
 LEAST_WORDS, LEAST_LETTERS = 2, 8  # lines with less of both stay: they are equal by chance; many scripts write whole sentences as one word
-BITS_AT_ONCE = 200_000
+REACH = 12  # words looked at to find where two lines go on alike
 HASHES_AT_ONCE = 2_000_000
 DEALT = 256  # parts that the blocks of one choice are dealt into
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -46,20 +46,22 @@ LINES_TYPE = "doc long, h long, line int, id long, simhash long, gapped array<lo
 def distinct_words(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's words once, so that common words don't outvote the telling ones; the same form as the arguments."""
     line = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
-    kept = np.sort(np.unique(mix(words ^ mix(line + np.uint64(1))), return_index=True)[1])
+    keys = mix(words ^ mix(line + np.uint64(1)))
+    order = np.argsort(keys)
+    keys = keys[order]
+    kept = np.sort(order[np.r_[True, keys[1:] != keys[:-1]]]) if len(keys) else order
     return words[kept], np.searchsorted(kept, first)
 
 
 def simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Bitwise majority over the word hashes of each line that has words."""
     out, rows = np.zeros(len(first) - 1, np.uint64), np.flatnonzero(first[1:] > first[:-1])
-    while len(rows):
-        n = max(1, int(np.searchsorted(first[rows + 1], first[rows[0]] + BITS_AT_ONCE, "right")))
-        some, rows = rows[:n], rows[n:]
-        low, high = first[some[0]], first[some[-1] + 1]
-        bits = np.unpackbits(words[low:high].view(np.uint8).reshape(-1, 8), axis=1)
-        most = 2 * np.add.reduceat(bits, first[some] - low, axis=0, dtype=np.int32) > (first[some + 1] - first[some])[:, None]
-        out[some] = np.packbits(most, axis=1).view(np.uint64)[:, 0]
+    if len(rows):
+        half, n = np.uint64(32), np.diff(first)[rows].astype(np.uint64)
+        for k in np.arange(32, dtype=np.uint64):  # bits k and k + 32 are counted in the two halves of one number
+            both = np.add.reduceat((words >> k) & np.uint64(1 << 32 | 1), first[rows])
+            low, high = both & np.uint64((1 << 32) - 1), both >> half
+            out[rows] |= (2 * low > n).astype(np.uint64) << k | (2 * high > n).astype(np.uint64) << (k + half)
     return out
 
 
@@ -166,16 +168,37 @@ def common_start(x: str, y: str) -> int:
     return low
 
 
+def edits_at_most(x: str, y: str) -> int:
+    """An upper bound of the edit distance, close where few words differ: the cost of one way through both texts, word by word."""
+    a, b = x.split(" "), y.split(" ")
+    i = j = cost = 0
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            continue
+        # Up to the nearest place where two words agree again, the longer side counts in full, with a space for each word.
+        steps = ((s, n - s) for n in range(1, REACH) for s in range(n + 1))
+        s, t = next(((s, t) for s, t in steps if a[i + s : i + s + 2] == b[j + t : j + t + 2] != []), (len(a) - i, len(b) - j))
+        cost += max(sum(map(len, a[i : i + s])) + s, sum(map(len, b[j : j + t])) + t)
+        i, j = i + s, j + t
+    return cost + sum(map(len, a[i:] + b[j:])) + len(a) - i + len(b) - j
+
+
 def _differing_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut off what both lines of a pair begin and end with, which leaves their edit distance unchanged."""
+    """Cut off what both lines of a pair begin and end with, which leaves their edit distance unchanged.
+
+    Nothing is left of pairs that are known to be near enough.
+    """
     for batch in batches:
         left, right = [], []
-        for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for x, y, most in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
             start = common_start(x, y)
             x, y = x[start:], y[start:]
             end = common_start(x[::-1], y[::-1])
-            left.append(x[: len(x) - end])
-            right.append(y[: len(y) - end])
+            x, y = x[: len(x) - end], y[: len(y) - end]
+            near = edits_at_most(x, y) <= most
+            left.append("" if near else x)
+            right.append("" if near else y)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(left, pa.string()), pa.array(right, pa.string()), batch.column(4)],
                                          names=["a", "b", "x", "y", "most"])
 

@@ -256,6 +256,23 @@ def test_marginals_match_all_taggings():
         assert np.allclose(toxicity.Tagger({}, weights).marginals(places, values, n), (toxic / total)[places])
 
 
+def test_bound_of_the_edit_distance():
+    def distance(x, y):
+        row = list(range(len(y) + 1))
+        for i, c in enumerate(x, 1):
+            last, row = row, [i]
+            for j, d in enumerate(y, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (c != d)))
+        return row[-1]
+
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["", "a", "bc", "def", "é"], k=rng.randrange(8))) for _ in range(60)]
+    assert all(line_dedup.edits_at_most(x, y) >= distance(x, y) for x in texts for y in texts)
+    words = [f"w{i}" for i in range(200)]
+    changed = [*words[:50], "other", *words[51:120], *words[123:]]
+    assert line_dedup.edits_at_most(" ".join(words), " ".join(changed)) == len("other ") + len("w120 w121 w122 ")
+
+
 def test_lines_with_one_changed_word_are_found(spark):
     """Made-up lines of each length against all pairs: those with an edit similarity of 0.8 are nearly all found."""
     rng = random.Random(7)
