@@ -2,7 +2,7 @@
 
 Each view takes typed report rows (``key`` plus the report fields, as read
 by ``sources.reports.parse_reports``) and works inside each row: maps are
-exploded in their stored member order, so no view shuffles. Missing fields
+exploded in their stored member order, so no view of single reports shuffles. Missing fields
 read as 0 and stored nulls stay null, as the dashboard tiles and charts show
 them.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprism.session import materialize
+
 CHART_DIGITS = 2
 
 
@@ -88,3 +90,33 @@ def correlation_grid(reports: DataFrame) -> DataFrame:
     return cells.select("key", F.col("row_pos").cast("int").alias("row_pos"),
                         F.col("col_pos").cast("int").alias("col_pos"), "row_column", "col_column",
                         F.try_element_at(inner, F.col("col_column")).alias("corr"))
+
+
+def column_catalog(reports: DataFrame) -> DataFrame:
+    """One row per column name and role over all reports, with the statistics of all values behind them.
+
+    ``reports`` also hold ``modified``. Output: ``column_name, role, reports, total_rows, latest_key, count, mean, std, min,
+    max``. Counts, means and deviations of single reports add up to those of all their values together: the deviation takes in
+    how far the reports' means lie apart. Incomplete summaries are left out; without any, ``count`` is 0 and the rest null.
+    """
+    def listed(role: str, summary: Column) -> Column:
+        names = F.filter(F.array_distinct(F.coalesce(f"{role}_columns", F.array().cast("array<string>"))), lambda name: name.isNotNull())
+        return F.transform(names, lambda name: F.struct(name.alias("column_name"), F.lit(role).alias("role"), F.try_element_at(summary, name).alias("s")))
+
+    summary = F.col("numeric_summary")
+    columns = F.concat(listed("numeric", summary), listed("categorical", F.lit(None).cast("map<string,map<string,double>>")))
+    rows = reports.select("key", "modified", F.coalesce("total_rows", F.lit(0)).alias("total_rows"), F.inline(columns))
+    n, mean, std, low, high = (F.try_element_at(F.col("s"), F.lit(x)) for x in ("count", "mean", "std", "min", "max"))
+    whole = (n > 0) & mean.isNotNull() & low.isNotNull() & high.isNotNull() & (std.isNotNull() | (n == 1))
+    told = F.when(whole, F.struct(n.alias("n"), mean.alias("mean"), F.coalesce(std, F.lit(0.0)).alias("std"), low.alias("min"), high.alias("max")))
+    rows = materialize(rows.select("key", "modified", "total_rows", "column_name", "role", told.alias("of")), "columns")
+    keys = ["column_name", "role"]
+    totals = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("total_rows").alias("total_rows"), F.max_by("key", F.struct("modified", "key")).alias("latest_key"),
+        F.coalesce(F.sum("of.n"), F.lit(0)).cast("bigint").alias("count"), F.try_divide(F.sum(F.col("of.n") * F.col("of.mean")), F.sum("of.n")).alias("mean"),
+        F.min("of.min").alias("min"), F.max("of.max").alias("max"))
+    apart = F.col("of.mean") - F.col("mean")
+    squares = rows.where("of is not null").join(totals.select(*keys, "mean"), keys).groupBy(*keys).agg(
+        F.sum((F.col("of.n") - 1) * F.col("of.std") * F.col("of.std") + F.col("of.n") * apart * apart).alias("squares"))
+    deviation = F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1)))
+    return totals.join(squares, keys, "left").select(*keys, "reports", "total_rows", "latest_key", "count", "mean", deviation.alias("std"), "min", "max")

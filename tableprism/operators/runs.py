@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprism.operators.ordered import latest_before
+from tableprism.session import materialize
 
 RUN_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 BEGIN, FINISH, STATS = "BEGIN run ", "FINISH run ", "STATS run "
@@ -53,6 +54,22 @@ def profiling_runs(lines: DataFrame) -> DataFrame:
         part("s", f"^{STORED}[^/\\n]*/([^\\n]*)").alias("result_key"), F.col("s.ts").alias("stored_at"), error.alias("error"), outcome.alias("outcome"))
 
 
+def failure_causes(runs: DataFrame) -> DataFrame:
+    """Why runs did not store a report: one row per cause, with how many of them a later run of the same file made up for.
+
+    ``runs`` are those of ``profiling_runs``. Errors that differ only in the file's key or in numbers are one cause. Output:
+    ``cause, runs, files, first_at, last_at, recovered``. Only each file's last successful run is joined to its failed ones.
+    """
+    runs = materialize(runs, "runs")
+    place = F.struct("started_at", "begin_seq")
+    stored = runs.where("outcome = 'stored' and file_key is not null").groupBy("file_key").agg(F.max(place).alias("last_stored"))
+    keyless = F.when(F.col("file_key") != "", F.replace("error", "file_key", F.lit("KEY"))).otherwise(F.col("error"))
+    cause = F.when(F.col("outcome") == "failed", F.regexp_replace(keyless, "[0-9]+", "#")).otherwise(F.col("outcome"))
+    return runs.where("outcome != 'stored'").join(stored, "file_key", "left").groupBy(cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("file_key").alias("files"), F.min("started_at").alias("first_at"),
+        F.max("started_at").alias("last_at"), F.count_if(F.col("last_stored") > place).alias("recovered"))
+
+
 def invocations(lines: DataFrame) -> DataFrame:
     """One row per run id: attempts, first start, last finish, and the time and memory its STATS lines report.
 

@@ -14,6 +14,7 @@ from tableprism.functions.text import report_key as report_key_of
 from tableprism.operators import csv_profile as C
 from tableprism.operators import report as R
 from tableprism.operators import uploads as U
+from tableprism.operators import versions as V
 from tableprism.operators.csv_grid import grid_pages
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import csv_text as T
@@ -77,6 +78,15 @@ def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return types.select("upload_id", "column_pos", "column_name", "dtype", "role")
 
 
+def csv_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that were added, removed or retyped whenever an uploaded CSV replaced an earlier version.
+
+    Header names that are still equal after numbering are numbered on.
+    """
+    parsed = stored_bodies(spark, tables_dir).withColumn("names", T.unique_names(F.col("names")))
+    return V.schema_changes(read_table(spark, tables_dir, UPLOADS), _typed(parsed)[2])
+
+
 def csv_preview_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns, missing cells and distinct inferred types of every accepted body."""
     parsed = stored_bodies(spark, tables_dir)

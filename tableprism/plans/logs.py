@@ -52,6 +52,11 @@ def log_invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.invocations(read_table(spark, tables_dir, RUN_LOG))
 
 
+def run_failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Causes of failed and unfinished profiling runs: how often, on how many files, and how often made up for."""
+    return R.failure_causes(profiling_runs(spark, tables_dir))
+
+
 def upload_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every remotely profiled upload with the runs that read it and how long its report took."""
     return V.upload_turnaround(read_table(spark, tables_dir, UPLOADS), profiling_runs(spark, tables_dir))
@@ -155,3 +160,13 @@ SELECT u.upload_id, file_key, uploaded_at, coalesce(runs, 0) AS runs, coalesce(f
        CASE WHEN reported_at IS NOT NULL THEN 'reported' WHEN replaced_at IS NOT NULL THEN 'replaced' ELSE 'waiting' END AS status
 FROM u LEFT JOIN a USING (upload_id) WHERE compute_mode IS DISTINCT FROM 'local'
 """
+
+RUN_FAILURE_CAUSES_SQL = f"""
+WITH runs AS ({PROFILING_RUNS_SQL})
+SELECT CASE outcome WHEN 'failed' THEN regexp_replace(CASE WHEN file_key != '' THEN replace(error, file_key, 'KEY') ELSE error END, '[0-9]+', '#', 'g')
+                    ELSE outcome END AS cause,
+       count(*) AS runs, count(DISTINCT file_key) AS files, min(started_at) AS first_at, max(started_at) AS last_at,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM runs s WHERE s.outcome = 'stored' AND s.file_key = r.file_key
+                                      AND (s.started_at, s.begin_seq) > (r.started_at, r.begin_seq))) AS recovered
+FROM runs r WHERE outcome != 'stored' GROUP BY 1
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tableprism.functions.text import null_tokens_to_null
 from tableprism.functions.text import report_key as report_key_of
+from tableprism.operators import cleaning
 from tableprism.operators import inventory as I
 from tableprism.operators import preview as P
 from tableprism.operators import report as R
@@ -195,6 +196,22 @@ def upload_row_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.row_changes(read_table(spark, tables_dir, UPLOADS), read_table(spark, tables_dir, ORDER_RECORDS), "order_id", ORDER_COLUMNS[1:])
 
 
+def profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each re-uploaded file's statistics and top values changed from the version before."""
+    return V.profile_drift(read_table(spark, tables_dir, UPLOADS), read_table(spark, tables_dir, ORDER_RECORDS), NUMERIC, CATEGORICAL)
+
+
+def outlier_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current rows' numbers far outside the middle half of their file's column."""
+    rows = stored_current_rows(spark, tables_dir, ("upload_id", "row_no", "file_key", *NUMERIC))
+    return cleaning.outlier_cells(rows, ["upload_id", "row_no"], "file_key", NUMERIC)
+
+
+def value_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values of all current files that differ only in case or white space, and one spelling for each."""
+    return cleaning.value_spellings(current_rows(spark, tables_dir), CATEGORICAL)
+
+
 # ---------------------------------------------------------------------------
 # previews
 # ---------------------------------------------------------------------------
@@ -342,6 +359,44 @@ SELECT file_key, column_name, rank::INTEGER AS rank, value, n FROM (
 WHERE rank <= 5
 """
 
+PROFILE_DRIFT_SQL = f"""
+WITH u AS (SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY uploaded_at DESC, upload_id DESC) AS age FROM uploads WHERE ends_with(file_key, '.csv')),
+h AS (SELECT *, lead(upload_id) OVER (PARTITION BY file_key ORDER BY age) AS previous_upload_id FROM u WHERE upload_id IN (SELECT upload_id FROM order_records)),
+p AS (SELECT file_key, previous_upload_id, upload_id AS current_upload_id FROM h WHERE age = 1 AND previous_upload_id IS NOT NULL),
+r AS (SELECT DISTINCT ON (upload_id, row_no) * FROM order_records WHERE upload_id IN (SELECT previous_upload_id FROM p UNION ALL SELECT current_upload_id FROM p)),
+v AS (SELECT upload_id, 'order_id' AS column_name, order_id::DOUBLE AS x FROM r UNION ALL SELECT upload_id, 'quantity', quantity::DOUBLE FROM r
+      UNION ALL SELECT upload_id, 'price', CASE WHEN NOT isnan(price) THEN price END FROM r),
+s AS (SELECT upload_id, column_name, avg(x) AS mean, CASE WHEN count(x) > 1 AND NOT coalesce(bool_or(isinf(x)), false) THEN stddev_samp(x) END AS std,
+             quantile_cont(x, [0.25, 0.5, 0.75]) FILTER (WHERE x IS NOT NULL) AS q FROM v GROUP BY ALL),
+c AS (SELECT upload_id, column_name, value, count(*)::DOUBLE AS n FROM (
+        SELECT upload_id, unnest(['product', 'category', 'city', 'order_date', 'note']) AS column_name, unnest([product, category, city, order_date, note]) AS value FROM r)
+      WHERE value IS NOT NULL GROUP BY ALL),
+f AS (SELECT upload_id, column_name, unnest(['mean', 'std', '25%', '50%', '75%']) AS measure, '' AS value, unnest([mean, std, q[1], q[2], q[3]]) AS x FROM s
+      UNION ALL SELECT upload_id, column_name, 'top_value', value, n FROM c QUALIFY row_number() OVER (PARTITION BY upload_id, column_name ORDER BY n DESC, value) <= 5)
+SELECT file_key, column_name, measure, value, previous_upload_id, current_upload_id, max(x) FILTER (WHERE upload_id = previous_upload_id AND isfinite(x)) AS previous,
+       max(x) FILTER (WHERE upload_id = current_upload_id AND isfinite(x)) AS current, current - previous AS change
+FROM p JOIN f ON f.upload_id IN (previous_upload_id, current_upload_id) GROUP BY ALL
+"""
+
+OUTLIER_CELLS_SQL = f"""
+WITH v AS (SELECT upload_id, row_no, unnest(['order_id', 'quantity', 'price']) AS column_name, file_key,
+                  unnest([order_id::DOUBLE, quantity::DOUBLE, CASE WHEN NOT isnan(price) THEN price END]) AS value FROM ({CURRENT_ROWS_SQL})),
+q AS (SELECT file_key, column_name, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75 FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT upload_id, row_no, column_name, file_key, value, p25 - 1.5 * (p75 - p25) AS lower, p75 + 1.5 * (p75 - p25) AS upper
+FROM v JOIN q USING (file_key, column_name) WHERE isfinite(p25) AND isfinite(p75) AND (value < lower OR value > upper)
+"""
+
+_WHITE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{b}]+"
+
+VALUE_SPELLINGS_SQL = f"""
+WITH c AS (SELECT column_name, value, count(*) AS n, trim(regexp_replace(replace(upper(value), 'ß', 'SS'), '{_WHITE}', ' ', 'g'), ' ') AS same FROM (
+             SELECT unnest(['product', 'category', 'city', 'order_date', 'note']) AS column_name, unnest([product, category, city, order_date, note]) AS value
+             FROM ({CURRENT_ROWS_SQL})) WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, n, first_value(value) OVER (PARTITION BY column_name, same ORDER BY n DESC, value) AS preferred,
+       (sum(n) OVER (PARTITION BY column_name, same))::BIGINT AS total
+FROM c QUALIFY count(*) OVER (PARTITION BY column_name, same) > 1
+"""
+
 PER_FILE_CORRELATIONS_SQL = f"""
 WITH cur AS ({CURRENT_ROWS_SQL}),
 cells AS (

@@ -53,6 +53,11 @@ def minmax_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.minmax_ranges(_reports(spark, tables_dir))
 
 
+def column_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column name of the archive with its role, its reports, and its statistics over all of them."""
+    return V.column_catalog(parse_reports(read_table(spark, tables_dir, REPORT_FILES), keep=["modified"]))
+
+
 # ---------------------------------------------------------------------------
 # the same results in SQL (DuckDB dialect, view ``report_files``)
 # ---------------------------------------------------------------------------
@@ -117,3 +122,25 @@ SELECT a.key, a.position AS row_pos, b.position AS col_pos, a.column_name AS row
        TRY_CAST(json_extract_string(a.s -> b.column_name, '$') AS DOUBLE) AS corr
 FROM m a JOIN m b USING (key)
 """
+
+
+def _listed(role: str) -> str:
+    return f"""SELECT DISTINCT key, '{role}' AS role, json_extract_string(c, '$') AS column_name
+FROM (SELECT key, unnest(json_extract(body, '$.{role}_columns[*]')) AS c FROM {_READABLE} WHERE json_type(body, '$.{role}_columns') = 'ARRAY')"""
+
+
+COLUMN_CATALOG_SQL = f"""
+WITH l AS ({_listed("numeric")} UNION ALL {_listed("categorical")}),
+m AS (SELECT key, 'numeric' AS role, column_name, TRY_CAST(json_extract_string(s, '$.count') AS DOUBLE) AS n, TRY_CAST(json_extract_string(s, '$.mean') AS DOUBLE) AS mean,
+             TRY_CAST(json_extract_string(s, '$.std') AS DOUBLE) AS std, TRY_CAST(json_extract_string(s, '$.min') AS DOUBLE) AS lo,
+             TRY_CAST(json_extract_string(s, '$.max') AS DOUBLE) AS hi FROM ({_members('numeric_summary')})),
+w AS (SELECT *, sum(n * mean) OVER g / sum(n) OVER g AS whole_mean FROM l JOIN m USING (key, role, column_name)
+      WHERE n > 0 AND mean IS NOT NULL AND lo IS NOT NULL AND hi IS NOT NULL AND (std IS NOT NULL OR n = 1) WINDOW g AS (PARTITION BY column_name)),
+t AS (SELECT column_name, role, sum(n)::BIGINT AS n, any_value(whole_mean) AS mean,
+             CASE WHEN sum(n) > 1 THEN sqrt(sum((n - 1) * coalesce(std, 0) ** 2 + n * (mean - whole_mean) ** 2) / (sum(n) - 1)) END AS std, min(lo) AS lo, max(hi) AS hi
+      FROM w GROUP BY ALL)
+SELECT l.column_name, l.role, count(*) AS reports, sum(coalesce(TRY_CAST(json_extract_string(body, '$.total_rows') AS BIGINT), 0))::BIGINT AS total_rows,
+       arg_max(key, (modified, key)) AS latest_key, coalesce(any_value(t.n), 0) AS count, any_value(t.mean) AS mean, any_value(t.std) AS std, any_value(lo) AS min, any_value(hi) AS max
+FROM l JOIN report_files USING (key) LEFT JOIN t ON t.column_name = l.column_name AND t.role = l.role
+WHERE l.column_name IS NOT NULL GROUP BY ALL
+"""

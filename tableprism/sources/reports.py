@@ -15,6 +15,8 @@ the earlier report whole and never leaves a partial one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +40,10 @@ def _readable(body: Column) -> Column:
     return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & listed.isNotNull() & member.isNotNull(), F.lit(False))
 
 
-def parse_reports(files: DataFrame, key: str = "key", body: str = "body") -> DataFrame:
-    """Typed report rows (``key`` then the report fields) for the readable bodies."""
-    typed = files.where(_readable(F.col(body))).select(F.col(key).alias("key"), F.from_json(body, REPORT_SCHEMA).alias("_r"))
-    return typed.select("key", *[F.col(f"_r.{f}").alias(f) for f in REPORT_FIELDS])
+def parse_reports(files: DataFrame, key: str = "key", body: str = "body", keep: Sequence[str] = ()) -> DataFrame:
+    """Typed report rows (``key``, the columns to ``keep``, then the report fields) for the readable bodies."""
+    typed = files.where(_readable(F.col(body))).select(F.col(key).alias("key"), *keep, F.from_json(body, REPORT_SCHEMA).alias("_r"))
+    return typed.select("key", *keep, *[F.col(f"_r.{f}").alias(f) for f in REPORT_FIELDS])
 
 
 def rejected_reports(files: DataFrame, key: str = "key", body: str = "body") -> DataFrame:

@@ -51,6 +51,11 @@ CASES = {
     "log_invocations": (logs.log_invocations, logs.LOG_INVOCATIONS_SQL),
     "upload_turnaround": (logs.upload_turnaround, logs.UPLOAD_TURNAROUND_SQL),
     "upload_row_changes": (order_files.upload_row_changes, order_files.UPLOAD_ROW_CHANGES_SQL),
+    "profile_drift": (order_files.profile_drift, order_files.PROFILE_DRIFT_SQL),
+    "outlier_cells": (order_files.outlier_cells, order_files.OUTLIER_CELLS_SQL),
+    "value_spellings": (order_files.value_spellings, order_files.VALUE_SPELLINGS_SQL),
+    "run_failure_causes": (logs.run_failure_causes, logs.RUN_FAILURE_CAUSES_SQL),
+    "column_catalog": (report_archive.column_catalog, report_archive.COLUMN_CATALOG_SQL),
     "folder_usage": (bucket.folder_usage, bucket.FOLDER_USAGE_SQL),
     "latest_events": (logs.latest_events, logs.LATEST_EVENTS_SQL),
 }
