@@ -7,6 +7,7 @@ than ``n`` has one shingle, its whole word sequence; a text without words has no
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,24 @@ _IN_WORD = np.ones(256, bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def _new_powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+@lru_cache(maxsize=2)
+def _slice_powers(base: np.uint64) -> np.ndarray:
+    powers = _new_powers(base, SLICE_BYTES + 1)
+    powers.setflags(write=False)
+    return powers
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers; those for slices of ordinary size are kept, a longer text has its own."""
+    return _slice_powers(base)[:n] if n <= SLICE_BYTES + 1 else _new_powers(base, n)
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, bytes, row offsets)`` of consecutive rows, about ``SLICE_BYTES`` each; null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
