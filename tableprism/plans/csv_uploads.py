@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprism.functions.text import null_tokens_to_null
 from tableprism.functions.text import report_key as report_key_of
 from tableprism.operators import csv_profile as C
 from tableprism.operators import report as R
 from tableprism.operators import uploads as U
 from tableprism.operators import versions as V
 from tableprism.operators.csv_grid import grid_pages
+from tableprism.operators.dependencies import minimal_keys
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import csv_text as T
 from tableprism.sources.csv_files import read_csv_texts
@@ -149,6 +151,42 @@ def csv_grid_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid_pages(recs, types, [("numeric", 0, ">=", 10.0), ("categorical", 0, "contains", "1")], ("numeric", -1))
 
 
+def csv_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest set of columns that tells the records of an accepted body apart, for bodies of two or more records."""
+    parsed = T.accepted(stored_bodies(spark, tables_dir)).where(F.size("data") > 1)
+    padded = F.transform("names", lambda _, i: null_tokens_to_null(F.get(F.col("fields"), i)))
+    keys = minimal_keys(T.records(parsed).select("upload_id", padded.alias("record")), "upload_id", "record")
+    return keys.join(parsed.select("upload_id", "names"), "upload_id").select(
+        "upload_id", F.array_join(F.col("positions").cast("array<string>"), ",").alias("positions"),
+        F.transform("positions", lambda p: F.get(F.col("names"), p)).alias("column_names"), F.size("positions").alias("n_columns"))
+
+
+def merged_csv_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile for all current CSV files with the same header, column by column.
+
+    The files' records are taken as one dataset, named after its least file key: types, statistics and the most frequent
+    value are decided over all of them, so it does not matter which file holds which record.
+    """
+    current = U.current_uploads(read_table(spark, tables_dir, UPLOADS)).select("upload_id", F.col("file_key").alias("_key"))
+    bodies = read_table(spark, tables_dir, CSV_BODIES).join(current, "upload_id").withColumn("file_key", F.col("_key"))
+    parsed = materialize(T.accepted(T.parse_bodies(bodies)), "parsed-bodies")
+    merged = materialize(parsed.groupBy("names").agg(F.min("file_key").alias("dataset"), F.count(F.lit(1)).alias("files"),
+                                                     F.sum(F.size("data")).alias("total_rows")), "datasets")
+    # the dataset takes the place of the upload in the column statistics
+    columns = merged.select(F.col("dataset").alias("upload_id"), F.col("dataset").alias("file_key"), "files", "total_rows",
+                            F.posexplode("names").alias("column_pos", "column_name"))
+    named = parsed.join(merged.select("names", "dataset"), "names").withColumn("upload_id", F.col("dataset"))
+    cells = C.with_null_tokens(T.fields(T.records(named)))
+    types = materialize(C.infer_types(cells, columns.drop("files")), "csv-types")
+    place = ["upload_id", "column_pos"]
+    top = C.top_values(cells, types, 1).select(*place, F.col("value").alias("top_value"), F.col("n").alias("top_count"))
+    out = columns.drop("file_key").join(types.select(*place, "dtype", "role", "non_null"), place).join(
+        C.numeric_stats(cells, types).drop("column_name"), place, "left").join(top, place, "left")
+    return out.select(F.col("upload_id").alias("dataset"), "column_pos", "column_name", "files", "total_rows",
+                      (F.col("total_rows") - F.col("non_null")).alias("null_cells"), "dtype", "role",
+                      "count", "mean", "std", "min", "p25", "p50", "p75", "max", "top_value", "top_count")
+
+
 # ---------------------------------------------------------------------------
 # reports
 # ---------------------------------------------------------------------------

@@ -25,6 +25,7 @@ from tableprism.operators import report as R
 from tableprism.operators import stats as S
 from tableprism.operators import uploads as U
 from tableprism.operators import versions as V
+from tableprism.operators.dependencies import column_dependencies as dependencies_of
 from tableprism.plans.order_table import profile_sql
 from tableprism.session import materialize, scratch_path
 from tableprism.sources import raw_zone
@@ -212,6 +213,11 @@ def value_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.value_spellings(current_rows(spark, tables_dir), CATEGORICAL)
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column of every current file determines each other one."""
+    return dependencies_of(current_rows(spark, tables_dir), "file_key", ORDER_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # previews
 # ---------------------------------------------------------------------------
@@ -295,6 +301,20 @@ SELECT upload_id, previous_upload_id, file_key, change, row_no, order_id, change
 WHERE changed_columns IS NULL OR len(changed_columns) > 0
 """
 
+_COMPARED = ", ".join(f"({i}, '{c}', " + (f"CASE WHEN NOT isnan({c}) THEN ({c} + 0.0)::VARCHAR END)" if c == "price" else f"{c}::VARCHAR)")
+                      for i, c in enumerate(ORDER_COLUMNS))
+COLUMN_DEPENDENCIES_SQL = f"""
+WITH cells AS (SELECT r.file_key, r.upload_id, r.row_no, v.* FROM ({CURRENT_ROWS_SQL}) r, LATERAL (VALUES {_COMPARED}) v(i, name, value)),
+n AS (SELECT a.file_key, a.name AS column_a, b.name AS column_b, a.value,
+             count(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) AS n
+      FROM cells a JOIN cells b ON a.upload_id = b.upload_id AND a.row_no = b.row_no AND a.i != b.i
+      GROUP BY a.file_key, a.name, b.name, a.value, b.value),
+best AS (SELECT file_key, column_a, column_b, value, max(n) AS most, sum(n) AS n FROM n GROUP BY ALL)
+SELECT file_key, column_a, column_b, sum(n)::BIGINT AS n_rows, count(*) FILTER (WHERE n > 0) AS distinct_a, sum(most)::BIGINT AS kept,
+       CASE WHEN sum(n) > 0 THEN sum(most) / sum(n) END AS strength
+FROM best GROUP BY file_key, column_a, column_b
+"""
+
 REPORT_FRESHNESS_SQL = f"""
 WITH k AS (SELECT file_key, upload_id, uploaded_at,
                   'reports/' || replace(CASE WHEN starts_with(file_key, 'raw-data/') THEN file_key[10:] ELSE file_key END,

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableprism.functions.text import replace_all
 from tableprism.operators import report_views as V
+from tableprism.sources.listing import list_objects, read_objects
 from tableprism.sources.reports import REPORT_FIELDS, parse_reports, rejected_reports
 from tableprism.sources.tables import REPORT_FILES, read_table
 
@@ -58,6 +61,20 @@ def column_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.column_catalog(parse_reports(read_table(spark, tables_dir, REPORT_FILES), keep=["modified"]))
 
 
+def stored_report_tiles(spark: SparkSession, root: str, prefix: str = "reports/") -> DataFrame:
+    """The headline tiles of every '.json' object under ``root`` whose key starts with ``prefix``.
+
+    Objects that are not one complete JSON object in UTF-8 are listed with ``readable`` false and no tiles.
+    """
+    objects = list_objects(spark, root, prefix).where(F.col("key").endswith(".json"))
+    text = F.col("content").cast("string")
+    bodies = read_objects(objects, root).select("key", F.when(F.is_valid_utf8(text), text).alias("body"))
+    tiles = V.report_kpis(parse_reports(bodies)).withColumn("readable", F.lit(True))
+    return objects.join(tiles, "key", "left").select(
+        "key", replace_all(F.col("key"), "reports/", "").alias("name"), "size", F.coalesce("readable", F.lit(False)).alias("readable"),
+        "total_rows", "total_columns", "n_numeric", "n_categorical")
+
+
 # ---------------------------------------------------------------------------
 # the same results in SQL (DuckDB dialect, view ``report_files``)
 # ---------------------------------------------------------------------------

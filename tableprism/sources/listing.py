@@ -59,3 +59,18 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         folders = found.where("is_folder").select(F.col("key").alias("folder"))
     return reduce(DataFrame.unionByName, levels).select("key", "size", F.timestamp_micros("modified_us").alias("modified"),
                                                         F.lit(None).cast("string").alias("storage_class"))
+
+
+def _read_objects(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = resolve(root)
+        for batch in batches:
+            for key in batch.column(0).to_pylist():
+                with fs.open_input_stream(posixpath.join(base, key), compression=None) as stored:
+                    yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([stored.read()], pa.binary())], names=["key", "content"])
+    return run
+
+
+def read_objects(objects: DataFrame, root: str) -> DataFrame:
+    """``key, content`` of each listed object, one object at a time in each task."""
+    return spread(objects.select("key")).mapInArrow(_read_objects(root), "key string, content binary")

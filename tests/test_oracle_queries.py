@@ -53,6 +53,7 @@ CASES = {
     "upload_row_changes": (order_files.upload_row_changes, order_files.UPLOAD_ROW_CHANGES_SQL),
     "profile_drift": (order_files.profile_drift, order_files.PROFILE_DRIFT_SQL),
     "outlier_cells": (order_files.outlier_cells, order_files.OUTLIER_CELLS_SQL),
+    "column_dependencies": (order_files.column_dependencies, order_files.COLUMN_DEPENDENCIES_SQL),
     "value_spellings": (order_files.value_spellings, order_files.VALUE_SPELLINGS_SQL),
     "run_failure_causes": (logs.run_failure_causes, logs.RUN_FAILURE_CAUSES_SQL),
     "column_catalog": (report_archive.column_catalog, report_archive.COLUMN_CATALOG_SQL),
