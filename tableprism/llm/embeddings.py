@@ -1,10 +1,13 @@
 """Link near-duplicate embeddings by a subspace pigeonhole join.
 
-Unit vectors of cosine ``c`` are at a squared distance of ``2 - 2c``. After one fixed random rotation the
-coordinates are split into blocks. If two vectors are close, then in some block their squared distance
-is within the block's share of that budget. Each block is joined on its own: vectors are dealt out by
-a leading coordinate in strips as wide as the block's radius, so partners lie in the same or the next
-strip, and long strips are cut into bounded chunks. The exact cosine decides on every candidate.
+Unit vectors of cosine ``c`` are at a squared distance of ``2 - 2c``. After one rotation the coordinates are split
+into blocks. If two vectors are close, then in some block their squared distance is within the block's share of that
+budget. Each block is joined on its own: vectors are dealt out by a leading coordinate in strips as wide as the
+block's radius, so partners lie in the same or the next strip, and long strips are cut into bounded chunks. Only
+pairs within the block's share are candidates, and the exact cosine decides on each of them.
+
+The rotation is fitted to a sample, so that the leading coordinates spread the vectors of a label widely. It
+changes how many pairs are looked at, never which are linked.
 """
 
 from __future__ import annotations
@@ -20,29 +23,48 @@ from tableprism.session import materialize
 BLOCK = 16
 CHUNK = 1_000
 SLACK = 1e-9  # rounding of a rotated distance
-
-
-def rotation(size: int) -> np.ndarray:
-    """A random orthogonal matrix, the same in every task."""
-    return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
+SAMPLE = 2_000  # vectors that a rotation is fitted to
+PAIRS = 100_000  # cosines computed at once
 
 
 def _blocks(size: int) -> list[slice]:
     return [slice(a, min(a + BLOCK, size)) for a in range(0, size, BLOCK)]
 
 
+def _rotation(size: int, fitted: dict[int, np.ndarray]) -> np.ndarray:
+    """The fitted rotation of vectors of this length, else a random one; the same in every task."""
+    return fitted[size] if size in fitted else np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
+
+
+def fit_rotations(sample: pd.DataFrame) -> dict[int, np.ndarray]:
+    """Rotations by vector length whose blocks begin with the directions in which vectors of one label differ most.
+
+    Lengths with fewer sampled vectors than coordinates have none.
+    """
+    fitted = {}
+    for size, some in sample.groupby(sample.embedding.map(len)):
+        if len(some) >= size:
+            unit = pd.DataFrame(_unit(np.array(some.embedding.tolist(), float)))
+            within = unit - unit.groupby(some.label.to_numpy()).transform("mean")
+            directions = np.linalg.eigh(within.T.to_numpy() @ within.to_numpy())[1][:, ::-1]
+            starts = [part.start for part in _blocks(size)]
+            fitted[size] = np.empty((size, size))
+            fitted[size][:, starts + np.delete(np.arange(size), starts).tolist()] = directions
+    return fitted
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
 
 
-def _strips(budget: float):
+def _strips(budget: float, fitted: dict[int, np.ndarray]):
     """The strip of each vector in each block."""
     def run(frames):
         for frame in frames:
             out = []
             for size, some in frame.groupby(frame.embedding.map(len)):
-                turned = _unit(np.array(some.embedding.tolist(), float)) @ rotation(size)
+                turned = _unit(np.array(some.embedding.tolist(), float)) @ _rotation(size, fitted)
                 for k, part in enumerate(_blocks(size)):
                     width = np.sqrt(budget * (part.stop - part.start) / size) + SLACK
                     out.append(pd.DataFrame({"vec_id": some.vec_id, "label": some.label, "size": size, "block": k, "strip": np.floor(turned[:, part.start] / width).astype(int)}))
@@ -51,7 +73,20 @@ def _strips(budget: float):
     return run
 
 
-def _links(least: float, budget: float):
+def candidates(u: np.ndarray, v: np.ndarray, block: int, budget: float) -> np.ndarray:
+    """Which pairs of rotated vectors are within this block's share of the budget, and of no earlier block's."""
+    def near(part: slice) -> np.ndarray:
+        p, q = u[:, part], v[:, part]
+        return (p**2).sum(1)[:, None] + (q**2).sum(1)[None, :] - 2 * p @ q.T <= budget * (part.stop - part.start) / u.shape[1] + SLACK
+
+    *earlier, own = _blocks(u.shape[1])[: block + 1]
+    found = near(own)
+    for part in earlier if found.any() else ():
+        found &= ~near(part)
+    return found
+
+
+def _links(least: float, budget: float, fitted: dict[int, np.ndarray]):
     """Weighted number of links of each vector, and links that span the components, of two chunks."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = (rows[rows.side == s] for s in (0, 1))
@@ -60,16 +95,15 @@ def _links(least: float, budget: float):
         if not len(a) or not len(b):
             return pd.DataFrame({"a": [], "b": [], "n": []})
         x, y = (_unit(np.array(s.embedding.tolist(), float)) for s in (a, b))
-        linked = x @ y.T >= least
-        turn = rotation(x.shape[1])
-        u, v = x @ turn, y @ turn
-        for k, part in enumerate(_blocks(x.shape[1])[: block + 1]):  # a pair counts in the first block that finds it
-            p, q = u[:, part], v[:, part]
-            near = (p**2).sum(1)[:, None] + (q**2).sum(1)[None, :] - 2 * p @ q.T <= budget * (part.stop - part.start) / x.shape[1] + SLACK
-            linked &= near if k == block else ~near
-        ids, others = a.vec_id.to_numpy(), b.vec_id.to_numpy()
+        turn = _rotation(x.shape[1], fitted)
+        linked = candidates(x @ turn, y @ turn, block, budget)
         if same:
             np.fill_diagonal(linked, False)
+        left, right = np.nonzero(linked)
+        for at in range(0, len(left), PAIRS):
+            i, j = left[at : at + PAIRS], right[at : at + PAIRS]
+            linked[i, j] = np.einsum("ij,ij->i", x[i], y[j]) >= least
+        ids, others = a.vec_id.to_numpy(), b.vec_id.to_numpy()
         counts = [(ids, linked @ b.copies.to_numpy())] + ([] if same else [(others, a.copies.to_numpy() @ linked)])
         out = [pd.DataFrame({"a": i, "b": i, "n": n}) for i, n in counts]
         out.append(pd.DataFrame(spanning_links(linked, ids, others), columns=["a", "b"], dtype="int64").assign(n=0))
@@ -93,8 +127,9 @@ def embedding_components(vectors: DataFrame, least_cosine: float = 0.93, id_col:
     rows = rows.withColumn("copy", F.when(F.coalesce(usable, F.lit(False)), F.struct("label", F.xxhash64("embedding").alias("h"), F.hash("embedding").alias("g"))))
     distinct = materialize(rows.where("copy is not null").groupBy("copy").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")), "vectors")
+    fitted = fit_rotations(distinct.orderBy("copy.h", "vec_id").limit(SAMPLE).select("copy.label", "embedding").toPandas())
     strips = materialize(distinct.select("vec_id", F.col("copy.label").alias("label"), "embedding").mapInPandas(
-        _strips(budget), "vec_id long, label string, size int, block int, strip int"), "strips")
+        _strips(budget, fitted), "vec_id long, label string, size int, block int, strip int"), "strips")
     place = ["label", "size", "block", "strip"]
     chunks = strips.groupBy(place).agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
     nearby = chunks.withColumn("next", F.explode(F.array(F.col("strip"), F.col("strip") + 1))).join(
@@ -108,7 +143,7 @@ def embedding_components(vectors: DataFrame, least_cosine: float = 0.93, id_col:
     dealt = strips.join(chunks, place).withColumn("chunk", F.expr("cast(pmod(xxhash64(vec_id), chunks) as int)")).drop("chunks").join(
         sides, [*place, "chunk"]).join(distinct.select("vec_id", "copies", "embedding"), "vec_id")
     found = materialize(dealt.select("tile", "block", "same", "side", "vec_id", "copies", "embedding").groupBy("tile").applyInPandas(
-        _links(least_cosine, budget), "a long, b long, n long"), "near")
+        _links(least_cosine, budget, fitted), "a long, b long, n long"), "near")
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
     roots = connected_components(found.where("a != b"), "a", "b").toDF("vec_id", "root")
     named = distinct.select("copy", "vec_id", "copies").join(counts, "vec_id", "left").join(roots, "vec_id", "left").select(

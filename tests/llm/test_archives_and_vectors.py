@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tableprism.llm import embeddings, warc
@@ -59,3 +60,23 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
     for i in range(260):
         assert (got[i].n_links, got[i].component_id) == (near[i].sum() - 1, np.flatnonzero(reach[i])[0])
     assert all((r.n_links, r.kept) == (0, True) for i, r in got.items() if i >= 1000) and len(got) == len(rows)
+
+
+def test_few_pairs_reach_the_cosine():
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.standard_normal((100, 64)), 6, axis=0) + 0.1 * rng.standard_normal((600, 64))
+    turn = embeddings.fit_rotations(pd.DataFrame({"label": "a", "embedding": list(x)}))[64]
+    assert np.allclose(turn @ turn.T, np.eye(64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    found = [embeddings.candidates(x @ turn, x @ turn, block, 2 - 2 * 0.93) for block in range(4)]
+    compared = np.sum(found, axis=0)
+    assert compared.max() == 1 and (compared[x @ x.T >= 0.93] == 1).all()
+    assert compared.sum() < 0.02 * compared.size
+
+
+def test_vectors_with_repeated_ids_and_more_columns(spark):
+    rows = [(1, [1.0, 0.0], "a", 9), (1, [1.0, 0.0], "a", 9), (2, [1.0, 0.01], "a", 9), (3, [0.0, 1.0], "a", 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string, copies int")
+    got = sorted(map(tuple, embeddings.embedding_components(vectors).collect()))
+    assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)]
+    assert embeddings.embedding_components(vectors.limit(0)).count() == 0
