@@ -29,12 +29,15 @@ def _complete(path: str) -> bool:
 
 
 def previous(spark: SparkSession, root: str, batch_id: int, part: str) -> DataFrame | None:
-    """The snapshot part written by batch ``batch_id - 1``, or None for the first batch."""
+    """The snapshot part written by batch ``batch_id - 1``, or None for the first batch.
+
+    A later batch without one raises an error, as going on from nothing would lose all earlier input.
+    """
     if batch_id == 0:
         return None
     path = _slot(root, batch_id - 1, part)
     if not _complete(path):
-        return None
+        raise FileNotFoundError(f"{path} holds no complete snapshot of batch {batch_id - 1}; start again with a new checkpoint and output folder")
     return spark.read.parquet(path).drop(BATCH)
 
 

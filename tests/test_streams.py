@@ -41,11 +41,18 @@ def test_feed_survives_restart_and_replay(spark, data_dir, scratch):
     got = streams.latest_events_stream(spark, src, root).collect()
     want = logs.latest_events(spark, f"{data_dir}/{SF}").collect()
     assert len(want) == 30 and not diff_rows(got, want)
-    last = spark.read.parquet(f"{src}/activity_feed.parquet")
-    feed.refresh(last, 7, f"{scratch}/feed-replay")
-    once = feed.snapshot(spark, f"{scratch}/feed-replay").collect()
-    feed.refresh(last, 7, f"{scratch}/feed-replay")
-    assert not diff_rows(feed.snapshot(spark, f"{scratch}/feed-replay").collect(), once)
+    replay = f"{scratch}/feed-replay"
+    feed.refresh(parts[0], 0, replay)
+    feed.refresh(parts[2], 1, replay)
+    once = feed.snapshot(spark, replay).collect()
+    feed.refresh(parts[2], 1, replay)
+    assert not diff_rows(feed.snapshot(spark, replay).collect(), once)
+
+
+def test_a_lost_snapshot_stops_the_feed(spark, data_dir, scratch):
+    activity = read_table(spark, f"{data_dir}/{SF}", "activity_feed")
+    with pytest.raises(FileNotFoundError):
+        feed.refresh(activity, 7, f"{scratch}/feed-lost")
 
 
 def test_log_tail_survives_restart_with_late_and_repeated_events(spark, data_dir, scratch):
