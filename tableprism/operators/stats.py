@@ -156,6 +156,7 @@ def describe_cells(cells: DataFrame, keys: Sequence[str], value: str = "x") -> D
 
 
 BRACKET_ACCURACY = 10_000
+SENT_TO_ALL = 100_000  # groups whose brackets are sent to every task; more are joined by sorting
 
 
 def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
@@ -181,10 +182,14 @@ def _near_targets(cells: DataFrame, keys: list[str], value: str, probs: Sequence
 
     A gap keeps its least value once and its greatest for all the others, since a target rank may be next
     to a bracket. ``_gap`` marks the latter row where it stands for values other than its own.
+
+    The brackets are stored and counted, so that the join is chosen by their true number. Left to estimates, which
+    go by the size of the sketches and of the compressed table, it may send all values through the driver instead.
     """
     v, margin, k = F.col(value), 3.0 / BRACKET_ACCURACY, len(probs)
     ends = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    bounds = cells.groupBy(*keys).agg(F.percentile_approx(v, ends, BRACKET_ACCURACY).alias("_b"))
+    bounds = materialize(cells.groupBy(*keys).agg(F.percentile_approx(v, ends, BRACKET_ACCURACY).alias("_b")), "brackets")
+    bounds = bounds.hint("broadcast" if bounds.count() <= SENT_TO_ALL else "merge")
     inside, passed = F.lit(False), F.lit(0)
     for i in range(k):
         inside = inside | v.between(F.col("_b")[i], F.col("_b")[k + i])

@@ -24,6 +24,36 @@ def test_quartiles_match_percentile_on_repeats(spark):
     assert [got.p25, got.p50, got.p75] == pytest.approx(want)
 
 
+def _many_values(spark):
+    """Five columns of distinct values, whose sketches are larger than the table is estimated to be."""
+    return spark.range(0, 160_000, numPartitions=8).selectExpr(*[f"cast((id * {7 + 2 * i}) % 160001 as double) as c{i}" for i in range(5)])
+
+
+@pytest.mark.parametrize("statistic", [
+    S.numeric_describe,
+], ids=["describe"])
+def test_values_are_not_sent_to_every_task(spark, monkeypatch, statistic):
+    joined, store = [], S.materialize
+
+    def watched(df, label):
+        if label == "near-quantiles":
+            df.collect()
+            joined.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(S, "materialize", watched)
+    statistic(_many_values(spark)).collect()
+    assert joined and not any("BuildLeft" in plan for plan in joined)
+
+
+def test_quartiles_of_more_groups_than_are_sent_to_all(spark, monkeypatch):
+    monkeypatch.setattr(S, "SENT_TO_ALL", 1)
+    df = spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x")
+    got = {r.g: (r.p25, r.p50, r.p75) for r in S.numeric_quartiles(df, ["g"], ["x"]).collect()}
+    want = {r.g: tuple(r.q) for r in df.groupBy("g").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q")).collect()}
+    assert got == want
+
+
 def test_pairwise_complete_correlation(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 1.0), (3.0, 5.0), (100.0, None), (None, 7.0)], "a double, b double")
     m = {(r.column_a, r.column_b): r.corr for r in S.correlation_matrix(df).collect()}
