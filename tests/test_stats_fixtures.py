@@ -31,7 +31,8 @@ def _many_values(spark):
 
 @pytest.mark.parametrize("statistic", [
     S.numeric_describe,
-], ids=["describe"])
+    S.numeric_quartiles,
+], ids=["describe", "quartiles"])
 def test_values_are_not_sent_to_every_task(spark, monkeypatch, statistic):
     joined, store = [], S.materialize
 
