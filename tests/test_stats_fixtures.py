@@ -32,7 +32,8 @@ def _many_values(spark):
 @pytest.mark.parametrize("statistic", [
     S.numeric_describe,
     S.numeric_quartiles,
-], ids=["describe", "quartiles"])
+    lambda df: R.profile_report(df, "many"),
+], ids=["describe", "quartiles", "report"])
 def test_values_are_not_sent_to_every_task(spark, monkeypatch, statistic):
     joined, store = [], S.materialize
 
