@@ -20,6 +20,8 @@ Roles: ``int64`` and ``float64`` are numeric, ``object`` categorical, ``bool`` n
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,41 +99,55 @@ def top_values(cells: DataFrame, types: DataFrame, k: int = 5) -> DataFrame:
     return S.top_k(counts, list(KEYS), k).select(*KEYS, "rank", "value", "n")
 
 
-def correlations(recs: DataFrame, types: DataFrame) -> DataFrame:
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _pair_correlation(xs: Column, ys: Column) -> Column:
+    """Pearson's r of two equally long arrays over the places where both have a value, by running means."""
+    def step(m: Column, p: Column) -> Column:
+        def moved(n: Column) -> Column:
+            dx, dy = p["x"] - m["mx"], p["y"] - m["my"]
+            mx, my = m["mx"] + dx / n, m["my"] + dy / n
+            return F.struct(n.alias("n"), mx.alias("mx"), my.alias("my"), (m["sxy"] + dx * (p["y"] - my)).alias("sxy"),
+                            (m["sxx"] + dx * (p["x"] - mx)).alias("sxx"), (m["syy"] + dy * (p["y"] - my)).alias("syy"))
+        return moved(m["n"] + 1.0)
+
+    points = F.filter(F.zip_with(xs, ys, lambda x, y: F.struct(x.alias("x"), y.alias("y"))), lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+    start = F.struct(*[F.lit(0.0).alias(c) for c in ("n", "mx", "my", "sxy", "sxx", "syy")])
+    return F.aggregate(points, start, step, lambda m: pearson_from_moments(m["sxy"], m["sxx"], m["syy"]))
+
+
+def correlations(bodies: DataFrame, types: DataFrame) -> DataFrame:
     """Pearson matrix of the numeric columns of each body with two or more:
     ``upload_id, pos_a, pos_b, column_a, column_b, corr``.
 
-    Works on records, not fields: each record emits its values for every
-    unordered pair of its body's numeric columns, and the co-moments are
-    summed per pair with partial aggregation. The matrix is mirrored at the end.
+    ``bodies`` are accepted bodies, one row each. A body's matrix is computed within its row, for every column whose
+    values all read as numbers, and the types then pick from it. So no record is shuffled, sorted or copied per pair.
     """
+    def numbers(position: Column) -> Column:
+        """The column's finite values less the least of them (co-moments of large values are exact only near zero), or null for text."""
+        def text(record: Column) -> Column:
+            return null_tokens_to_null(F.get(record, position))
+
+        is_text = F.exists("data", lambda r: text(r).isNotNull() & numeric_value(text(r)).isNull())
+        values = F.transform("data", lambda r: finite_or_null(numeric_value(text(r))))
+        return F.when(~is_text, _bound(values, lambda xs: _bound(F.array_min(xs), lambda least: F.transform(xs, lambda x: x - least))))
+
+    def matrix(columns: Column) -> Column:
+        """Row i holds column i with itself and every later one."""
+        return F.transform(columns, lambda a, i: F.transform(
+            F.slice(columns, i + 1, F.size(columns) - i), lambda b: F.when(a.isNotNull() & b.isNotNull(), _pair_correlation(a, b))))
+
+    found = bodies.select("upload_id", _bound(F.transform("names", lambda _, i: numbers(i)), matrix).alias("_r"))
     num = types.where(F.col("role") == "numeric").groupBy("upload_id").agg(
-        F.sort_array(F.collect_list(F.struct("column_pos", "column_name"))).alias("_cols"))
-    num = num.where(F.size("_cols") >= 2)
-    pairs = F.flatten(F.transform(
-        "_cols", lambda a, i: F.transform(F.slice("_cols", i + 1, F.size("_cols") - i),
-                                          lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    bodies = num.select("upload_id", pairs.alias("_pairs"))
-
-    def value(pos: Column) -> Column:
-        return finite_or_null(numeric_value(null_tokens_to_null(F.get(F.col("fields"), pos))))
-
-    emitted = recs.select("upload_id", "fields").join(bodies, "upload_id").select(
-        "upload_id", F.explode("_pairs").alias("p"), "fields").select(
-        "upload_id", F.col("p.a.column_pos").alias("pos_a"), F.col("p.b.column_pos").alias("pos_b"),
-        F.col("p.a.column_name").alias("column_a"), F.col("p.b.column_name").alias("column_b"),
-        value(F.col("p.a.column_pos")).alias("xa"), value(F.col("p.b.column_pos")).alias("xb"))
-    # co-moments of large values are exact only near zero, so each column is shifted by its least value
-    least = emitted.where("pos_a = pos_b and xa is not null").groupBy("upload_id", "pos_a").agg(F.min("xa").alias("m")).groupBy(
-        "upload_id").agg(F.map_from_entries(F.collect_list(F.struct("pos_a", "m"))).alias("_least"))
-    emitted = emitted.join(least, "upload_id", "left")
-    xa, xb = (F.col(x) - F.col("_least")[F.col(pos)] for x, pos in (("xa", "pos_a"), ("xb", "pos_b")))
-    upper = emitted.groupBy("upload_id", "pos_a", "pos_b", "column_a", "column_b").agg(
-        pearson_from_moments(F.regr_sxy(xa, xb), F.regr_sxx(xa, xb), F.regr_syy(xa, xb)).alias("corr"))
-    lower = upper.where(F.col("pos_a") != F.col("pos_b")).select(
-        "upload_id", F.col("pos_b").alias("pos_a"), F.col("pos_a").alias("pos_b"),
-        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "corr")
-    return upper.unionByName(lower)
+        F.sort_array(F.collect_list(F.struct("column_pos", "column_name"))).alias("_cols")).where(F.size("_cols") >= 2)
+    pairs = num.join(found, "upload_id").select("upload_id", "_cols", "_r", F.explode("_cols").alias("a")).select(
+        "upload_id", "_r", "a", F.explode("_cols").alias("b"))
+    a, b = F.col("a.column_pos"), F.col("b.column_pos")
+    return pairs.select("upload_id", a.alias("pos_a"), b.alias("pos_b"), F.col("a.column_name").alias("column_a"),
+                        F.col("b.column_name").alias("column_b"), F.col("_r")[F.least(a, b)][F.abs(a - b)].alias("corr"))
 
 
 def quality(shape: DataFrame, cells: DataFrame, types: DataFrame) -> DataFrame:

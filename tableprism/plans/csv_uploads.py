@@ -127,8 +127,8 @@ def csv_column_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrices of the bodies with two or more numeric columns."""
-    recs, _, types = _typed(stored_bodies(spark, tables_dir))
-    return C.correlations(recs, types)
+    parsed = stored_bodies(spark, tables_dir)
+    return C.correlations(T.accepted(parsed), _typed(parsed)[2])
 
 
 def csv_preview_head(spark: SparkSession, tables_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -203,7 +203,7 @@ def body_reports(parsed: DataFrame, k: int = 5) -> DataFrame:
     A report names each column once, so header names that are still equal after numbering are numbered on.
     """
     parsed = parsed.withColumn("names", T.unique_names(F.col("names")))
-    recs, cells, types = _typed(parsed)
+    _, cells, types = _typed(parsed)
     empty = F.array().cast("array<string>")
     shape = (T.shapes(parsed)
              .join(parsed.select("upload_id", F.col("names").alias("columns")), "upload_id")
@@ -213,7 +213,7 @@ def body_reports(parsed: DataFrame, k: int = 5) -> DataFrame:
                      F.coalesce("numeric_columns", empty).alias("numeric_columns"),
                      F.coalesce("categorical_columns", empty).alias("categorical_columns")))
     describe = C.numeric_stats(cells, types).withColumnRenamed("column_pos", "position")
-    corr = C.correlations(recs, types)
+    corr = C.correlations(T.accepted(parsed), types)
     cat_cols = types.where(F.col("role") == "categorical").select(
         "upload_id", F.col("column_pos").alias("position"), "column_name")
     top = C.top_values(cells, types, k).withColumnRenamed("column_pos", "position")

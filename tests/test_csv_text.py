@@ -8,6 +8,7 @@ from compare import diff_rows
 from tableprism.operators import csv_profile as C
 from tableprism.operators.csv_grid import grid_pages
 from tableprism.plans import csv_uploads as Q
+from tableprism.session import materialize
 from tableprism.sources import csv_text as T
 
 # Every body below is made up for the test.
@@ -152,3 +153,15 @@ def test_grid_orders_large_whole_numbers(spark):
     rows = grid_pages(T.records(parsed), C.infer_types(cells, T.columns(parsed)), [("categorical", 0, "contains", "1")], ("numeric", 0), size=2).collect()
     assert [(r.position, r.page, r.record_no) for r in sorted(rows) if r.upload_id == 2] == [(1, 0, 2), (2, 0, 1), (3, 1, 3)]
     assert [r.record_no for r in sorted(rows, key=lambda r: r.position) if r.upload_id == 1][-2:] == [4, 3]
+
+
+def test_correlations_are_computed_within_each_body(spark):
+    body = "a,t,b,k\n1,x,2,0.7\n2,y,1,0.7\n3,z,5,0.7\n100,u,,\n,v,7,0.1\n"
+    parsed = T.accepted(T.parse_bodies(spark.createDataFrame([(1, "f.csv", body)], "upload_id long, file_key string, body string")))
+    types = C.infer_types(C.with_null_tokens(T.fields(T.records(parsed))), T.columns(parsed))
+    types = materialize(types, "types")
+    found = C.correlations(parsed, types)
+    assert "posexplode(data" not in found._jdf.queryExecution().executedPlan().toString()
+    r = {(x.column_a, x.column_b): x.corr for x in found.collect()}
+    assert len(r) == 9 and r["a", "b"] == r["b", "a"] == pytest.approx(0.720577, abs=1e-6)
+    assert r["a", "a"] == pytest.approx(1.0) and r["a", "k"] == 0.0
