@@ -16,6 +16,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,34 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def _write_parts(folder: str, header: str):
+    """Write the lines of each slot that a task holds as one part file with a header; rows come sorted by slot.
+
+    A part is named after its task's partition, so a repeated task replaces what it wrote before.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        fs, base = resolve(folder)
+        part = f"part-{TaskContext.get().partitionId():05d}.csv"
+        current, out = None, None
+        for batch in batches:
+            begun = []
+            for slot, lines in groupby(zip(*(c.to_pylist() for c in batch.columns)), key=itemgetter(0)):
+                if slot != current:
+                    if out is not None:
+                        out.close()
+                    fs.create_dir(f"{base}/slot={slot}", recursive=True)
+                    current, out = slot, fs.open_output_stream(f"{base}/slot={slot}/{part}")
+                    out.write(f"{header}\n".encode())
+                    begun.append(slot)
+                out.write("".join(f"{line}\n" for _, line in lines).encode())
+            yield pa.RecordBatch.from_pydict({"slot": pa.array(begun, pa.string())})
+        if out is not None:
+            out.close()
+    return run
+
+
 def _move_datasets(root: str, staged: str, replaced: str):
     """Move each staged dataset to its key, and what lies there aside. A repeated task finds its work done and goes on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +104,18 @@ def write_csv_files(rows: DataFrame, root: str, columns: Sequence[str], key: str
     spark, run = rows.sparkSession, uuid.uuid4().hex[:12]
     staged = f"_staged-{run}"
     order = ["row_no"] if "row_no" in rows.columns else []
-    data = rows.select(F.sha1(F.col(key).cast("binary")).alias("slot"), *columns, *order)
+    line = F.to_csv(F.struct(*columns), CSV_WRITE_OPTIONS)
+    data = rows.select(F.sha1(F.col(key).cast("binary")).alias("slot"), line.alias("line"), *order)
     if order:
-        data = data.repartitionByRange("slot", *order).sortWithinPartitions("slot", *order).drop(*order)
-    data.write.options(**CSV_WRITE_OPTIONS).partitionBy("slot").csv(f"{root.rstrip('/')}/{staged}")
+        data = data.repartitionByRange("slot", *order)
+    data = data.sortWithinPartitions("slot", *order).drop(*order)
+    header = spark.range(1).select(F.to_csv(F.struct(*[F.lit(c).alias(c) for c in columns]), CSV_WRITE_OPTIONS)).first()[0]
+    # Spark's writer would open and commit each of many small files by way of the driver; here the tasks do it all
+    fs, base = resolve(root)
+    fs.create_dir(f"{base}/{staged}", recursive=True)
+    data.mapInArrow(_write_parts(f"{root.rstrip('/')}/{staged}", header), "slot string").count()
     keys = materialize(rows.select(key, F.sha1(F.col(key).cast("binary")).alias("slot")).distinct(), "keys")
     spread(keys).mapInArrow(_move_datasets(root, staged, f"_replaced-{run}"), keys.schema).count()
-    fs, base = resolve(root)
     fs.delete_dir(f"{base}/{staged}")
 
 

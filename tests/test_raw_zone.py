@@ -66,6 +66,8 @@ def test_landed_csv_reads_back(spark, data_dir, scratch):
     written = {r.file_key: r.rows_written for r in order_files.raw_ingest(spark, tables, root).collect()}
     assert written and sum(written.values()) == order_files.current_rows(spark, tables).count()
     assert all(os.path.isdir(f"{root}/{key}") for key in written)
+    # every file costs time where there are very many datasets
+    assert all(name.startswith("part-") for key in written for name in os.listdir(f"{root}/{key}"))
     got = _landed(spark, [f"{root}/{key}" for key in written]).select(*ORDER_COLUMNS).collect()
     want = order_files.current_rows(spark, tables).select(
         *[F.when(F.col(c) != "", F.col(c)) if c in ("product", "category", "city", "order_date", "note")
