@@ -17,6 +17,8 @@ Two stages, both restartable from the query checkpoint:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,12 +39,17 @@ def _keep_latest(per_stream: int):
     def run(key, frames, state):
         import pandas as pd
 
-        parts = [f[["seq", "ts_us", "message"]] for f in frames]
+        def latest(*parts):
+            events = pd.concat(parts, ignore_index=True).drop_duplicates("seq")
+            return events.sort_values(["ts_us", "seq"], ascending=False).head(per_stream)
+
+        # cut after every frame, so that a stream with very many events never lies in memory whole
+        kept = reduce(latest, (f[["seq", "ts_us", "message"]] for f in frames))
         if state.exists:
             seqs, ts, msgs = state.get
-            parts.append(pd.DataFrame({"seq": list(seqs), "ts_us": list(ts), "message": list(msgs)}))
-        events = pd.concat(parts, ignore_index=True).drop_duplicates("seq")
-        kept = events.sort_values(["ts_us", "seq"], ascending=False).head(per_stream)
+            kept = latest(kept, pd.DataFrame({"seq": list(seqs), "ts_us": list(ts), "message": list(msgs)}))
+        else:
+            kept = latest(kept)
         state.update((kept["seq"].tolist(), kept["ts_us"].tolist(), kept["message"].tolist()))
         yield kept.assign(stream=key[0], last_us=int(kept["ts_us"].max()))[
             ["stream", "seq", "ts_us", "message", "last_us"]]
@@ -78,8 +85,9 @@ def refresh(batch: DataFrame, batch_id: int, root: str, streams: int = 3, limit:
         cand = batch.unionByName(stale)
     latest_per = cand.groupBy("stream").agg(F.max("last_us").alias("_last"))
     ranked = top_rows(latest_per, [F.col("_last").desc(), F.col("stream").asc()], streams, name="stream_rank")
-    # at most ``streams * per_stream`` rows: one partition is enough for the two small writes
-    leaders = cand.join(F.broadcast(ranked.select("stream", "stream_rank")), "stream").coalesce(1)
+    # At most ``streams * per_stream`` rows: one partition is enough for the two small writes. They are shuffled to it,
+    # since coalescing would run the steps before for all partitions in one task, with the buffers of each.
+    leaders = cand.join(F.broadcast(ranked.select("stream", "stream_rank")), "stream").repartition(1)
     snapshots.write(leaders, root, batch_id, LEADERS)
     batch.unpersist()
     snapshots.write(tail_view(snapshots.current(spark, root, batch_id, LEADERS), limit), root, batch_id, TAIL)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from compare import diff_rows
 from tableprism.plans import logs, order_files, streams
 from tableprism.sources.tables import read_table
-from tableprism.streaming import feed
+from tableprism.streaming import feed, log_tail, snapshots
 
 SF = "sf0.001"
 
@@ -70,6 +70,20 @@ def test_log_tail_survives_restart_with_late_and_repeated_events(spark, data_dir
     assert want and not diff_rows(got, want)
 
 
+def test_leading_streams_are_not_gathered_by_one_task(spark, scratch, monkeypatch):
+    plans, write = [], snapshots.write
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(snapshots, "write", watched)
+    batch = spark.createDataFrame([("a", 1, 10, "one", 20), ("a", 2, 20, "two", 20), ("b", 3, 5, "three", 5)], log_tail.TAIL_SCHEMA)
+    log_tail.refresh(batch, 0, f"{scratch}/leaders")
+    assert [r.message for r in log_tail.published_tail(spark, f"{scratch}/leaders").orderBy("position").collect()] == ["one", "two", "three"]
+    assert len(plans) == 2 and "Coalesce 1" not in plans[0]
+
+
 def test_incremental_profiles_with_rows_before_uploads(spark, data_dir, scratch):
     src, root = f"{scratch}/prof-src", f"{scratch}/prof-run"
     tables = f"{data_dir}/{SF}"
