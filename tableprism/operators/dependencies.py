@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tableprism.session import materialize
 
 LONG_TEXT = 64  # bytes, the length of a digest
+WHOLE_GROUP = 20_000  # rows; a group up to this size is compared in one task
 
 
 def _comparable(value: Column) -> Column:
@@ -36,7 +37,23 @@ def column_dependencies(rows: DataFrame, group: str, columns: Sequence[str]) ->
     Output: ``group, column_a, column_b, n_rows, distinct_a, kept, strength``. ``n_rows`` counts the rows where both have a
     value, ``kept`` the most of them that can stay if each value of ``column_a`` may go with one value of ``column_b``
     only, and ``strength`` is their ratio, null without such rows. Each unordered pair is counted once and read both ways.
+
+    Every row takes part in each pair of columns, but only the rows themselves are shuffled: those of a group go to one
+    task, which counts all its pairs. Larger groups are counted by many tasks, which exchange the counts of value pairs.
     """
+    rows = materialize(rows.select(group, *columns), "dependency-rows")
+    sizes = rows.groupBy(group).count()
+    large = materialize(sizes.where(F.col("count") > WHOLE_GROUP).select(group), "large-groups")
+    tasks = max(rows.count() // WHOLE_GROUP + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if large.isEmpty():
+        return _dependencies(rows.repartition(tasks, group), group, columns)
+    whole = rows.join(F.broadcast(large), group, "left_anti").repartition(tasks, group)
+    return _dependencies(whole, group, columns).unionByName(
+        _dependencies(rows.join(F.broadcast(large), group, "left_semi"), group, columns))
+
+
+def _dependencies(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """``column_dependencies`` of rows in any layout; nothing more is shuffled where each group lies in one partition."""
     text = {c: _as_text(rows, c) for c in columns}
 
     def pair(a: str, b: str) -> Column:

@@ -14,6 +14,7 @@ import csv_reference as ref
 import pytest
 
 from compare import diff_rows
+from tableprism.operators import dependencies
 from tableprism.operators.dependencies import column_dependencies, minimal_keys
 from tableprism.plans import backlog, csv_uploads, report_archive
 
@@ -165,3 +166,13 @@ def test_backlog_saves_only_missing_reports(spark, tmp_path):
                    9: ("raw-data/again.csv", 0, "stored", "reports/again_results.json", 1, 2, ["n"], ["t"])}
     assert {p.name for p in kept.parent.iterdir() if p.suffix == ".json"} == {f"{n}_results.json" for n in ("rows", "text", "again", "done")}
     assert kept.read_text() == "earlier" and json.loads((kept.parent / "text_results.json").read_text())["total_rows"] == 1
+
+
+def test_dependencies_shuffle_rows_once_and_large_groups_agree(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("if(id < 200, 'big', 'small') as g", "id % 7 as a", "cast(id % 3 as string) as b",
+                                       "if(id % 5 = 0, null, id) as c")
+    whole = dependencies.column_dependencies(rows, "g", ["a", "b", "c"])
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(dependencies, "WHOLE_GROUP", 150)
+    divided = dependencies.column_dependencies(rows, "g", ["a", "b", "c"])
+    assert len(whole.collect()) == 12 and sorted(map(tuple, whole.collect())) == sorted(map(tuple, divided.collect()))
