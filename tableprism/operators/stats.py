@@ -213,6 +213,9 @@ def _ranked_quantiles(distinct: DataFrame, keys: list[str], value: str, probs: S
     each group's partitions; (3) join the offsets back and run a cumulative
     count inside each (partition, group) slice; (4) keep the at most two rows
     per quantile whose rank span holds the target ranks.
+
+    The join in (3) is by sorting: the values grow with the table, and left to estimates Spark sends them,
+    not the offsets, through the driver to every task. The cumulative count needs the same shuffle anyway.
     """
     spark = distinct.sparkSession
     v = F.col(value)
@@ -233,7 +236,7 @@ def _ranked_quantiles(distinct: DataFrame, keys: list[str], value: str, probs: S
     spans = spans.select("_pid", *keys, "_off", "_n", *targets)
 
     within = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranged.join(spans, ["_pid", *keys]).withColumn("_end", F.col("_off") + F.sum("_cnt").over(within))
+    ranked = ranged.join(spans.hint("merge"), ["_pid", *keys]).withColumn("_end", F.col("_off") + F.sum("_cnt").over(within))
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_cnt"))
 
     def holds(rank_col: str) -> Column:

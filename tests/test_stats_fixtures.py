@@ -48,6 +48,16 @@ def test_values_are_not_sent_to_every_task(spark, monkeypatch, statistic):
     assert joined and not any("BuildLeft" in plan for plan in joined)
 
 
+@pytest.mark.parametrize("statistic", [
+    S.numeric_quartiles,
+], ids=["quartiles"])
+def test_values_near_the_quartiles_are_not_sent_to_every_task(spark, statistic):
+    result = statistic(_many_values(spark))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_pid" in plan and "BroadcastHashJoin [_pid" not in plan
+
+
 def test_quartiles_of_more_groups_than_are_sent_to_all(spark, monkeypatch):
     monkeypatch.setattr(S, "SENT_TO_ALL", 1)
     df = spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x")
