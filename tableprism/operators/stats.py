@@ -156,7 +156,17 @@ def describe_cells(cells: DataFrame, keys: Sequence[str], value: str = "x") -> D
 
 
 BRACKET_ACCURACY = 10_000
-SENT_TO_ALL = 100_000  # groups whose brackets are sent to every task; more are joined by sorting
+SENT_TO_ALL = 100_000  # groups whose facts are sent to every task; more are joined by sorting
+
+
+def _stored_facts(per_group: DataFrame, label: str) -> DataFrame:
+    """``per_group`` (one row per group) stored and counted, so that its join with all rows is chosen by its true number.
+
+    Left to estimates, which go by the width of the columns and the size of the compressed table, Spark may
+    send all rows of the table through the driver instead.
+    """
+    stored = materialize(per_group, label)
+    return stored.hint("broadcast" if stored.count() <= SENT_TO_ALL else "merge")
 
 
 def exact_quantiles(cells: DataFrame, keys: Sequence[str], value: str = "x",
@@ -182,14 +192,10 @@ def _near_targets(cells: DataFrame, keys: list[str], value: str, probs: Sequence
 
     A gap keeps its least value once and its greatest for all the others, since a target rank may be next
     to a bracket. ``_gap`` marks the latter row where it stands for values other than its own.
-
-    The brackets are stored and counted, so that the join is chosen by their true number. Left to estimates, which
-    go by the size of the sketches and of the compressed table, it may send all values through the driver instead.
     """
     v, margin, k = F.col(value), 3.0 / BRACKET_ACCURACY, len(probs)
     ends = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    bounds = materialize(cells.groupBy(*keys).agg(F.percentile_approx(v, ends, BRACKET_ACCURACY).alias("_b")), "brackets")
-    bounds = bounds.hint("broadcast" if bounds.count() <= SENT_TO_ALL else "merge")
+    bounds = _stored_facts(cells.groupBy(*keys).agg(F.percentile_approx(v, ends, BRACKET_ACCURACY).alias("_b")), "brackets")
     inside, passed = F.lit(False), F.lit(0)
     for i in range(k):
         inside = inside | v.between(F.col("_b")[i], F.col("_b")[k + i])
@@ -278,7 +284,7 @@ def with_shifts(df: DataFrame, names: Sequence[str], group_by: Sequence[str] = (
     least = F.array(*[F.coalesce(F.min(finite_or_null(_q(n).cast("double"))), F.lit(0.0)) for n in names]).alias("_least")
     if not group_by:
         return df, [F.lit(v) for v in df.agg(least).first()[0]]
-    per_group = df.groupBy(*[_q(k).alias(f"_key{i}") for i, k in enumerate(group_by)]).agg(least)
+    per_group = _stored_facts(df.groupBy(*[_q(k).alias(f"_key{i}") for i, k in enumerate(group_by)]).agg(least), "shifts")
     same = [_q(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(group_by)]
     return df.join(per_group, same).drop(*[f"_key{i}" for i in range(len(group_by))]), [F.col("_least")[i] for i in range(len(names))]
 

@@ -50,7 +50,8 @@ def test_values_are_not_sent_to_every_task(spark, monkeypatch, statistic):
 
 @pytest.mark.parametrize("statistic", [
     S.numeric_quartiles,
-], ids=["quartiles"])
+    lambda df: R.profile_report(df, "many"),
+], ids=["quartiles", "report"])
 def test_values_near_the_quartiles_are_not_sent_to_every_task(spark, statistic):
     result = statistic(_many_values(spark))
     result.collect()
@@ -58,6 +59,29 @@ def test_values_near_the_quartiles_are_not_sent_to_every_task(spark, statistic):
     assert "SortMergeJoin [_pid" in plan and "BroadcastHashJoin [_pid" not in plan
 
 
+def test_report_does_not_send_its_rows_to_every_task(spark, monkeypatch):
+    joined, store = [], R.materialize
+
+    def watched(df, label):
+        df.collect()
+        joined.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(R, "materialize", watched)
+    narrow = spark.range(1000).selectExpr("cast(id as smallint) as a", "cast(id % 7 as smallint) as b")
+    report = R.profile_report(narrow, "narrow").collect()[0]
+    assert report.correlation["a"]["b"] == pytest.approx(narrow.selectExpr("corr(a, b)").first()[0])
+    assert joined and not any("BuildLeft" in plan for plan in joined)
+
+
+def test_correlations_of_more_groups_than_are_sent_to_all(spark, monkeypatch):
+    df = spark.range(100).selectExpr("if(id % 3 = 0, null, id % 3) as g", "cast(id as double) as x", "cast(id * id as double) as y")
+    few = {(r.g, r.column_a, r.column_b): r.corr for r in S.correlation_matrix(df, ["g"], ["x", "y"]).collect()}
+    monkeypatch.setattr(S, "SENT_TO_ALL", 1)
+    many = {(r.g, r.column_a, r.column_b): r.corr for r in S.correlation_matrix(df, ["g"], ["x", "y"]).collect()}
+    assert len(few) == 12 and many == pytest.approx(few)
+
+
 def test_quartiles_of_more_groups_than_are_sent_to_all(spark, monkeypatch):
     monkeypatch.setattr(S, "SENT_TO_ALL", 1)
     df = spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x")
